@@ -49,14 +49,20 @@ class Step:
     active: int
     folder: OwnFolder
 
+    def followed_by(self, rows: DataFrame, active: str = "true") -> Step:
+        """Write the next state and discard this one."""
+        following = materialize_step(rows, active)
+        self.discard()
+        return following
+
     def discard(self) -> None:
-        """Free the storage once a later state has been written."""
+        """Free the storage. Nothing may read ``rows`` afterwards."""
         self.folder.remove()
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "staged"), partition_by)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "staged"))
 
 
 def materialize_step(rows: DataFrame, active: str = "true") -> Step:
@@ -67,6 +73,6 @@ def materialize_step(rows: DataFrame, active: str = "true") -> Step:
     return Step(stored, seen.get["active"], folder)
 
 
-def _write_and_read(rows: DataFrame, folder: OwnFolder, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(folder.location, partitionBy=partition_by)
+def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
