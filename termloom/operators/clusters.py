@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from termloom.operators.graph import shortest_paths
 from termloom.operators.joins import skew_join
 from termloom.operators.links import HAS_CODE, mapped_codes
-from termloom.operators.text_match import similar_texts, term_vectors, with_words
+from termloom.operators.text_match import centres, description_index, similar_texts, term_vectors, with_words
+from termloom.session import run_together
 from termloom.sources.schemas import CODE
 from termloom.sources.scratch import materialize
 
@@ -46,19 +47,30 @@ def cluster_unmapped_codes(local_codes: DataFrame, mappings: DataFrame, min_simi
 
 
 def _head_texts(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Each ``text_id`` that resembles a fuller text, with the ``head`` of its cluster.
+    """Each ``text_id`` that attaches to another text, with the ``head`` of its cluster.
 
-    A text attaches to just one fuller text, the most similar. A vague description therefore can't
-    bridge two specific ones. Texts with different numbers, such as two doses, never attach.
+    A text attaches to just one other, the most similar among the fuller texts and the centres of
+    large groups. A vague description therefore can't bridge two specific ones. Texts with different
+    numbers, such as two doses, never attach.
     """
     vectors = term_vectors(texts)
-    numbers = texts.selectExpr("text_id", "filter(words, word -> word RLIKE '^[0-9]+$') AS numbers")
-    traits = vectors.select("text_id", "norm").join(numbers, "text_id")
+    traits = (
+        texts.selectExpr("text_id", "filter(words, word -> word RLIKE '^[0-9]+$') AS numbers")
+        .join(vectors, "text_id")
+        .join(centres(vectors).selectExpr("text_id", "true AS is_centre"), "text_id", "left")
+        .selectExpr("text_id", "numbers", "struct(is_centre, norm, text_id) AS standing")
+    )
+    traits, similar = run_together(
+        texts.sparkSession,
+        [
+            lambda: materialize(traits),
+            lambda: materialize(similar_texts(vectors, description_index(vectors), min_similarity)),
+        ],
+    )
     attached = materialize(
-        similar_texts(vectors, vectors, min_similarity)
+        skew_join(similar, traits.toDF("other_id", "other_numbers", "other_standing"), "other_id")
         .join(traits, "text_id")
-        .join(traits.toDF("other_id", "other_norm", "other_numbers"), "other_id")
-        .where("(norm, text_id) < (other_norm AS norm, other_id AS text_id)")
+        .where("standing < other_standing")
         .where("size(array_intersect(numbers, other_numbers)) = least(size(numbers), size(other_numbers))")
         .groupBy(F.expr("text_id AS src"))
         .agg(F.expr("max(struct(similarity, other_id)).other_id AS dst"))

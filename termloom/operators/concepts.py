@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.catalog import generated_validity, is_owned
-from termloom.operators.joins import skew_join
+from termloom.operators.joins import matching, not_matching, skew_join
 from termloom.operators.numbering import Order, number_rows
 from termloom.session import run_together
 from termloom.settings import SyncSettings
@@ -54,17 +54,19 @@ def foreign_concepts(concept: DataFrame, settings: SyncSettings) -> DataFrame:
 
 def stale_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
     """Owned concepts whose triple is in no mapping."""
-    return _match_owned(concept, mappings, settings, "left_anti").selectExpr(*CONCEPT)
+    return not_matching(owned_concepts(concept, settings), _triples(mappings), TRIPLE).selectExpr(*CONCEPT)
 
 
 def prune_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
     """All concepts but the stale ones. Those that aren't owned pass through without a shuffle."""
-    return foreign_concepts(concept, settings).unionByName(_match_owned(concept, mappings, settings, "left_semi"))
+    still_mapped = matching(owned_concepts(concept, settings), _triples(mappings), TRIPLE)
+    return foreign_concepts(concept, settings).unionByName(still_mapped)
 
 
 def flag_stale(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
     """All concepts, with ``is_stale``."""
-    owned = _match_owned(concept, mappings, settings, "left").selectExpr(*CONCEPT, "is_mapped IS NULL AS is_stale")
+    mapped = _triples(mappings).distinct().selectExpr("*", "false AS is_stale")
+    owned = skew_join(owned_concepts(concept, settings), mapped, TRIPLE, "left").fillna(True, ["is_stale"])
     return foreign_concepts(concept, settings).selectExpr("*", "false AS is_stale").unionByName(owned)
 
 
@@ -89,8 +91,8 @@ def wanted_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSetti
 
 def concept_inserts(resolved: DataFrame, concept: DataFrame, first_id: int, settings: SyncSettings) -> DataFrame:
     """A new concept for every resolved mapping row, of any vocabulary, whose triple has none."""
-    existing = concept.selectExpr(*(f"{name} AS {text}" for text, name in CONCEPT_COLUMN_OF.items())).distinct()
-    unmatched = skew_join(resolved, existing, list(CONCEPT_COLUMN_OF), "left_anti")
+    existing = concept.selectExpr(*(f"{name} AS {text}" for text, name in CONCEPT_COLUMN_OF.items()))
+    unmatched = not_matching(resolved, existing, list(CONCEPT_COLUMN_OF))
     return _generated(assign_concept_ids(unmatched, first_id).withColumnsRenamed(CONCEPT_COLUMN_OF), settings)
 
 
@@ -140,9 +142,8 @@ def sync_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSetting
     return merge_concepts(prune_concepts(concept, mappings, settings), staged_changes(concept, mappings, settings))
 
 
-def _match_owned(concept: DataFrame, mappings: DataFrame, settings: SyncSettings, how: str) -> DataFrame:
-    mapped = mappings.selectExpr(*(f"{text} AS {name}" for text, name in CONCEPT_COLUMN_OF.items())).distinct()
-    return skew_join(owned_concepts(concept, settings), mapped.selectExpr("*", "true AS is_mapped"), TRIPLE, how)
+def _triples(mappings: DataFrame) -> DataFrame:
+    return mappings.selectExpr(*(f"{text} AS {name}" for text, name in CONCEPT_COLUMN_OF.items()))
 
 
 def _generated(rows: DataFrame, settings: SyncSettings) -> DataFrame:

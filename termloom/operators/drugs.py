@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import ndc
-from termloom.functions.catalog import MAPS_TO
-from termloom.operators.joins import many_to_many_join, skew_join
-from termloom.operators.links import standard_concepts
-from termloom.operators.relationships import valid_edges
+from termloom.operators.joins import many_to_many_join
+from termloom.operators.links import standard_targets
+from termloom.sources.scratch import materialize
 
 NDC_VOCABULARY = "NDC"
 
@@ -48,7 +47,7 @@ def match_concepts(
 ) -> DataFrame:
     """Normalize the records and add the id and name of every concept with their code. Unmatched ones stay."""
     known = packages(concept, "concept_id", "concept_name", vocabulary=vocabulary)
-    return skew_join(normalize(records, column), known, "ndc11", "left").selectExpr(
+    return many_to_many_join(normalize(records, column), known, "ndc11", "left").selectExpr(
         *(f"`{name}`" for name in records.columns), "ndc_format", "ndc_542", "ndc11", "concept_id", "concept_name"
     )
 
@@ -117,13 +116,6 @@ def unmatched_worklist(records: DataFrame, concept: DataFrame) -> DataFrame:
     )
 
 
-def standard_targets(concept: DataFrame, edges: DataFrame, *target_columns: str) -> DataFrame:
-    """``source_concept_id`` and each distinct standard ``target_concept_id`` that one valid edge maps it to."""
-    mapped = valid_edges(edges, MAPS_TO, "source_concept_id", "target_concept_id")
-    standard = standard_concepts(concept, "target_concept_id", *target_columns)
-    return skew_join(mapped, standard, "target_concept_id").distinct()
-
-
 def package_calendar(concept: DataFrame) -> DataFrame:
     """For each code, periods of days that cover all time without overlap, and the concept meant in each.
 
@@ -155,10 +147,15 @@ def package_calendar(concept: DataFrame) -> DataFrame:
 
 def standardize(records: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per record and standard drug of the package that its code meant on the day it was dispensed."""
-    periods = package_calendar(concept).join(standard_targets(concept, edges), "source_concept_id", "left")
+    package_ids = packages(concept, "concept_id AS source_concept_id")
+    periods = materialize(
+        many_to_many_join(
+            package_calendar(concept), standard_targets(concept, edges), "source_concept_id", "left", probe=package_ids
+        )
+    )
     day = f"coalesce(unix_date(dispensed_at::date)::bigint, {_NO_DAY})"
     return (
-        skew_join(records.withColumn("ndc11", ndc.ndc11("ndc")), periods, "ndc11", "left")
+        many_to_many_join(records.withColumn("ndc11", ndc.ndc11("ndc")), periods, "ndc11", "left")
         .where(f"from_day IS NULL OR {day} >= from_day AND {day} < until_day")
         .selectExpr(
             *records.columns,

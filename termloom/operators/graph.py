@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import many_to_many_join, skew_join
+from termloom.operators.joins import many_to_many_join, matching, skew_join
 from termloom.sources.scratch import Step, materialize, materialize_step
 
 # Contraction keeps one random order of the nodes for this many passes; a star needs two to collapse.
@@ -34,8 +34,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
     """
     edges = edges.where("src != dst")
     if starts is not None:
-        on_the_way = starts.toDF("src").union(edges.select("dst")).distinct()
-        edges = skew_join(edges, on_the_way, "src", "left_semi")
+        edges = matching(edges, starts.toDF("src").union(edges.select("dst")), "src")
     step = materialize_step(edges.selectExpr("src", "dst", "is_goal", "1 AS hops").distinct(), "is_goal")
     span = 1
     while step.active:
@@ -120,10 +119,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def _trimmed(edges: DataFrame) -> DataFrame:
     """The edges that both follow and precede another."""
-    entered = edges.selectExpr("graph", "dst AS src").distinct()
-    left = edges.selectExpr("graph", "src AS dst").distinct()
-    following = skew_join(edges, entered, ["graph", "src"], "left_semi")
-    return skew_join(following, left, ["graph", "dst"], "left_semi", probe=edges)
+    following = matching(edges, edges.selectExpr("graph", "dst AS src"), ["graph", "src"])
+    return matching(following, edges.selectExpr("graph", "src AS dst"), ["graph", "dst"], probe=edges)
 
 
 def _trim_while_it_pays(step: Step) -> Step:

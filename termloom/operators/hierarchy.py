@@ -14,6 +14,7 @@ from termloom.operators.links import code_links, standard_concepts
 from termloom.operators.relationships import purge_dangling, valid_edges
 from termloom.settings import SyncSettings
 from termloom.sources.schemas import CODE, LINK, MAPPING
+from termloom.sources.scratch import materialize
 
 
 def resolve_chains(mappings: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def resolve_chains(mappings: DataFrame, concept: DataFrame, edges: DataFrame) ->
     onward = skew_join(valid_edges(edges, MAPS_TO), standard, "src", "left_anti")
     reached = _reached_goals(onward, standard, links.select("target_concept_id"))
     lookup = reached.toDF("target_concept_id", "standard_concept_id", "hops")
-    return skew_join(links.distinct(), lookup, "target_concept_id", "left", probe=links).selectExpr(
+    return many_to_many_join(links.distinct(), lookup, "target_concept_id", "left", probe=links).selectExpr(
         *LINK, "standard_concept_id", "hops"
     )
 
@@ -97,7 +98,7 @@ def descendant_counts(records: DataFrame, mappings: DataFrame, concept: DataFram
     an id twice, and a root that holds most records is still spread over all tasks by word.
     """
     ids = (
-        skew_join(records.selectExpr(*CODE, "record_id", "person_id"), code_links(mappings), CODE)
+        many_to_many_join(records.selectExpr(*CODE, "record_id", "person_id"), code_links(mappings), CODE)
         .selectExpr("target_concept_id", "stack(2, true, record_id, false, person_id) AS (is_record, id)")
         .where("id IS NOT NULL")
     )
@@ -108,7 +109,7 @@ def descendant_counts(records: DataFrame, mappings: DataFrame, concept: DataFram
         "descendant_concept_id AS target_concept_id", "ancestor_concept_id AS concept_id"
     )
     return (
-        skew_join(words, above, "target_concept_id", probe=ids)
+        many_to_many_join(words, above, "target_concept_id", probe=ids)
         .groupBy("concept_id", "is_record", "word")
         .agg(F.expr("bit_or(bits) AS below"), F.expr("bit_or(if(concept_id = target_concept_id, bits, 0L)) AS own"))
         .groupBy("concept_id")
@@ -132,7 +133,7 @@ def ingredient_rollup(drug_records: DataFrame, concept: DataFrame, edges: DataFr
         "ndc11", "order_id", "line_number", "person_id", "trunc(dispensed_at::date, 'MONTH') AS month_start"
     )
     return (
-        skew_join(lines, contents.distinct(), "ndc11")
+        many_to_many_join(lines, materialize(contents.distinct()), "ndc11")
         .groupBy("ingredient_concept_id", "month_start")
         .agg(
             F.expr("count(DISTINCT order_id, line_number) AS line_count"),

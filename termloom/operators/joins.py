@@ -3,6 +3,9 @@
 Nothing here forces a broadcast. If the other side is below the session's broadcast threshold,
 Spark broadcasts it and no key matters. Otherwise a sample finds the hot keys; only their rows are
 salted, and only their partners are copied. The result always equals that of the plain join.
+
+Sampling evaluates a side once more. Where that side is costly, ``probe`` names a cheaper DataFrame
+with about the same distribution of keys, usually the stored table that it derives from.
 """
 
 from __future__ import annotations
@@ -13,77 +16,93 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Keys = str | Sequence[str]
+
 # How much input is sampled to find the hot keys.
-SAMPLE_BYTES = 64 * 2**20
-# A key is hot if it alone would fill this many average shuffle partitions.
-HOT_PARTITIONS = 1.0
-# Salts per partition that a hot key would fill. Several small pieces hash more evenly than one.
-SALTS_PER_PARTITION = 4
+SAMPLE_BYTES = 16 * 2**20
+# Salts for each average shuffle partition that a hot key would fill. Small pieces hash more evenly.
+SALTS_PER_PARTITION = 8
 
 
 def skew_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    probe: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows``, in which any key (null too) may be hot, to a ``lookup`` with few rows per key.
-
-    Args:
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        probe: A cheaper DataFrame with about the same key distribution, to sample instead of ``rows``.
-    """
+    """Join ``rows``, in which any key (null too) may be hot, to a ``lookup`` with few rows per key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be salted")
-    keys = [on] if isinstance(on, str) else list(on)
-    if _reads_little(rows) or _is_broadcast(lookup):
-        return rows.join(lookup, keys, how)
-    salts = _salts_of_hot_keys(rows if probe is None else probe, keys)
+    keys = _as_list(on)
+    salts = {} if _reads_little(rows) or _is_broadcast(lookup) else _salts_of_hot_keys(rows, probe, keys)
     if not salts:
         return rows.join(lookup, keys, how)
     rows, lookup = _spread(rows, lookup, keys, salts, "_salt")
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner join where a key may be hot on either side. A key hot on both is cut into a grid of tasks."""
-    keys = [on] if isinstance(on, str) else list(on)
-    if _reads_little(left) and _reads_little(right) or _is_broadcast(left) or _is_broadcast(right):
-        return left.join(right, keys)
-    left_salts, right_salts = _salts_of_hot_keys(left, keys), _salts_of_hot_keys(right, keys)
-    added = []
+def matching(rows: DataFrame, others: DataFrame, on: Keys, probe: DataFrame | None = None) -> DataFrame:
+    """The rows whose key occurs in ``others``. A key may be hot on both sides."""
+    return skew_join(rows, _key_set(others, on), on, "left_semi", probe)
+
+
+def not_matching(rows: DataFrame, others: DataFrame, on: Keys, probe: DataFrame | None = None) -> DataFrame:
+    """The rows whose key is null or doesn't occur in ``others``. A key may be hot on both sides."""
+    return skew_join(rows, _key_set(others, on), on, "left_anti", probe)
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join where a key may be hot on either side. One hot on both is cut into a grid of tasks."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"a {how} join can't be salted on both sides")
+    keys = _as_list(on)
+    if _reads_little(left) and _reads_little(right) or _is_broadcast(right) or how == "inner" and _is_broadcast(left):
+        return left.join(right, keys, how)
+    right = right.dropna(subset=keys).withColumn("_matched", F.lit(True))
+    left_salts, right_salts = _salts_of_hot_keys(left, probe, keys), _salts_of_hot_keys(right, None, keys)
+    salt_columns = []
     if left_salts:
         left, right = _spread(left, right, keys, left_salts, "_left_salt")
-        added.append("_left_salt")
+        salt_columns.append("_left_salt")
     if right_salts:
         right, left = _spread(right, left, keys, right_salts, "_right_salt")
-        added.append("_right_salt")
-    return left.join(right, [*keys, *added]).drop(*added)
+        salt_columns.append("_right_salt")
+    joined = left.join(right, [*keys, *salt_columns], how)
+    if right_salts and how == "left":
+        # A key that is hot on the right has partners, so a copy of a left row that met none is surplus.
+        joined = joined.where(f"_matched OR NOT {_is_among(keys, right_salts)}")
+    return joined.drop("_matched", *salt_columns)
+
+
+def _as_list(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _key_set(rows: DataFrame, on: Keys) -> DataFrame:
+    """The keys, without repeats unless there are too few for that to be worth a shuffle."""
+    keys = rows.selectExpr(*_as_list(on))
+    return keys if _reads_little(rows) else keys.distinct()
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """Salts to use, by key hash. There are at most as many hot keys as shuffle partitions."""
-    partitions = _conf(rows).numShufflePartitions()
-    sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(min(1.0, SAMPLE_BYTES / (_input_bytes(rows) + 1)), 0)
-    heaviest = sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1)
-    counts = {row["key"]: row["count"] for row in heaviest}
+def _salts_of_hot_keys(rows: DataFrame, probe: DataFrame | None, keys: list[str]) -> dict[int, int]:
+    """How many salts to use, by key hash, for the keys that alone would overfill an average partition.
+
+    There can't be more such keys than shuffle partitions.
+    """
+    probe = rows if probe is None else probe
+    partitions = rows.sparkSession._jconf.numShufflePartitions()
+    fraction = min(1.0, SAMPLE_BYTES / (_input_bytes(probe) + 1))
+    sample = probe.sample(fraction, seed=0).selectExpr(f"{_key_hash(keys)} AS key")
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
     average = counts.pop(None, 0) / partitions
-    return {
-        key: math.ceil(SALTS_PER_PARTITION * count / average)
-        for key, count in counts.items()
-        if count > HOT_PARTITIONS * average
-    }
+    return {key: math.ceil(SALTS_PER_PARTITION * count / average) for key, count in counts.items() if count > average}
 
 
 def _spread(
     hot_side: DataFrame, partners: DataFrame, keys: list[str], salts: dict[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows out over its salts, and give every salt a copy of the key's partners."""
-    key = _key_hash(keys)
-    hot_keys = ", ".join(f"{hot}L" for hot in salts)
-    salts_by_key = ", ".join(f"{hot}L, {count}" for hot, count in salts.items())
-    width = f"if({key} IN ({hot_keys}), map({salts_by_key})[{key}], 1)"
+    salts_by_key = ", ".join(f"{key}L, {count}" for key, count in salts.items())
+    width = f"if({_is_among(keys, salts)}, map({salts_by_key})[{_key_hash(keys)}], 1)"
     # The partition id separates equal rows. Unlike a random number, it is the same when a task is retried.
     return (
         hot_side.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {width}) AS {salt}"),
@@ -91,6 +110,10 @@ def _spread(
     )
 
 
+def _is_among(keys: list[str], salts: dict[int, int]) -> str:
+    return "{} IN ({})".format(_key_hash(keys), ", ".join(f"{key}L" for key in salts))
+
+
 def _key_hash(keys: list[str]) -> str:
     """A hash of the key that is the same on both sides, even if one has int and the other bigint."""
     return "xxhash64({})".format(", ".join(f"CAST(`{key}` AS string)" for key in keys))
@@ -98,12 +121,11 @@ def _key_hash(keys: list[str]) -> str:
 
 def _reads_little(rows: DataFrame) -> bool:
     """Input small enough to broadcast can't overload a task."""
-    return _input_bytes(rows) <= _conf(rows).autoBroadcastJoinThreshold()
+    return _input_bytes(rows) <= _broadcast_limit(rows)
 
 
 def _is_broadcast(rows: DataFrame) -> bool:
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= _conf(rows).autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -112,5 +134,5 @@ def _input_bytes(rows: DataFrame) -> int:
     return max(int(str(tables.apply(index).computeStats().sizeInBytes())) for index in range(tables.size()))
 
 
-def _conf(rows: DataFrame):
-    return rows.sparkSession._jconf
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -100,7 +100,11 @@ def predict_ndc_layouts(records: DataFrame) -> DataFrame:
         codes = with_counts.withColumns(refined).selectExpr(*codes.columns)
     seen = " ".join(f"WHEN {name} = 1 THEN '{layout}'" for name, layout in layouts.items())
     choices = (
-        F.struct(F.expr(f"chance_{name} chance"), F.expr(f"'{layout}' layout"), ndc.padded_as("ndc", layout).alias("code"))
+        F.struct(
+            F.expr(f"chance_{name} AS chance"),
+            F.expr(f"'{layout}' AS layout"),
+            ndc.padded_as("ndc", layout).alias("code"),
+        )
         for name, layout in layouts.items()
     )
     return codes.withColumn("best", F.greatest(*choices)).selectExpr(

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.text import words
 from termloom.operators.joins import many_to_many_join, skew_join
+from termloom.operators.text_match import with_words
 from termloom.sources.scratch import materialize
 
 # Two sets are similar if they share this many words for each word that only one has: a Jaccard index of 0.8.
@@ -32,66 +32,48 @@ def conflicting_descriptions(mappings: DataFrame) -> DataFrame:
     links = mappings.where("source_code_description IS NOT NULL AND target_concept_id != 0").selectExpr(
         "source_code_description AS description", "target_concept_id AS target"
     )
-    descriptions = materialize(
-        links.groupBy("description")
-        .agg(F.expr("min(target) AS target"), F.expr("count(DISTINCT target) AS targets"))
-        .withColumn("words", F.explode(F.array(F.sort_array(words("description")))))
-        .where("size(words) > 0")
-    )
-    pairs = _similar_word_sets(descriptions.select("words", "target").distinct())
+    targets = F.expr("min(target) AS target"), F.expr("count(DISTINCT target) AS targets")
+    descriptions = materialize(with_words(links.groupBy("description").agg(*targets), "description"))
+    pairs = candidates = materialize(_candidates(descriptions.select("text_id", "words", "target").distinct()))
     for side in "ab":
         spellings = descriptions.toDF(*(f"{column}_{side}" for column in descriptions.columns))
-        pairs = many_to_many_join(pairs, spellings, [f"words_{side}", f"target_{side}"])
-    return _without_common_target(pairs, links.distinct()).selectExpr(
+        pairs = many_to_many_join(pairs, spellings, [f"text_id_{side}", f"target_{side}"], probe=candidates)
+    similar = materialize(
+        pairs.selectExpr("*", "size(array_intersect(words_a, words_b)) AS shared")
+        .selectExpr("* EXCEPT (words_a, words_b)", "size(words_a) + size(words_b) - shared AS in_either")
+        .where(f"shared >= {SHARED_PER_ODD_WORD} * (in_either - shared)")
+    )
+    return _without_common_target(similar, links.distinct()).selectExpr(
         "least(description_a, description_b) AS description_a",
         "greatest(description_a, description_b) AS description_b",
-        "similarity",
+        "shared / in_either AS similarity",
         "if(description_a < description_b, target_a, target_b) AS target_a",
         "if(description_a < description_b, target_b, target_a) AS target_b",
     )
 
 
-def _similar_word_sets(word_sets: DataFrame) -> DataFrame:
-    """Stored pairs of similar ``words`` that have different lowest targets, with their ``similarity``.
+def _candidates(word_sets: DataFrame) -> DataFrame:
+    """The distinct pairs of word sets that share a signature and have different lowest targets.
 
-    Targets are paired before word sets are, so the many variants of one target never meet.
+    A set meets a signature's other targets first and only then their sets, so the many variants of
+    one target never meet each other.
     """
-    signed = materialize(_signatures(word_sets.selectExpr("xxhash64(words) AS set_id", "*")))
-    larger, smaller = signed.where("is_larger"), signed.where("is_smaller")
-    rivals = many_to_many_join(
-        larger.selectExpr("signature", "target AS target_a", "set_id AS set_a"),
-        smaller.selectExpr("signature", "target AS target_b").distinct(),
-        "signature",
-    ).where("target_a != target_b")
-    met = many_to_many_join(
-        rivals, smaller.selectExpr("signature", "target AS target_b", "set_id AS set_b"), ["signature", "target_b"]
-    )
-    pairs = met.selectExpr(
+    signed = materialize(_signatures(word_sets))
+    larger = signed.where("is_larger").selectExpr("signature", "target AS target_a", "text_id AS text_id_a")
+    smaller = signed.where("is_smaller").selectExpr("signature", "target AS target_b", "text_id AS text_id_b")
+    rivals = many_to_many_join(larger, smaller.drop("text_id_b").distinct(), "signature").where("target_a != target_b")
+    met = many_to_many_join(rivals, smaller, ["signature", "target_b"])
+    return met.selectExpr(
         "least(target_a, target_b) AS target_a",
         "greatest(target_a, target_b) AS target_b",
-        "if(target_a < target_b, set_a, set_b) AS set_a",
-        "if(target_a < target_b, set_b, set_a) AS set_b",
+        "if(target_a < target_b, text_id_a, text_id_b) AS text_id_a",
+        "if(target_a < target_b, text_id_b, text_id_a) AS text_id_b",
     ).distinct()
-    for side in "ab":
-        sets = word_sets.selectExpr(f"xxhash64(words) set_{side}", f"target target_{side}", f"words words_{side}")
-        pairs = pairs.join(sets, [f"set_{side}", f"target_{side}"])
-    return materialize(
-        pairs.selectExpr(
-            "words_a",
-            "target_a",
-            "words_b",
-            "target_b",
-            "size(array_intersect(words_a, words_b)) AS shared",
-            "size(words_a) + size(words_b) - shared AS in_either",
-        )
-        .where(f"shared >= {SHARED_PER_ODD_WORD} * (in_either - shared)")
-        .selectExpr("* EXCEPT (shared, in_either)", "shared / in_either AS similarity")
-    )
 
 
 def _signatures(word_sets: DataFrame) -> DataFrame:
     """Each set's signatures, and whether it holds one as the larger set of a pair, the smaller, or both."""
-    hashed = word_sets.selectExpr("set_id", "target", "transform(words, word -> xxhash64(word)) AS hashes")
+    hashed = word_sets.selectExpr("text_id", "target", "transform(words, word -> xxhash64(word)) AS hashes")
     return _dropped_word_signatures(hashed.where(f"size(hashes) <= {SHORT_WORDS}")).union(
         _band_signatures(hashed.where(f"size(hashes) >= {NEAR_LONG_WORDS}"))
     )
@@ -112,12 +94,12 @@ def _dropped_word_signatures(hashed: DataFrame) -> DataFrame:
     partner_drops = f"sequence(0, ((size - own_drops) DIV {SHARED_PER_ODD_WORD})::int - own_drops)"
     return (
         hashed.selectExpr("*", "aggregate(hashes, 0L, (all, one) -> all ^ one) AS whole", "size(hashes) AS size")
-        .selectExpr("set_id", "target", "whole", "size", ways)
+        .selectExpr("text_id", "target", "whole", "size", ways)
         .selectExpr("* EXCEPT (choices)", "explode(choices) AS dropped")
         .selectExpr("*", f"explode({partner_drops}) AS partner_drops")
         .selectExpr(
             "xxhash64(whole ^ dropped, least(own_drops, partner_drops), greatest(own_drops, partner_drops)) signature",
-            "set_id",
+            "text_id",
             "target",
             "own_drops >= partner_drops AS is_larger",
             "own_drops <= partner_drops AS is_smaller",
@@ -129,7 +111,7 @@ def _band_signatures(hashed: DataFrame) -> DataFrame:
     least_hash = "array_min(transform(hashes, word -> xxhash64(word, band, turn)))"
     return hashed.selectExpr("*", f"explode(sequence(1, {BANDS})) AS band").selectExpr(
         f"xxhash64(transform(sequence(1, {HASHES_PER_BAND}), turn -> {least_hash})) AS signature",
-        "set_id",
+        "text_id",
         "target",
         f"size(hashes) > {SHORT_WORDS} AS is_larger",
         "true AS is_smaller",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termloom.functions.catalog import MAPS_TO
 from termloom.operators import concepts, relationships
 from termloom.operators.catalog import Catalog
-from termloom.operators.joins import skew_join
+from termloom.operators.joins import matching, skew_join
 from termloom.operators.summaries import with_edge_count
 from termloom.operators.vocabularies import sync_vocabularies
 from termloom.settings import SyncSettings
@@ -152,8 +152,7 @@ def retargeted_codes(
     foreign = concepts.foreign_concepts(synced, settings)
     kept = links(relationships.purge_dangling(edges.where(f"relationship_id = '{MAPS_TO}'"), foreign), foreign)
     # However many concepts a code has, their new edges lead to the targets of its mappings.
-    coded = codes(synced).selectExpr(*CODE).distinct()
-    added = skew_join(mappings.where("target_concept_id IS NOT NULL").selectExpr(*LINK), coded, CODE, "left_semi")
+    added = matching(mappings.where("target_concept_id IS NOT NULL").selectExpr(*LINK), codes(synced), CODE)
     return (
         links(edges, concept)
         .selectExpr(*LINK, "true AS is_stored")

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.drugs import standard_targets
-from termloom.operators.joins import skew_join
-from termloom.operators.links import code_links, usable_mappings
+from termloom.operators.joins import many_to_many_join, matching, skew_join
+from termloom.operators.links import code_links, standard_targets, usable_mappings
 from termloom.sources.schemas import CODE, LINK
+from termloom.sources.scratch import materialize
 
 RECORD_LINK = ["record_id", "target_concept_id"]
 
@@ -29,16 +29,19 @@ def code_targets(concept: DataFrame, edges: DataFrame) -> DataFrame:
     coded = concept.where("concept_code IS NOT NULL").selectExpr(
         "vocabulary_id AS source_vocabulary_id", "concept_code AS source_code", "concept_id AS source_concept_id"
     )
-    targets = coded.join(standard_targets(concept, edges, "domain_id"), "source_concept_id")
+    starts = edges.selectExpr("concept_id_1 AS source_concept_id")
+    targets = skew_join(standard_targets(concept, edges, "domain_id"), coded, "source_concept_id", probe=starts)
     lowest = coded.groupBy(*CODE).agg(F.expr("min(source_concept_id) AS source_concept_id"))
-    return lowest.join(targets.selectExpr(*LINK, "domain_id").distinct(), CODE, "left")
+    return many_to_many_join(lowest, targets.selectExpr(*LINK, "domain_id").distinct(), CODE, "left", probe=coded)
 
 
 def standardize(records: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
     """The latest version of each record, once per standard target. Without a target it gets concept 0."""
     # Value and unit come last only so that ties are settled the same way on every run.
     version = ["loaded_at", *CODE, "event_at", "person_id", "value_as_number", "unit_source_value"]
-    mapped = skew_join(latest_versions(records, version), code_targets(concept, edges), CODE, "left", probe=records)
+    # Once it is stored, Spark knows the lookup's size and can spare the records a second shuffle.
+    lookup = materialize(code_targets(concept, edges))
+    mapped = many_to_many_join(latest_versions(records, version), lookup, CODE, "left", probe=records)
     return mapped.selectExpr(
         "record_id",
         "coalesce(target_concept_id, 0) AS target_concept_id",
@@ -56,7 +59,7 @@ def standardize(records: DataFrame, concept: DataFrame, edges: DataFrame) -> Dat
 def record_links(records: DataFrame, mappings: DataFrame) -> DataFrame:
     """The distinct records and targets that any version of a record is mapped to."""
     coded = records.selectExpr("record_id", *CODE)
-    return skew_join(coded, code_links(mappings), CODE).selectExpr(*RECORD_LINK).distinct()
+    return many_to_many_join(coded, code_links(mappings), CODE).selectExpr(*RECORD_LINK).distinct()
 
 
 def link_changes(records: DataFrame, old_mappings: DataFrame, new_mappings: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def link_changes(records: DataFrame, old_mappings: DataFrame, new_mappings: Data
     Only records with a changed code are regrouped. All their versions are, because another version
     may already, or still, hold the same link.
     """
-    links = (
+    links = materialize(
         usable_mappings(old_mappings)
         .selectExpr(*LINK, "true AS is_old")
         .union(usable_mappings(new_mappings).selectExpr(*LINK, "false"))
@@ -73,11 +76,9 @@ def link_changes(records: DataFrame, old_mappings: DataFrame, new_mappings: Data
         .agg(F.expr("bool_or(is_old) AS before"), F.expr("bool_or(NOT is_old) AS after"))
     )
     coded = records.selectExpr("record_id", *CODE)
-    changed_codes = links.where("before != after").selectExpr(*CODE).distinct()
-    touched_ids = skew_join(coded, changed_codes, CODE, "left_semi").select("record_id").distinct()
-    touched = skew_join(coded, touched_ids, "record_id", "left_semi")
+    touched = matching(coded, matching(coded, links.where("before != after"), CODE), "record_id")
     return (
-        skew_join(touched, links, CODE, probe=coded)
+        many_to_many_join(touched, links, CODE, probe=coded)
         .groupBy(*RECORD_LINK)
         .agg(F.expr("bool_or(before) AS before"), F.expr("bool_or(after) AS after"))
         .where("before != after")

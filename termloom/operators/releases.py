@@ -21,9 +21,8 @@ def latest_versions(releases: DataFrame) -> DataFrame:
 
 def upgrade_concepts(concept: DataFrame, releases: DataFrame) -> DataFrame:
     """Upsert the releases by id. Nothing is deleted."""
-    return concept.join(releases.select("concept_id").distinct(), "concept_id", "left_anti").unionByName(
-        latest_versions(releases)
-    )
+    released = latest_versions(releases)
+    return concept.join(released, "concept_id", "left_anti").unionByName(released)
 
 
 def merge_releases(concept: DataFrame, releases: DataFrame) -> DataFrame:

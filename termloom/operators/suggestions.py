@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import skew_join
+from termloom.operators.joins import matching, skew_join
 from termloom.operators.links import HAS_CODE, standard_concepts, standard_links
-from termloom.operators.text_match import similar_texts, term_vectors, with_words
+from termloom.operators.text_match import description_index, name_index, similar_texts, term_vectors, with_words
 from termloom.session import run_together
 from termloom.sources.schemas import CODE
 from termloom.sources.scratch import materialize
@@ -32,14 +32,12 @@ def suggest_targets(local_codes: DataFrame, concept: DataFrame, mappings: DataFr
     current = standard_links(mappings, concept).withColumnRenamed("target_concept_id", "concept_id")
     described, vectors = run_together(
         concept.sparkSession,
-        [
-            lambda: materialize(_with_sole_target(worded.selectExpr(*CODE, "text_id").distinct(), current, worded)),
-            lambda: term_vectors(worded.select("text_id", "words").union(names.select("text_id", "words"))),
-        ],
+        [lambda: materialize(_with_sole_target(worded, current)), lambda: term_vectors(worded, names)],
     )
-    asked = vectors.join(described.select("text_id").distinct(), "text_id", "left_semi")
-    neighbours = similar_texts(asked, vectors, MIN_SIMILARITY).union(asked.selectExpr("text_id", "text_id", "1D"))
-    offers = skew_join(neighbours, _meanings(names, described, top), "other_id", probe=vectors.selectExpr("text_id other_id"))
+    asked = matching(vectors, described, "text_id")
+    neighbours = similar_texts(asked, name_index(vectors).union(description_index(asked)), MIN_SIMILARITY)
+    neighbours = materialize(neighbours.union(asked.selectExpr("text_id", "text_id", "1D")))
+    offers = skew_join(neighbours, _meanings(names, described, top), "other_id")
     own = described.where("own_target IS NOT NULL").withColumnRenamed("text_id", "other_id")
     others_for = "codes_for - if(concept_id <=> own_target, 1, 0)"
     others_in_all = "codes_in_all - if(own_target IS NULL, 0, 1)"
@@ -63,10 +61,10 @@ def suggest_targets(local_codes: DataFrame, concept: DataFrame, mappings: DataFr
     )
 
 
-def _with_sole_target(described: DataFrame, current: DataFrame, probe: DataFrame) -> DataFrame:
-    """Add ``own_target`` for codes with exactly one standard target. Only these set a precedent."""
+def _with_sole_target(worded: DataFrame, current: DataFrame) -> DataFrame:
+    """The distinct codes and texts. Those with exactly one standard target, ``own_target``, set a precedent."""
     sole = current.groupBy(*CODE).agg(F.expr("if(count(*) = 1, min(concept_id), NULL) AS own_target"))
-    return skew_join(described, sole, CODE, "left", probe=probe)
+    return skew_join(worded.selectExpr(*CODE, "text_id").distinct(), sole, CODE, "left", probe=worded)
 
 
 def _meanings(names: DataFrame, described: DataFrame, top: int) -> DataFrame:

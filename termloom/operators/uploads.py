@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.delimited import csv_fields, csv_value
-from termloom.operators.joins import skew_join
+from termloom.functions.evaluation import computed_once
+from termloom.operators.joins import not_matching, skew_join
 from termloom.sources.schemas import CODE, MAPPING, UPLOAD_LINE
+from termloom.sources.scratch import materialize
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -23,8 +25,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
              ELSE 'bad_target' END AS status"""
     return (
         lines.where("line_number != 1")
-        # Behind a generator, the line is cut up once and not again in every filter on its fields.
-        .withColumn("fields", F.explode(F.array(csv_fields(text, len(MAPPING)))))
+        .withColumn("fields", computed_once(csv_fields(text, len(MAPPING))))
         .withColumns({name: csv_value(f"fields[{position}]") for position, name in enumerate(MAPPING)})
         .selectExpr("*", status)
         .selectExpr(
@@ -37,8 +38,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def apply_uploads(mappings: DataFrame, parsed: DataFrame) -> DataFrame:
     """Replace each uploaded code's rows by those of its latest upload, whose id the rows carry."""
-    good = parsed.where("status = 'ok'").selectExpr(*MAPPING, "upload_id", "uploaded_at")
+    good = materialize(parsed.where("status = 'ok'").selectExpr(*MAPPING, "upload_id", "uploaded_at"))
     winners = good.groupBy(*CODE).agg(F.expr("max(struct(uploaded_at, upload_id)).upload_id AS upload_id"))
     uploaded = skew_join(good, winners, [*CODE, "upload_id"], "left_semi").selectExpr(*MAPPING, "upload_id").distinct()
-    untouched = skew_join(mappings, winners, CODE, "left_anti")
-    return uploaded.unionByName(untouched, allowMissingColumns=True)
+    return uploaded.unionByName(not_matching(mappings, good, CODE), allowMissingColumns=True)

@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import skew_join
-from termloom.operators.links import HAS_CODE, code_links, mapped_codes, standard_links
+from termloom.operators.joins import many_to_many_join, not_matching, skew_join
+from termloom.operators.links import HAS_CODE, code_links, standard_links, usable_mappings
 from termloom.operators.numbering import rank_with_share
 from termloom.sources.schemas import CODE, LINK
+from termloom.sources.scratch import materialize
 
 
 def monthly_coverage(records: DataFrame, mappings: DataFrame, concept: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def unmapped_worklist(records: DataFrame, mappings: DataFrame, local_codes: Data
     uses = records.where(HAS_CODE).selectExpr(*CODE, "person_id")
     descriptions = local_codes.groupBy(*CODE).agg(F.expr("min(source_code_description) AS source_code_description"))
     unmapped = (
-        skew_join(uses, mapped_codes(mappings), CODE, "left_anti")
+        not_matching(uses, usable_mappings(mappings), CODE)
         .groupBy(*CODE)
         .agg(F.expr("count(*) AS record_count"), F.expr("count(DISTINCT person_id) AS person_count"))
         .join(descriptions, CODE, "left")
@@ -98,7 +99,7 @@ def shareable_counts(records: DataFrame, mappings: DataFrame, concept: DataFrame
     )
     too_few = f"persons < {smallest_group:d}"
     return (
-        skew_join(uses, standard_links(mappings, concept), CODE)
+        many_to_many_join(uses, materialize(standard_links(mappings, concept)), CODE)
         .groupBy("target_concept_id", "event_year")
         .agg(F.expr("count(DISTINCT record_id) AS records"), F.expr("count(DISTINCT person_id) AS persons"))
         .selectExpr(

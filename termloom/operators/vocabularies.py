@@ -42,4 +42,4 @@ def sync_vocabularies(vocabulary: DataFrame, mappings: DataFrame, settings: Sync
 
 
 def _used_vocabularies(mappings: DataFrame) -> DataFrame:
-    return mappings.selectExpr("source_vocabulary_id AS vocabulary_id").distinct()
+    return mappings.selectExpr("source_vocabulary_id AS vocabulary_id").where("vocabulary_id IS NOT NULL").distinct()

@@ -4,7 +4,8 @@ WITH RECURSIVE walk (start, node) AS (
     SELECT start, concept_id_2
     FROM walk
     JOIN concept c ON c.concept_id = node AND c.invalid_reason IS NOT NULL
-    JOIN concept_relationship e ON concept_id_1 = node AND relationship_id = 'Replaced by' AND e.invalid_reason IS NULL),
+    JOIN concept_relationship e ON concept_id_1 = node
+    WHERE relationship_id = 'Replaced by' AND e.invalid_reason IS NULL),
 replacements AS (
     SELECT start, count(*) AS n, min(node) AS replacement
     FROM walk JOIN concept ON concept_id = node AND invalid_reason IS NULL

@@ -5,7 +5,8 @@ settled AS (
     SELECT * FROM tallies t
     WHERE vote_count >= 2
       AND NOT EXISTS (FROM tallies o
-                      WHERE o.value_key = t.value_key AND o.concept_id <> t.concept_id AND o.vote_count >= t.vote_count))
+                      WHERE o.value_key = t.value_key AND o.concept_id <> t.concept_id
+                        AND o.vote_count >= t.vote_count))
 SELECT source_code, source_vocabulary_id, source_code_description, concept_id AS target_concept_id, vote_count
 FROM local_codes
 ANTI JOIN source_to_concept_map USING (source_vocabulary_id, source_code)

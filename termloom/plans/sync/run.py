@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from termloom.session import run_together
 from termloom.settings import SyncSettings
 from termloom.sources.inputs import Inputs
 from termloom.sources.schemas import TABLES
+from termloom.sources.scratch import materialize, scratch_scope
 from termloom.sources.warehouse import Table, Warehouse
 
 CATALOG_TABLES = ("vocabulary", "concept", "concept_relationship")
@@ -52,54 +55,48 @@ class SyncRun:
 
         ``with_releases`` merges the table ``concept_release`` into the concepts first.
         """
-        catalog, deliveries = read_catalog(inputs), ["source_to_concept_map"]
-        if with_releases:
-            catalog = Catalog(catalog.vocabulary, upgrade_concepts(catalog.concept, inputs.releases), catalog.edges)
-            deliveries.append("concept_release")
+        deliveries = ["source_to_concept_map", "concept_release"] if with_releases else ["source_to_concept_map"]
         request = digest(settings, inputs.stamp(*deliveries))
         stored = inputs.holder("concept").table("concept")
         # A run that publishes where it reads finds its own result as input once it has finished.
         reads_own_result = stored == output.tables.get("concept") and stored.made_by.startswith(request)
         run_id = stored.made_by if reads_own_result else request + digest(inputs.stamp(*CATALOG_TABLES))
-        return cls(catalog, inputs.mappings, output, settings, run_id)
+        run = cls(read_catalog(inputs), inputs.mappings, output, settings, run_id)
+        if with_releases and not run.is_published:
+            upgraded = materialize(upgrade_concepts(run.catalog.concept, inputs.releases))
+            run.catalog = replace(run.catalog, concept=upgraded)
+        return run
 
     @property
     def is_published(self) -> bool:
         return self.output.table("concept").made_by == self.run_id
 
-    def write_vocabulary(self) -> DataFrame:
-        return self._stage(
-            "vocabulary", lambda: sync_vocabularies(self.catalog.vocabulary, self.mappings, self.settings)
-        )
-
-    def write_changes(self) -> DataFrame:
-        return self._stage(
-            "concept_changes", lambda: plan_concept_changes(self.catalog.concept, self.mappings, self.settings)
-        )
-
     def write_concepts(self) -> DataFrame:
-        changes = self.write_changes()
-        return self._stage(
-            "concept",
-            lambda: merge_concepts(prune_concepts(self.catalog.concept, self.mappings, self.settings), changes),
-        )
-
-    def write_edges(self) -> DataFrame:
-        concept = self.write_concepts()
-        return self._stage(
-            "concept_relationship", lambda: rebuild_edges(self.catalog.edges, concept, self.mappings, self.settings)
+        """Check the keys, then stage the vocabularies, the change set and the concepts."""
+        concept, mappings, settings = self.catalog.concept, self.mappings, self.settings
+        vocabulary = partial(sync_vocabularies, self.catalog.vocabulary, mappings, settings)
+        _, _, changes = run_together(
+            self.output.spark,
+            [
+                partial(require_sound_keys, self.catalog, mappings),
+                partial(self._stage, "vocabulary", vocabulary),
+                partial(self._stage, "concept_changes", lambda: plan_concept_changes(concept, mappings, settings)),
+            ],
         )
+        return self._stage("concept", lambda: merge_concepts(prune_concepts(concept, mappings, settings), changes))
 
     def finish(self, notes: Mapping[str, Any] | None = None) -> Catalog:
         """Do whatever is left, and return the published catalog."""
         if not self.is_published:
-            require_sound_keys(self.catalog, self.mappings)
-            run_together(self.output.spark, [self.write_edges, self.write_vocabulary])
+            concept = self.write_concepts()
+            self._stage(
+                "concept_relationship", lambda: rebuild_edges(self.catalog.edges, concept, self.mappings, self.settings)
+            )
             self.output.commit(self._staged, notes)
         return read_catalog(self.output)
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._staged:
+        with scratch_scope():
             earlier = self.output.find_staged(name, TABLES[name], self.run_id)
             self._staged[name] = earlier or self.output.stage(name, build(), run_id=self.run_id)
         return self.output.load(self._staged[name])

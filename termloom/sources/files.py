@@ -24,6 +24,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._hadoop_path(name)).isFile()
+
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._hadoop_path(name))
 

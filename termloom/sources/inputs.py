@@ -60,8 +60,9 @@ class Inputs:
         reader = self.spark.readStream.schema(schemas.ddl(schemas.TABLES[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a glob pattern the path may name a single file as well as a folder.
-        return reader.parquet(self.holder(name).folder.path(f"{{{name}.parquet}}"), recursiveFileLookup=True)
+        folder, plain = self.holder(name).folder, f"{name}.parquet"
+        # The file source takes a single file only as a glob pattern.
+        return reader.parquet(folder.path(f"{{{plain}}}" if folder.is_file(plain) else plain))
 
     def stamp(self, *names: str) -> list[str]:
         """Text that changes whenever one of these tables is written again."""

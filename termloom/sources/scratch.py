@@ -9,6 +9,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 
 from termloom.sources.files import OwnFolder
 
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -38,7 +43,25 @@ def _local_root() -> str:
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A fresh folder below the shared root."""
-    return OwnFolder(spark, shared_root(spark), label)
+    folder = OwnFolder(spark, shared_root(spark), label)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block, the scratch folders that were made within it.
+
+    DataFrames that jobs return may read such folders, so use or write them inside the block.
+    """
+    made: list[OwnFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 @dataclass(frozen=True)

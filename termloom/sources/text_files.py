@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.delimited import NULL_FIELD, escaped, unescaped
+from termloom.functions.evaluation import computed_once
 
 
 def write_tab_separated(rows: DataFrame, location: str, folder_by: str) -> None:
@@ -44,7 +45,7 @@ def read_tab_separated(spark: SparkSession, location: str, schema: Mapping[str,
             fits.append(f"({field} = r'{NULL_FIELD}' OR try_cast({field} AS {kind})::string <=> {field})")
             columns.append(F.expr(f"try_cast({field} AS {kind}) AS `{name}`"))
     return (
-        lines.selectExpr("value", r"split(value, '\t') AS fields")
+        lines.withColumn("fields", computed_once(F.split("value", "\t")))
         .where(f"if({' AND '.join(fits)}, true, raise_error('line does not fit the schema: ' || value))")
         .select(*columns)
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import skew_join
+from termloom.operators.joins import many_to_many_join, skew_join
 from termloom.operators.links import HAS_CODE, code_links, mapped_codes
 from termloom.operators.records import latest_versions
 from termloom.sources.inputs import Inputs, Source
@@ -50,7 +50,7 @@ def stream_record_upsert(
     links = materialize(code_links(inputs.mappings))
 
     def stage(batch: DataFrame) -> dict[str, Table]:
-        mapped = skew_join(latest_versions(batch, VERSION), links, CODE, "left", probe=batch)
+        mapped = many_to_many_join(latest_versions(batch, VERSION), links, CODE, "left", probe=batch)
         rows = mapped.selectExpr("record_id", "coalesce(target_concept_id, 0) AS target_concept_id", *VERSION)
         return {MAPPED_RECORDS.name: MAPPED_RECORDS.add(warehouse, rows)}
 
