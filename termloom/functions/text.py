@@ -26,3 +26,8 @@ def words(column: str) -> Column:
     # Lowering comes second, because it turns some other characters, such as the Kelvin sign, into ASCII.
     spaced = f"lower(regexp_replace(`{column}`, '[^A-Za-z0-9]+', ' '))"
     return F.expr(f"array_distinct(array_remove(split({spaced}, ' '), ''))")
+
+
+def folder_name(column: str) -> Column:
+    """The text as a partition value that any file system takes and that isn't Spark's name for null."""
+    return F.expr(f"regexp_replace(url_encode(`{column}`), '^_', '%5F')")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import ndc
+from termloom.functions.evaluation import computed_once
 from termloom.operators.joins import many_to_many_join
 from termloom.operators.links import standard_targets
 from termloom.sources.scratch import materialize
@@ -101,13 +102,14 @@ def unmatched_worklist(records: DataFrame, concept: DataFrame) -> DataFrame:
     return (
         records.groupBy("ndc")
         .agg(F.expr("count(*) AS uses"), F.expr("max(dispensed_at) AS latest"))
-        .groupBy(ndc.ndc11("ndc").alias("ndc11"))
+        .withColumn("ndc11", computed_once(ndc.ndc11("ndc")))
+        .where("ndc11 IS NOT NULL")
+        .groupBy("ndc11")
         .agg(
             F.expr("sum(uses) AS record_count"),
             F.expr("count(*) AS spelling_count"),
             F.expr("max(latest)::date AS last_dispensed"),
         )
-        .where("ndc11 IS NOT NULL")
         .join(known.select("ndc11").distinct(), "ndc11", "left_anti")
         .selectExpr("*", "left(ndc11, 9) AS product")
         .join(siblings, "product", "left")

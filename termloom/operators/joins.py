@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.session import run_together
+
 Keys = str | Sequence[str]
 
 # How much input is sampled to find the hot keys.
@@ -58,7 +61,10 @@ def many_to_many_join(
     if _reads_little(left) and _reads_little(right) or _is_broadcast(right) or how == "inner" and _is_broadcast(left):
         return left.join(right, keys, how)
     right = right.dropna(subset=keys).withColumn("_matched", F.lit(True))
-    left_salts, right_salts = _salts_of_hot_keys(left, probe, keys), _salts_of_hot_keys(right, None, keys)
+    left_salts, right_salts = run_together(
+        left.sparkSession,
+        [partial(_salts_of_hot_keys, left, probe, keys), partial(_salts_of_hot_keys, right, None, keys)],
+    )
     salt_columns = []
     if left_salts:
         left, right = _spread(left, right, keys, left_salts, "_left_salt")

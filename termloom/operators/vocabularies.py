@@ -20,25 +20,25 @@ def register_vocabularies(vocabulary: DataFrame, mappings: DataFrame, settings:
 
     A vocabulary that was given another name by hand therefore gets a second row, once.
     """
-    registered = vocabulary.where("vocabulary_name = vocabulary_id").select("vocabulary_id")
-    added = (
-        _used_vocabularies(mappings)
-        .join(registered, "vocabulary_id", "left_anti")
-        .withColumns(
-            {
-                "vocabulary_name": F.col("vocabulary_id"),
-                "vocabulary_reference": F.lit(settings.marker),
-                "vocabulary_version": F.lit(settings.run_date.isoformat()),
-                "vocabulary_concept_id": F.expr("0L"),
-            }
-        )
-    )
-    return vocabulary.unionByName(added)
+    return vocabulary.unionByName(_missing_rows(vocabulary, mappings, settings))
 
 
 def sync_vocabularies(vocabulary: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
-    """The vocabulary table after pruning and registering."""
-    return register_vocabularies(prune_vocabularies(vocabulary, mappings, settings), mappings, settings)
+    """The vocabulary table after pruning and registering. Pruning spares used ids, so neither waits for the other."""
+    return prune_vocabularies(vocabulary, mappings, settings).unionByName(_missing_rows(vocabulary, mappings, settings))
+
+
+def _missing_rows(vocabulary: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
+    registered = vocabulary.where("vocabulary_name = vocabulary_id").selectExpr("vocabulary_id", "true AS is_known")
+    # Spark may move an anti join below the aggregate, and would then shuffle all mappings by vocabulary.
+    missing = _used_vocabularies(mappings).join(registered, "vocabulary_id", "left").where("is_known IS NULL")
+    return missing.select(
+        "vocabulary_id",
+        F.expr("vocabulary_id AS vocabulary_name"),
+        F.lit(settings.marker).alias("vocabulary_reference"),
+        F.lit(settings.run_date.isoformat()).alias("vocabulary_version"),
+        F.expr("0L AS vocabulary_concept_id"),
+    )
 
 
 def _used_vocabularies(mappings: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termloom.functions.text import folder_name
 from termloom.operators import records, sketches, usage
 from termloom.operators.snapshots import latest_snapshot
 from termloom.settings import DEFAULT_RUN_DATE
@@ -20,9 +22,8 @@ def record_standardize(spark: SparkSession, source: Source, output: str | None =
     folder ``is_mapped=false`` for records without a target.
     """
     inputs = Inputs(spark, source)
-    routed = records.standardize(inputs.records, inputs.concept, inputs.edges).selectExpr(
-        "*", "coalesce(url_encode(nullif(domain_id, '')), 'none') AS domain"
-    )
+    domain = F.coalesce(folder_name("domain_id"), F.lit("none"))
+    routed = records.standardize(inputs.records, inputs.concept, inputs.edges).withColumn("domain", domain)
     return publish_table(routed, output, "standard_records", ["is_mapped", "domain"]).selectExpr(
         "record_id", "target_concept_id", "source_concept_id", "domain_id", "person_id", "event_date"
     )

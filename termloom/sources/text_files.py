@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.delimited import NULL_FIELD, escaped, unescaped
 from termloom.functions.evaluation import computed_once
+from termloom.functions.text import folder_name
 
 
 def write_tab_separated(rows: DataFrame, location: str, folder_by: str) -> None:
@@ -20,7 +21,7 @@ def write_tab_separated(rows: DataFrame, location: str, folder_by: str) -> None:
         (escaped(F.col(name)) if kind == "string" else F.expr(f"nvl(`{name}`::string, r'{NULL_FIELD}')")).alias(name)
         for name, kind in rows.dtypes
     ]
-    rows.select(*fields, F.url_encode(folder_by).alias("folder")).write.partitionBy("folder").csv(
+    rows.select(*fields, folder_name(folder_by).alias("folder")).write.partitionBy("folder").csv(
         location,
         sep="\t",
         header=True,

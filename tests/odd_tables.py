@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from tests.support import LOCAL
 
 VOCABULARIES = ["CH_LAB", "CH_", "CH", "CHEM", "ch_lab", "LOCAL", "CH\n", ""]
-CODES = ["A", "a", "A ", "007", "7", "", None, "é", "🧪", "Ａ"]
+CODES = ["A", "a", "A ", "007", "7", "", None, "é", "🧪", "\uff21"]
 NAMES = ["glucose serum", "Glucose Serum", " glucose serum\t", "", None, "NULL", 'a "b", c\\n', "ÉTÉ", " \r\n", "\xa0"]
 DOMAINS = ["Measurement", "Drug", "Spec/Site", "", None]
 CLASSES = ["Ingredient", "Lab Test", None]

@@ -7,7 +7,7 @@ import random
 import re
 from collections import Counter
 from datetime import datetime
-from itertools import combinations
+from itertools import combinations, product
 from statistics import mean
 
 import pytest
@@ -59,7 +59,7 @@ def test_similar_descriptions_against_all_pairs(spark, tmp_path):
             variant = rng.sample(base, max(size - rng.randrange(4), 1)) + rng.sample(pool, rng.choice([0, 0, 1, 2]))
             text = rng.choice([" ", ", ", "-"]).join(variant)
             mappings += [("A", "CH_LAB", text, rng.randrange(6)) for _ in range(rng.choice([1, 1, 2]))]
-    mappings += [("K", "CH_LAB", "K level", 1), ("K", "CH_LAB", "k level", 2), ("K", "CH_LAB", "LEVEL level", 3)]
+    mappings += [("K", "CH_LAB", "\u212a level", 1), ("K", "CH_LAB", "k level", 2), ("K", "CH_LAB", "LEVEL level", 3)]
     found = jobs.similar_description_conflicts(spark, write_tables(tmp_path, source_to_concept_map=mappings)).collect()
     pairs, expected = set(map(tuple, found)), true_conflicts(mappings)
     assert len(pairs) == len(found) and pairs <= expected
@@ -71,7 +71,8 @@ def test_similar_descriptions_against_all_pairs(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_suggestions_are_ranked_and_find_current_targets(spark, request, tables):
     source = request.getfixturevalue(tables)
-    suggested, current = by_code(jobs.target_suggestions(spark, source).collect()), by_code(query(source, STANDARD_LINKS))
+    suggested = by_code(jobs.target_suggestions(spark, source).collect())
+    current = by_code(query(source, STANDARD_LINKS))
     standard = {id for (id,) in query(source, "SELECT concept_id FROM concept WHERE standard_concept = 'S'")}
     described = query(source, LISTED_CODES + " AND regexp_matches(source_code_description, '[A-Za-z0-9]')")
     assert set(suggested) == set(described)
@@ -95,8 +96,8 @@ def test_suggestions_learn_from_other_codes_but_not_from_the_code_itself(spark,
         ("BS2", "CH_LAB", "Sugar, blood", 3),
         ("TOB", "CH_LAB", "tobacco", 3),
     ]
-    local_codes = [row[:3] for row in mappings]
-    inputs = Inputs(spark, write_tables(tmp_path, concept=concepts, source_to_concept_map=mappings, local_codes=local_codes))
+    codes = [row[:3] for row in mappings]
+    inputs = Inputs(spark, write_tables(tmp_path, concept=concepts, source_to_concept_map=mappings, local_codes=codes))
 
     def suggest(known):
         rows = suggestions.suggest_targets(inputs.local_codes, inputs.concept, known, top=5).collect()
@@ -191,13 +192,19 @@ def test_clusters_recover_hidden_targets(spark, sample):
     assert mean((in_both[member] - 1) / (with_target[member[1]] - 1) for member in shared) > 0.6
 
 
+def misspelt(word):
+    return [word[:place] + word[place + 1] + word[place] + word[place + 2 :] for place in range(8, len(word) - 1)]
+
+
 def test_clusters_join_variants_but_not_doses_or_placeholders(spark, tmp_path):
     groups = [
         ["Haemoglobin concentration in blood", "HAEMOGLOBIN CONC IN BLOOD", "in blood, haemoglboin concentration"],
         ["Paracetamol 500 mg oral tablet", "PARACETAMOL 500 MG ORAL TABL"],
         ["Paracetamol 250 mg oral tablet"],
         # Far more variants than a rare term may have.
-        [f"Creatinine clearance measurement, timed collection {'x' * extra}" for extra in range(5, 125)],
+        [*map(" ".join, product(*map(misspelt, ["intraoperative", "electrocardiogram", "interpretation"])))],
+        # A common phrase is no reason to join texts that each have a word of their own.
+        *([f"Creatinine clearance measurement, timed collection {'x' * extra}"] for extra in range(5, 125)),
         ["Other"],
         ["OTHER"],
         [None],

@@ -64,7 +64,7 @@ def test_uploaded_lines_are_typed_or_quarantined(spark, tmp_path):
         "a,b,c,1.5": "bad_target",
         "a,b,c,": "bad_target",
     }
-    lines = ["﻿code,vocabulary,description,target", *bad, *good]
+    lines = ["\ufeffcode,vocabulary,description,target", *bad, *good]
     rows = [(1, number, datetime(2024, 1, 1), line) for number, line in enumerate(lines, 1)]
     source = write_tables(tmp_path, mapping_upload_lines=rows * 2)
     mapping_upload_load(spark, source, source)
@@ -75,7 +75,7 @@ def test_uploaded_lines_are_typed_or_quarantined(spark, tmp_path):
 
 def test_odd_concepts_survive_text_files(spark, tmp_path):
     texts = [None, "", "NULL", "\\N", " 007 ", "a\tb", "a\nb\r\nc\r", '"', '""', "\\", "\\\\t", "\\\t", "\0", "\\000"]
-    texts += ["﻿é🧪 \x85", "#", "\x01", "\t".join(CONCEPT), "long " * 30_000]
+    texts += ["\ufeffé🧪\u2028\x85", "#", "\x01", "\t".join(CONCEPT), "long " * 30_000]
     vocabularies = ["CH", "ch", "", "a/b=c%20", "é", "_hidden", " ", "__HIVE_DEFAULT_PARTITION__", "007"]
     days = [None, date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
     rows = [
@@ -85,7 +85,8 @@ def test_odd_concepts_survive_text_files(spark, tmp_path):
     source = write_tables(tmp_path / "source", concept=rows)
     assert bag(concept_files_round_trip(spark, source, str(tmp_path / "files"))) == bag(rows)
     assert len(list(tmp_path.glob("files/*=*"))) == len(vocabularies)
-    assert {file.read_bytes().split(b"\n")[0].decode() for file in tmp_path.glob("files/*/part-*")} == {"\t".join(CONCEPT)}
+    headers = {file.read_bytes().split(b"\n")[0].decode() for file in tmp_path.glob("files/*/part-*")}
+    assert headers == {"\t".join(CONCEPT)}
 
 
 def test_sample_concepts_survive_text_files(spark, sample):

@@ -46,14 +46,15 @@ def test_added_reverse_edges_leave_none_missing(spark, folder):
     assert repairs.missing_reverse_edges(edges.union(repairs.missing_reverse_edges(edges))).isEmpty()
 
 
-def test_retired_targets_are_repaired_once(spark, folder):
-    first = retired_target_repair(spark, folder, folder).collect()
+def test_retired_targets_are_repaired_once(spark, sample, tmp_path):
+    folder = str(tmp_path)
+    first = retired_target_repair(spark, sample, folder).collect()
     assert {"replaced", "ambiguous", "no_replacement"} <= {row.status for row in first}
     assert bag(Inputs(spark, folder).mappings) == bag((*row[:3], row.new_target_concept_id) for row in first)
     assert bag(Warehouse(spark, folder).read("mappings_to_review")) == bag(
         row[:5] for row in first if row.status in ("ambiguous", "no_replacement")
     )
-    assert retired_target_repair(spark, folder, folder).where("status = 'replaced'").isEmpty()
+    assert retired_target_repair(spark, [folder, sample], folder).where("status = 'replaced'").isEmpty()
 
 
 def test_mappings_are_adopted_once(spark, folder):

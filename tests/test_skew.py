@@ -98,7 +98,7 @@ def test_numbering_splits_a_group_of_copies(frames):
 
 @pytest.mark.parametrize("files", [1, 7])
 def test_numbers_follow_utf8_order_whatever_the_split(spark, tmp_path, files):
-    rows = [(key, n % 3) for n, key in enumerate([None, "", "a", "B", "é", "Ａ", "🧪"] * 5)]
+    rows = [(key, n % 3) for n, key in enumerate([None, "", "a", "B", "é", "\uff21", "🧪"] * 5)]
     random.Random(files).shuffle(rows)
     frame = stored_frame(spark, tmp_path / "rows", {"key": "string", "n": "bigint"}, rows, files)
     assert bag(number_rows(frame, ["key", "n"], "id")) == numbered(rows, 1)

@@ -138,7 +138,8 @@ def test_each_snapshot_is_synced_once_and_whole(spark, tmp_path, monkeypatch):
         added_on |= {id: day for (id,) in set(connection.execute("SELECT concept_id FROM concept").fetchall()) - before}
     final = connection.execute(f"""
         SELECT concept_id, vocabulary_id, concept_code, concept_name, domain_id,
-               (SELECT count(*) FROM concept_relationship WHERE concept_id_1 = concept_id AND relationship_id = 'Maps to')
+               (SELECT count(*) FROM concept_relationship
+                WHERE concept_id_1 = concept_id AND relationship_id = 'Maps to')
         FROM concept
         WHERE concept_id >= {LOCAL}""").fetchall()
     assert results[0] == results[1] == bag((*row[:5], added_on.get(row[0]), row[5]) for row in final)
