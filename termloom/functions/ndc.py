@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termloom.functions.text import stripped
+
 # The ten-digit layouts, each with the number of digits that stand before the missing zero.
 DIGITS_BEFORE_ZERO = {"4-4-2": 0, "5-3-2": 5, "5-4-1": 9}
 
@@ -19,6 +21,9 @@ DASHED = r"\A(\d{4}-\d{4}-\d{2}|\d{5}-\d{3}-\d{2}|\d{5}-\d{4}-\d{1,2})\z"
 ELEVEN_DIGITS = r"\A\d{11}\z"
 TEN_DIGITS = r"\A\d{10}\z"
 
+# Characters that get typed for a zero, a dash or a digit. Some listings mark the missing zero with a star.
+LOOK_ALIKES = {"Oo*": "000", " ‐‑–—−": "------", "０１２３４５６７８９": "0123456789"}
+
 
 def ndc_format(column: str) -> Column:
     """The layout: the group lengths of a dashed code, ``plain11``, ``ambiguous10`` or ``invalid``."""
@@ -50,3 +55,9 @@ def with_dashes(column: str) -> Column:
 def padded_as(column: str, layout: str) -> Column:
     """Ten digits as the eleven that they stand for in the given layout."""
     return F.expr(f"overlay(`{column}` PLACING '0' FROM {DIGITS_BEFORE_ZERO[layout] + 1} FOR 0)")
+
+
+def retyped(column: str) -> Column:
+    """The code without a leading "NDC" or outer white space, and with look-alikes replaced."""
+    bare = F.regexp_replace(stripped(column), r"\A(?i:NDC)[ :#]*", "")
+    return F.translate(bare, "".join(LOOK_ALIKES), "".join(LOOK_ALIKES.values()))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+CATALOG_TABLES = ("vocabulary", "concept", "concept_relationship")
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -14,6 +17,11 @@ class Catalog:
     concept: DataFrame
     edges: DataFrame
 
+    @classmethod
+    def load(cls, read: Callable[[str], DataFrame]) -> Catalog:
+        """The catalog from a function that reads a table by name."""
+        return cls(*map(read, CATALOG_TABLES))
+
 
 class BrokenKeysError(ValueError):
     """The input has null or repeated keys, with which a sync would delete or keep the wrong rows."""

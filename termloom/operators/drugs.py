@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions import ndc
 from termloom.functions.evaluation import computed_once
-from termloom.operators.joins import many_to_many_join
+from termloom.operators.joins import many_to_many_join, skew_join
 from termloom.operators.links import standard_targets
 from termloom.sources.scratch import materialize
 
@@ -93,6 +93,25 @@ def resolve_ambiguous(records: DataFrame, concept: DataFrame) -> DataFrame:
     )
 
 
+def repair_invalid(records: DataFrame, concept: DataFrame) -> DataFrame:
+    """Each distinct invalid code with what it converts to once retyped. Only a known package confirms a repair."""
+    status = """
+        CASE WHEN concept_id IS NOT NULL THEN 'repaired'
+             WHEN ndc11 IS NOT NULL THEN 'unconfirmed'
+             ELSE 'beyond_repair' END AS status"""
+    invalid = materialize(
+        records.groupBy("ndc")
+        .agg(F.expr("count(*) AS record_count"))
+        .withColumn("ndc_format", computed_once(ndc.ndc_format("ndc")))
+        .where("ndc IS NOT NULL AND ndc_format = 'invalid'")
+        .withColumn("retyped", ndc.retyped("ndc"))
+        .withColumn("ndc11", ndc.ndc11("retyped"))
+    )
+    return skew_join(invalid, lowest_package_ids(concept), "ndc11", "left").selectExpr(
+        "ndc", "record_count", "ndc11", "concept_id", status
+    )
+
+
 def unmatched_worklist(records: DataFrame, concept: DataFrame) -> DataFrame:
     """Convertible codes that are no package, with the packages of the same maker and product."""
     known = packages(concept, "concept_id").where("length(ndc11) = 11")

@@ -39,11 +39,12 @@ def predict_domains(local_codes: DataFrame, mappings: DataFrame, concept: DataFr
     )
     listed = local_codes.where(HAS_CODE)
     features = materialize(_features(skew_join(listed, labels, CODE, "left")))
-    counts = features.where("known_domain IS NOT NULL").groupBy("feature", F.expr("known_domain AS domain")).count()
-    sizes = counts.where("feature = 0").selectExpr("domain", "count AS domain_size")
-    model = skew_join(counts, sizes, "domain", probe=features.selectExpr("known_domain AS domain")).withColumn(
-        "labelled", sizes.selectExpr("sum(domain_size)").scalar()
+    counts = materialize(
+        features.where("known_domain IS NOT NULL").groupBy("feature", F.expr("known_domain AS domain")).count()
     )
+    sizes = counts.where("feature = 0").selectExpr("domain", "count AS domain_size")
+    labelled = sizes.selectExpr("sum(domain_size)").scalar()
+    model = materialize(skew_join(counts, sizes, "domain").withColumn("labelled", labelled))
     own = "if(known_domain <=> domain, 1, 0)"
     prior = f"(domain_size - {own}) / (labelled - if(known_domain IS NULL, 0, 1))"
     evidence = f"if(feature = 0, ln({prior}), ln(1 + (count - {own}) / ({prior})) / {FEATURES_PER_WORD})"

@@ -12,6 +12,7 @@ from termloom.functions.catalog import MAPS_TO
 from termloom.operators import concepts, relationships
 from termloom.operators.catalog import Catalog
 from termloom.operators.joins import matching, skew_join
+from termloom.operators.repairs import successors
 from termloom.operators.summaries import with_edge_count
 from termloom.operators.vocabularies import sync_vocabularies
 from termloom.settings import SyncSettings
@@ -102,13 +103,9 @@ def id_crosswalk(concept: DataFrame, mappings: DataFrame, settings: SyncSettings
     deleted = concepts.stale_concepts(concept, mappings, settings).selectExpr(
         "concept_id AS old_concept_id", *code, "concept_name AS old_name"
     )
-    # A successor shares the vocabulary of an owned concept, so the published concepts needn't be read.
-    successors = (
-        concepts.owned_concepts(concepts.sync_concepts(concept, mappings, settings), settings)
-        .groupBy(*code)
-        .agg(F.expr("min(concept_id) AS new_concept_id"), F.expr("min_by(concept_name, concept_id) AS new_name"))
-    )
-    return skew_join(deleted, successors, code, "left", probe=concepts.owned_concepts(concept, settings)).selectExpr(
+    owned = concepts.owned_concepts(concept, settings)
+    heirs = successors(concepts.sync_concepts(concept, mappings, settings), settings)
+    return skew_join(deleted, heirs, code, "left", probe=owned).selectExpr(
         "old_concept_id", *code, "old_name", "new_concept_id", "new_name"
     )
 

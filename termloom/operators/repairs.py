@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.concepts import TRIPLE
+from termloom.functions.catalog import MAPS_TO, is_owned
+from termloom.operators.concepts import TRIPLE, owned_concepts
 from termloom.operators.joins import skew_join
 from termloom.operators.relationships import join_both_ends
 from termloom.settings import SyncSettings
 from termloom.sources.schemas import EDGE
+from termloom.sources.scratch import materialize
 
 # Each label with its reverse.
 REVERSE_LABEL = {"Maps to": "Mapped from", "Is a": "Subsumes", "Replaced by": "Replaces"}
@@ -69,3 +71,33 @@ def fold_edges(edges: DataFrame, duplicates: DataFrame) -> DataFrame:
     """Point edges at the survivors and merge those that are then equal; ``row_count`` tells how many were."""
     ends = {f"concept_id_{end}": F.coalesce(f"survivor_{end}", f"concept_id_{end}") for end in (1, 2)}
     return join_both_ends(edges, duplicates, "left").withColumns(ends).groupBy(*EDGE).agg(F.expr("count(*) row_count"))
+
+
+def successors(synced: DataFrame, settings: SyncSettings) -> DataFrame:
+    """By owned vocabulary and code, the concept that stands in for deleted ones: that with the lowest id."""
+    return (
+        owned_concepts(synced, settings)
+        .groupBy("vocabulary_id", "concept_code")
+        .agg(F.expr("min(concept_id) AS new_concept_id"), F.expr("min_by(concept_name, concept_id) AS new_name"))
+    )
+
+
+def hand_made_edges(edges: DataFrame, concept: DataFrame, synced: DataFrame, settings: SyncSettings) -> DataFrame:
+    """The distinct edges on owned concepts that aren't mappings, as they should stand after the sync.
+
+    An end that the sync deletes moves to its successor. An edge with an end that has none, or that
+    is no stored concept, is left out.
+    """
+    code = ["vocabulary_id", "concept_code"]
+    stored = concept.select("concept_id", *code, is_owned("vocabulary_id", settings).alias("is_owned"))
+    kept = stored.join(synced, "concept_id", "left_semi").withColumn("new_concept_id", F.col("concept_id"))
+    moved = skew_join(stored.join(synced, "concept_id", "left_anti"), successors(synced, settings), code, probe=stored)
+    new_ids = materialize(kept.unionByName(moved.drop("new_name")).drop(*code))
+    by_hand = edges.where(~F.col("relationship_id").isin(MAPS_TO, "Maps from", "Mapped from", settings.reverse_label))
+    return (
+        join_both_ends(by_hand, new_ids, "inner")
+        .where("is_owned_1 OR is_owned_2")
+        .withColumns({f"concept_id_{end}": F.col(f"new_concept_id_{end}") for end in (1, 2)})
+        .selectExpr(*EDGE)
+        .distinct()
+    )

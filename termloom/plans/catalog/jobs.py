@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import audits, relationships, releases, repairs
-from termloom.plans.sync.run import read_catalog
+from termloom.operators.catalog import Catalog
 from termloom.settings import DEFAULT_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import CONCEPT
@@ -63,7 +63,7 @@ def duplicate_concept_collapse(
 def catalog_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
     """Check the keys of the four tables and the links between them, before or after a sync."""
     inputs = Inputs(spark, source)
-    return audits.integrity_report(read_catalog(inputs), inputs.mappings)
+    return audits.integrity_report(Catalog.load(inputs.read), inputs.mappings)
 
 
 def ownership_audit(spark: SparkSession, source: Source, settings: SyncSettings = DEFAULT_SETTINGS) -> DataFrame:

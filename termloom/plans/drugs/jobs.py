@@ -53,6 +53,12 @@ def ndc_ambiguous_resolve(spark: SparkSession, source: Source) -> DataFrame:
     return drugs.resolve_ambiguous(inputs.drug_records, inputs.concept)
 
 
+def ndc_invalid_repair(spark: SparkSession, source: Source) -> DataFrame:
+    """Recover invalid codes with slips of typing, such as spaces, other dashes or the letter O for a zero."""
+    inputs = Inputs(spark, source)
+    return drugs.repair_invalid(inputs.drug_records, inputs.concept)
+
+
 def ndc_unmatched_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """List well-formed codes that the vocabulary lacks, with another package of the product as a stand-in."""
     inputs = Inputs(spark, source)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators import audits, snapshots, uploads
+from termloom.operators import audits, cleaning, snapshots, uploads
 from termloom.settings import DEFAULT_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import MAPPING
@@ -63,6 +63,20 @@ def mapping_audit(spark: SparkSession, source: Source, settings: SyncSettings =
     return audits.mapping_findings(inputs.mappings, inputs.concept, settings)
 
 
+def mapping_table_clean(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Publish ``source_to_concept_map`` without the faults that make a sync duplicate or renumber concepts.
+
+    Repeats are folded, each code gets one description, and edits of case or spacing are undone.
+    Rows without a code go to ``mappings_without_code``.
+    """
+    inputs, warehouse = Inputs(spark, source), open_output(spark, output)
+    warehouse.publish(
+        source_to_concept_map=cleaning.clean_mappings(inputs.mappings, inputs.concept),
+        mappings_without_code=inputs.mappings.where("source_code IS NULL"),
+    )
+    return warehouse.read("source_to_concept_map")
+
+
 def mapping_edge_drift(spark: SparkSession, source: Source, settings: SyncSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Reconcile the mapping table with the mappings that the stored catalog holds as edges."""
     inputs = Inputs(spark, source)

@@ -45,6 +45,18 @@ def sync_with_safe_settings(
     return relationships.mapping_edges(run.finish().concept, run.mappings, settings, *shown).select(*EDGE_KEY, *shown)
 
 
+def sync_keep_hand_made_edges(
+    spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Run the whole sync without losing the edges that curators put on local concepts by hand.
+
+    Such edges follow a renumbered concept to its successor. Returns the edges that were carried over.
+    """
+    warehouse = open_output(spark, output)
+    SyncRun.of_stored_tables(Inputs(spark, source), warehouse, settings, keep_hand_made_edges=True).finish()
+    return warehouse.read("hand_made_edges")
+
+
 def sync_resume_after_stop(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

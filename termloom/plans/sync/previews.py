@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import previews
+from termloom.operators.catalog import Catalog
 from termloom.operators.concepts import sync_concepts
 from termloom.plans.sync.jobs import relationship_rebuild
-from termloom.plans.sync.run import read_catalog
 from termloom.settings import DEFAULT_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.scratch import new_folder
@@ -17,7 +17,7 @@ from termloom.sources.warehouse import publish_table
 def sync_change_report(spark: SparkSession, source: Source, settings: SyncSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Count what a sync would insert, update and delete, by table and by vocabulary or edge label."""
     inputs = Inputs(spark, source)
-    return previews.change_report(read_catalog(inputs), inputs.mappings, settings)
+    return previews.change_report(Catalog.load(inputs.read), inputs.mappings, settings)
 
 
 def sync_rerun_churn(spark: SparkSession, source: Source, settings: SyncSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -4,31 +4,36 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from termloom.operators.catalog import Catalog, require_sound_keys
+from termloom.operators.catalog import CATALOG_TABLES, Catalog, require_sound_keys
 from termloom.operators.concepts import merge_concepts, plan_concept_changes, prune_concepts
 from termloom.operators.relationships import rebuild_edges
 from termloom.operators.releases import upgrade_concepts
+from termloom.operators.repairs import hand_made_edges
 from termloom.operators.vocabularies import sync_vocabularies
 from termloom.session import run_together
 from termloom.settings import SyncSettings
 from termloom.sources.inputs import Inputs
-from termloom.sources.schemas import TABLES
+from termloom.sources.schemas import CONCEPT, EDGE, VOCABULARY
 from termloom.sources.scratch import materialize, scratch_scope
 from termloom.sources.warehouse import Table, Warehouse
 
-CATALOG_TABLES = ("vocabulary", "concept", "concept_relationship")
-
-
-def read_catalog(tables: Inputs | Warehouse) -> Catalog:
-    return Catalog(*map(tables.read, CATALOG_TABLES))
+# The tables that a run writes, in order.
+STAGES = {
+    "vocabulary": VOCABULARY,
+    "concept_changes": {**CONCEPT, "change_kind": "string"},
+    "concept": CONCEPT,
+    "hand_made_edges": EDGE,
+    "concept_relationship": EDGE,
+}
 
 
+@dataclass
 class SyncRun:
     """Writes the new catalog stage by stage and publishes it in one step.
 
@@ -37,31 +42,34 @@ class SyncRun:
     so no id is issued twice and no edge is doubled.
     """
 
-    def __init__(
-        self, catalog: Catalog, mappings: DataFrame, output: Warehouse, settings: SyncSettings, run_id: str
-    ) -> None:
-        self.catalog = catalog
-        self.mappings = mappings
-        self.output = output
-        self.settings = settings
-        self.run_id = run_id
-        self._staged: dict[str, Table] = {}
+    catalog: Catalog
+    mappings: DataFrame
+    output: Warehouse
+    settings: SyncSettings
+    run_id: str
+    keep_hand_made_edges: bool = False
+    _staged: dict[str, Table] = field(default_factory=dict, init=False)
 
     @classmethod
     def of_stored_tables(
-        cls, inputs: Inputs, output: Warehouse, settings: SyncSettings, with_releases: bool = False
+        cls,
+        inputs: Inputs,
+        output: Warehouse,
+        settings: SyncSettings,
+        with_releases: bool = False,
+        keep_hand_made_edges: bool = False,
     ) -> SyncRun:
         """A run identified by its settings and the state of its input files.
 
         ``with_releases`` merges the table ``concept_release`` into the concepts first.
         """
         deliveries = ["source_to_concept_map", "concept_release"] if with_releases else ["source_to_concept_map"]
-        request = digest(settings, inputs.stamp(*deliveries))
+        request = digest(settings, keep_hand_made_edges, inputs.stamp(*deliveries))
         stored = inputs.holder("concept").table("concept")
         # A run that publishes where it reads finds its own result as input once it has finished.
         reads_own_result = stored == output.tables.get("concept") and stored.made_by.startswith(request)
         run_id = stored.made_by if reads_own_result else request + digest(inputs.stamp(*CATALOG_TABLES))
-        run = cls(read_catalog(inputs), inputs.mappings, output, settings, run_id)
+        run = cls(Catalog.load(inputs.read), inputs.mappings, output, settings, run_id, keep_hand_made_edges)
         if with_releases and not run.is_published:
             upgraded = materialize(upgrade_concepts(run.catalog.concept, inputs.releases))
             run.catalog = replace(run.catalog, concept=upgraded)
@@ -72,7 +80,7 @@ class SyncRun:
         return self.output.table("concept").made_by == self.run_id
 
     def write_concepts(self) -> DataFrame:
-        """Check the keys, then stage the vocabularies, the change set and the concepts."""
+        """Check the keys, and stage the vocabularies, the change set and the concepts."""
         concept, mappings, settings = self.catalog.concept, self.mappings, self.settings
         vocabulary = partial(sync_vocabularies, self.catalog.vocabulary, mappings, settings)
         _, _, changes = run_together(
@@ -88,16 +96,21 @@ class SyncRun:
     def finish(self, notes: Mapping[str, Any] | None = None) -> Catalog:
         """Do whatever is left, and return the published catalog."""
         if not self.is_published:
-            concept = self.write_concepts()
-            self._stage(
-                "concept_relationship", lambda: rebuild_edges(self.catalog.edges, concept, self.mappings, self.settings)
-            )
+            synced = self.write_concepts()
+            self._stage("concept_relationship", lambda: self._new_edges(synced))
             self.output.commit(self._staged, notes)
-        return read_catalog(self.output)
+        return Catalog.load(self.output.read)
+
+    def _new_edges(self, synced: DataFrame) -> DataFrame:
+        edges = rebuild_edges(self.catalog.edges, synced, self.mappings, self.settings)
+        if not self.keep_hand_made_edges:
+            return edges
+        by_hand = partial(hand_made_edges, self.catalog.edges, self.catalog.concept, synced, self.settings)
+        return edges.unionByName(self._stage("hand_made_edges", by_hand))
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with scratch_scope():
-            earlier = self.output.find_staged(name, TABLES[name], self.run_id)
+            earlier = self.output.find_staged(name, STAGES[name], self.run_id)
             self._staged[name] = earlier or self.output.stage(name, build(), run_id=self.run_id)
         return self.output.load(self._staged[name])
 

@@ -30,7 +30,8 @@ def vocabulary_prune(spark: SparkSession, source: Source, settings: SyncSettings
 def vocabulary_register(spark: SparkSession, source: Source, settings: SyncSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Show the pruned vocabulary table with a generated row for each vocabulary that lacks one."""
     inputs = Inputs(spark, source)
-    return vocabularies.sync_vocabularies(inputs.vocabulary, inputs.mappings, settings)
+    pruned = vocabularies.prune_vocabularies(inputs.vocabulary, inputs.mappings, settings)
+    return vocabularies.register_vocabularies(pruned, inputs.mappings, settings)
 
 
 def concept_stale(spark: SparkSession, source: Source, settings: SyncSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -86,7 +86,6 @@ TABLES = {
     "vocabulary": VOCABULARY,
     "concept": CONCEPT,
     "concept_relationship": EDGE,
-    "concept_changes": {**CONCEPT, "change_kind": "string"},
     "concept_release": {**CONCEPT, "release_date": "date"},
     "source_to_concept_map": MAPPING,
     "mapping_snapshots": {"snapshot_date": "date", **MAPPING},

@@ -21,7 +21,8 @@ def write_tab_separated(rows: DataFrame, location: str, folder_by: str) -> None:
         (escaped(F.col(name)) if kind == "string" else F.expr(f"nvl(`{name}`::string, r'{NULL_FIELD}')")).alias(name)
         for name, kind in rows.dtypes
     ]
-    rows.select(*fields, folder_name(folder_by).alias("folder")).write.partitionBy("folder").csv(
+    folder = f"by_{folder_by}"
+    rows.select(*fields, folder_name(folder_by).alias(folder)).write.partitionBy(folder).csv(
         location,
         sep="\t",
         header=True,

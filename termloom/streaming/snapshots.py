@@ -12,7 +12,7 @@ from termloom.operators.catalog import Catalog
 from termloom.operators.concepts import first_free_id
 from termloom.operators.snapshots import snapshot_dates
 from termloom.operators.summaries import with_edge_count
-from termloom.plans.sync.run import SyncRun, digest, read_catalog
+from termloom.plans.sync.run import SyncRun, digest
 from termloom.settings import DEFAULT_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import MAPPING
@@ -68,7 +68,7 @@ class SnapshotFeed:
         return self.warehouse.notes.get("snapshot_runs", {})
 
     def catalog(self) -> Catalog:
-        return read_catalog(self.warehouse if self.runs else self.inputs)
+        return Catalog.load(self.warehouse.read if self.runs else self.inputs.read)
 
     def receive(self, batch: DataFrame) -> dict[str, Table]:
         """Add a micro-batch's rows to the snapshots that they belong to."""
