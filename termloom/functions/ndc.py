@@ -16,10 +16,18 @@ from termloom.functions.text import stripped
 DIGITS_BEFORE_ZERO = {"4-4-2": 0, "5-3-2": 5, "5-4-1": 9}
 
 # \z and not $, which would let a trailing line break pass.
-SHORT_DASHED = r"\A(\d{4}-\d{4}-\d{2}|\d{5}-\d{3}-\d{2}|\d{5}-\d{4}-\d)\z"
-DASHED = r"\A(\d{4}-\d{4}-\d{2}|\d{5}-\d{3}-\d{2}|\d{5}-\d{4}-\d{1,2})\z"
-ELEVEN_DIGITS = r"\A\d{11}\z"
-TEN_DIGITS = r"\A\d{10}\z"
+WELL_FORMED = r"\A(?:\d{10,11}|\d{4}-\d{4}-\d{2}|\d{5}-\d{3}-\d{2}|\d{5}-\d{4}-\d{1,2})\z"
+
+# Each layout with SQL that recognizes it among well-formed codes, in this order, and SQL for its
+# eleven digits. Going by position is several times faster than splitting at the dashes.
+LAYOUTS = {
+    "plain11": ("length({0}) = 11", "{0}"),
+    "ambiguous10": ("length({0}) = 10", "NULL"),
+    "5-4-2": ("length({0}) = 13", "concat(left({0}, 5), substr({0}, 7, 4), substr({0}, 12))"),
+    "4-4-2": ("substr({0}, 5, 1) = '-'", "concat('0', left({0}, 4), substr({0}, 6, 4), substr({0}, 11))"),
+    "5-3-2": ("substr({0}, 10, 1) = '-'", "concat(left({0}, 5), '0', substr({0}, 7, 3), substr({0}, 11))"),
+    "5-4-1": ("substr({0}, 11, 1) = '-'", "concat(left({0}, 5), substr({0}, 7, 4), '0', substr({0}, 12))"),
+}
 
 # Characters that get typed for a zero, a dash or a digit. Some listings mark the missing zero with a star.
 LOOK_ALIKES = {"Oo*": "000", " ‐‑–—−": "------", "０１２３４５６７８９": "0123456789"}
@@ -27,24 +35,17 @@ LOOK_ALIKES = {"Oo*": "000", " ‐‑–—−": "------", "０１２３４５
 
 def ndc_format(column: str) -> Column:
     """The layout: the group lengths of a dashed code, ``plain11``, ``ambiguous10`` or ``invalid``."""
-    lengths = ", ".join(f"length(split_part(`{column}`, '-', {group}))::string" for group in (1, 2, 3))
-    return F.expr(
-        f"""CASE WHEN `{column}` RLIKE r'{DASHED}' THEN concat_ws('-', {lengths})
-                 WHEN `{column}` RLIKE r'{ELEVEN_DIGITS}' THEN 'plain11'
-                 WHEN `{column}` RLIKE r'{TEN_DIGITS}' THEN 'ambiguous10'
-                 ELSE 'invalid' END"""
-    )
+    return _by_layout(column, {test: f"'{layout}'" for layout, (test, _) in LAYOUTS.items()}, "'invalid'")
 
 
 def ndc11(column: str) -> Column:
     """The eleven digits, or null if the code is ambiguous or invalid."""
-    groups = ", ".join(
-        f"lpad(split_part(`{column}`, '-', {group}), {width}, '0')" for group, width in enumerate((5, 4, 2), 1)
-    )
-    return F.expr(
-        f"""CASE WHEN `{column}` RLIKE r'{DASHED}' THEN concat({groups})
-                 WHEN `{column}` RLIKE r'{ELEVEN_DIGITS}' THEN `{column}` END"""
-    )
+    return _by_layout(column, dict(LAYOUTS.values()), "NULL")
+
+
+def _by_layout(column: str, results: dict[str, str], if_invalid: str) -> Column:
+    cases = " ".join(f"WHEN {test} THEN {result}" for test, result in results.items()).format(f"`{column}`")
+    return F.expr(f"if(`{column}` RLIKE r'{WELL_FORMED}', CASE {cases} END, {if_invalid})")
 
 
 def with_dashes(column: str) -> Column:

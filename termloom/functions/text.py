@@ -29,5 +29,5 @@ def words(column: str) -> Column:
 
 
 def folder_name(column: str) -> Column:
-    """The text as a partition value that any file system takes and that isn't Spark's name for null."""
+    """The text as a partition value that any file system takes. Values with a leading underscore stay free."""
     return F.expr(f"regexp_replace(url_encode(`{column}`), '^_', '%5F')")

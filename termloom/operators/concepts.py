@@ -109,26 +109,29 @@ def concept_updates(resolved: DataFrame, concept: DataFrame, settings: SyncSetti
     return _generated(changed, settings)
 
 
-def concept_changeset(inserts: DataFrame, updates: DataFrame) -> DataFrame:
-    """Both kinds of change with their ``change_kind``. Several updates of one concept are a ``conflict``."""
+def mark_conflicts(updates: DataFrame) -> DataFrame:
+    """Add ``change_kind``: ``update`` for a concept's only row, ``conflict`` if it has several."""
     kind = "if(count(*) OVER (PARTITION BY concept_id) = 1, 'update', 'conflict') AS change_kind"
-    return inserts.selectExpr("*", "'insert' AS change_kind").unionByName(updates.selectExpr("*", kind))
+    return updates.selectExpr("*", kind)
 
 
-def plan_concept_changes(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
-    """The change set of a sync of these tables. Targets are resolved once for inserts and updates."""
+def concept_changeset(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
+    """The inserts and updates of a sync of these tables, each with its ``change_kind``.
+
+    Targets are resolved once for both. The result is stored, so it is cheap to read several times.
+    """
     first_id, resolved = run_together(
         concept.sparkSession,
         [lambda: first_free_id(concept, settings), lambda: materialize(wanted_concepts(concept, mappings, settings))],
     )
-    return concept_changeset(
-        concept_inserts(resolved, concept, first_id, settings), concept_updates(resolved, concept, settings)
+    inserts, updates = run_together(
+        concept.sparkSession,
+        [
+            lambda: concept_inserts(resolved, concept, first_id, settings),
+            lambda: materialize(mark_conflicts(concept_updates(resolved, concept, settings))),
+        ],
     )
-
-
-def staged_changes(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
-    """The change set as a scratch table, for callers that read it more than once."""
-    return materialize(plan_concept_changes(concept, mappings, settings))
+    return inserts.selectExpr("*", "'insert' AS change_kind").unionByName(updates)
 
 
 def merge_concepts(concept: DataFrame, changeset: DataFrame) -> DataFrame:
@@ -139,7 +142,7 @@ def merge_concepts(concept: DataFrame, changeset: DataFrame) -> DataFrame:
 
 def sync_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
     """The concept table after deleting, inserting and updating."""
-    return merge_concepts(prune_concepts(concept, mappings, settings), staged_changes(concept, mappings, settings))
+    return merge_concepts(prune_concepts(concept, mappings, settings), concept_changeset(concept, mappings, settings))
 
 
 def _triples(mappings: DataFrame) -> DataFrame:

@@ -64,9 +64,15 @@ def format_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def counted_codes(records: DataFrame) -> DataFrame:
+    """The distinct codes with their ``record_count`` and ``ndc_format``."""
+    counted = records.groupBy("ndc").agg(F.expr("count(*) AS record_count"))
+    return counted.withColumn("ndc_format", computed_once(ndc.ndc_format("ndc")))
+
+
 def ten_digit_codes(records: DataFrame) -> DataFrame:
     """The distinct codes that lost their dashes, with their ``record_count``."""
-    return records.where(F.col("ndc").rlike(ndc.TEN_DIGITS)).groupBy("ndc").agg(F.expr("count(*) AS record_count"))
+    return counted_codes(records.where("length(ndc) = 10")).where("ndc_format = 'ambiguous10'").drop("ndc_format")
 
 
 def resolve_ambiguous(records: DataFrame, concept: DataFrame) -> DataFrame:
@@ -100,9 +106,7 @@ def repair_invalid(records: DataFrame, concept: DataFrame) -> DataFrame:
              WHEN ndc11 IS NOT NULL THEN 'unconfirmed'
              ELSE 'beyond_repair' END AS status"""
     invalid = materialize(
-        records.groupBy("ndc")
-        .agg(F.expr("count(*) AS record_count"))
-        .withColumn("ndc_format", computed_once(ndc.ndc_format("ndc")))
+        counted_codes(records)
         .where("ndc IS NOT NULL AND ndc_format = 'invalid'")
         .withColumn("retyped", ndc.retyped("ndc"))
         .withColumn("ndc11", ndc.ndc11("retyped"))

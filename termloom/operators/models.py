@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions import ndc
 from termloom.functions.text import words
-from termloom.operators.drugs import classify, ten_digit_codes
+from termloom.operators.drugs import counted_codes, ten_digit_codes
 from termloom.operators.joins import skew_join
 from termloom.operators.links import HAS_CODE, standard_links
 from termloom.sources.schemas import CODE
@@ -80,7 +80,8 @@ def predict_ndc_layouts(records: DataFrame) -> DataFrame:
     """
     layouts = {f"layout_{number}": layout for number, layout in enumerate(ndc.DIGITS_BEFORE_ZERO)}
     examples = (
-        classify(records.where(F.col("ndc").rlike(ndc.SHORT_DASHED)).select("ndc"))
+        counted_codes(records)
+        .where(F.col("ndc_format").isin(*layouts.values()))
         .groupBy(F.expr("replace(ndc, '-', '') AS ndc"))
         .agg(*(F.expr(f"max(if(ndc_format = '{layout}', 1, 0)) AS {name}") for name, layout in layouts.items()))
     )

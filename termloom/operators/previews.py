@@ -17,11 +17,12 @@ from termloom.operators.summaries import with_edge_count
 from termloom.operators.vocabularies import sync_vocabularies
 from termloom.settings import SyncSettings
 from termloom.sources.schemas import CODE, CONCEPT, EDGE, EDGE_KEY, LINK, VOCABULARY
+from termloom.sources.scratch import materialize
 
 
 def change_report(catalog: Catalog, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
     """Rows before and after a sync, and the inserts, updates and deletes between, by table and group."""
-    changes = concepts.staged_changes(catalog.concept, mappings, settings)
+    changes = concepts.concept_changeset(catalog.concept, mappings, settings)
     synced = concepts.merge_concepts(concepts.prune_concepts(catalog.concept, mappings, settings), changes)
     tallies = (
         _vocabulary_tallies(catalog.vocabulary, mappings, settings)
@@ -169,7 +170,7 @@ def retargeted_codes(
 
 def with_usage(codes: DataFrame, records: DataFrame) -> DataFrame:
     """The rows of ``codes``, one per code, that occur in the records, with their records and persons."""
-    uses = skew_join(records.selectExpr(*CODE, "person_id"), codes, CODE)
+    uses = skew_join(records.selectExpr(*CODE, "person_id"), materialize(codes), CODE)
     return uses.groupBy(*codes.columns).agg(
         F.expr("count(*) AS record_count"), F.expr("count(DISTINCT person_id) AS person_count")
     )

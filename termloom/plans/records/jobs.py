@@ -18,13 +18,13 @@ from termloom.sources.warehouse import open_output, publish_table
 def record_standardize(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep each record's latest version, follow its mapping edges and publish it in ``standard_records``.
 
-    The table has one folder per target domain, ``is_mapped=true/domain=Drug`` and so on, and the
-    folder ``is_mapped=false`` for records without a target.
+    The table has one folder per target domain, ``route=Drug`` and so on. Records without a target
+    are in ``route=_unmapped``, and those whose target has no domain in ``route=_no_domain``.
     """
     inputs = Inputs(spark, source)
-    domain = F.coalesce(folder_name("domain_id"), F.lit("none"))
-    routed = records.standardize(inputs.records, inputs.concept, inputs.edges).withColumn("domain", domain)
-    return publish_table(routed, output, "standard_records", ["is_mapped", "domain"]).selectExpr(
+    route = F.coalesce(folder_name("domain_id"), F.expr("if(is_mapped, '_no_domain', '_unmapped')"))
+    routed = records.standardize(inputs.records, inputs.concept, inputs.edges).withColumn("route", route)
+    return publish_table(routed.drop("is_mapped"), output, "standard_records", ["route"]).selectExpr(
         "record_id", "target_concept_id", "source_concept_id", "domain_id", "person_id", "event_date"
     )
 

@@ -102,16 +102,11 @@ def concept_sync(
     published beside it as ``concept_conflicts``.
     """
     inputs, warehouse = Inputs(spark, source), open_output(spark, output)
+    changes = concepts.concept_changeset(inputs.concept, inputs.mappings, settings)
     seen = Observation()
-    planned = concepts.plan_concept_changes(inputs.concept, inputs.mappings, settings)
-    staged = warehouse.stage(
-        "concept_changes", planned.observe(seen, F.expr("count_if(change_kind = 'conflict') AS conflicts"))
-    )
-    changes = warehouse.load(staged)
     warehouse.publish(
         concept=concepts.merge_concepts(concepts.prune_concepts(inputs.concept, inputs.mappings, settings), changes),
-        concept_changes=staged,
-        concept_conflicts=changes.where("change_kind = 'conflict'"),
+        concept_conflicts=changes.where("change_kind = 'conflict'").observe(seen, F.expr("count(*) AS conflicts")),
     )
     if conflicts := seen.get["conflicts"]:
         log.warning("%d conflicting updates were left out; see concept_conflicts in %s", conflicts, warehouse.location)

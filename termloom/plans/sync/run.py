@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from termloom.operators.catalog import CATALOG_TABLES, Catalog, require_sound_keys
-from termloom.operators.concepts import merge_concepts, plan_concept_changes, prune_concepts
+from termloom.operators.concepts import concept_changeset, merge_concepts, prune_concepts
 from termloom.operators.relationships import rebuild_edges
 from termloom.operators.releases import upgrade_concepts
 from termloom.operators.repairs import hand_made_edges
@@ -81,26 +81,42 @@ class SyncRun:
 
     def write_concepts(self) -> DataFrame:
         """Check the keys, and stage the vocabularies, the change set and the concepts."""
-        concept, mappings, settings = self.catalog.concept, self.mappings, self.settings
-        vocabulary = partial(sync_vocabularies, self.catalog.vocabulary, mappings, settings)
-        _, _, changes = run_together(
-            self.output.spark,
-            [
-                partial(require_sound_keys, self.catalog, mappings),
-                partial(self._stage, "vocabulary", vocabulary),
-                partial(self._stage, "concept_changes", lambda: plan_concept_changes(concept, mappings, settings)),
-            ],
-        )
-        return self._stage("concept", lambda: merge_concepts(prune_concepts(concept, mappings, settings), changes))
+        vocabulary = partial(sync_vocabularies, self.catalog.vocabulary, self.mappings, self.settings)
+        with scratch_scope():
+            _, _, changes = run_together(
+                self.output.spark,
+                [
+                    partial(require_sound_keys, self.catalog, self.mappings),
+                    partial(self._stage, "vocabulary", vocabulary),
+                    self._changes,
+                ],
+            )
+            _, synced = run_together(
+                self.output.spark,
+                [
+                    partial(self._stage, "concept_changes", lambda: changes),
+                    partial(self._stage, "concept", lambda: self._merged(changes)),
+                ],
+            )
+        return synced
 
     def finish(self, notes: Mapping[str, Any] | None = None) -> Catalog:
         """Do whatever is left, and return the published catalog."""
         if not self.is_published:
             synced = self.write_concepts()
-            self._stage("concept_relationship", lambda: self._new_edges(synced))
+            with scratch_scope():
+                self._stage("concept_relationship", lambda: self._new_edges(synced))
             self.output.commit(self._staged, notes)
         return Catalog.load(self.output.read)
 
+    def _changes(self) -> DataFrame:
+        if earlier := self._earlier("concept_changes"):
+            return self.output.load(earlier)
+        return concept_changeset(self.catalog.concept, self.mappings, self.settings)
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        return merge_concepts(prune_concepts(self.catalog.concept, self.mappings, self.settings), changes)
+
     def _new_edges(self, synced: DataFrame) -> DataFrame:
         edges = rebuild_edges(self.catalog.edges, synced, self.mappings, self.settings)
         if not self.keep_hand_made_edges:
@@ -108,10 +124,11 @@ class SyncRun:
         by_hand = partial(hand_made_edges, self.catalog.edges, self.catalog.concept, synced, self.settings)
         return edges.unionByName(self._stage("hand_made_edges", by_hand))
 
+    def _earlier(self, name: str) -> Table | None:
+        return self.output.find_staged(name, STAGES[name], self.run_id)
+
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        with scratch_scope():
-            earlier = self.output.find_staged(name, STAGES[name], self.run_id)
-            self._staged[name] = earlier or self.output.stage(name, build(), run_id=self.run_id)
+        self._staged[name] = self._earlier(name) or self.output.stage(name, build(), run_id=self.run_id)
         return self.output.load(self._staged[name])
 
 

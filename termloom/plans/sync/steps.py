@@ -73,7 +73,7 @@ def concept_changeset(
 ) -> DataFrame:
     """Publish the inserts, updates and conflicts of the next sync as ``concept_changes``, changing no concept."""
     inputs = Inputs(spark, source)
-    changes = concepts.plan_concept_changes(inputs.concept, inputs.mappings, settings)
+    changes = concepts.concept_changeset(inputs.concept, inputs.mappings, settings)
     return publish_table(changes, output, "concept_changes")
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from termloom.sources.scratch import scratch_scope
 from termloom.sources.warehouse import Table, Warehouse
 
 # Parts of a table are merged once this many of a similar size have gathered.
@@ -33,12 +34,17 @@ def process_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id > warehouse.notes.get(note, -1):
-            warehouse.commit(stage(batch), {note: batch_id})
+            with scratch_scope():
+                warehouse.commit(stage(batch), {note: batch_id})
         afterwards()
 
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
-    writer.start(checkpointLocation=warehouse.folder.path(checkpoint)).awaitTermination()
+    query = writer.start(checkpointLocation=warehouse.folder.path(checkpoint))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if note not in warehouse.notes:
         # No file has arrived yet. Readers still get tables, empty ones.
         warehouse.commit(stage(warehouse.spark.read.schema(stream.schema).parquet()), {note: -1})

@@ -9,6 +9,7 @@ from termloom.functions.text import value_key
 from termloom.operators.submissions import check_submissions
 from termloom.session import run_together
 from termloom.sources.inputs import Inputs, Source
+from termloom.sources.scratch import materialize
 from termloom.sources.warehouse import Table, open_output
 from termloom.streaming.batches import GrowingTable, process_batches
 
@@ -42,7 +43,7 @@ def stream_submission_intake(
     inputs, warehouse = Inputs(spark, source), open_output(spark, output)
 
     def stage(batch: DataFrame) -> dict[str, Table]:
-        checked = check_submissions(batch, inputs.concept)
+        checked = materialize(check_submissions(batch, inputs.concept))
         accepted = checked.where("status = 'ok'").withColumns(
             {"value_key": value_key("source_value"), "accepted_count": F.expr("1L")}
         )

@@ -89,8 +89,11 @@ def test_records_are_routed_by_domain(spark, folder, tmp_path):
     record_standardize(spark, folder, folder)
     stored = Warehouse(spark, folder).read("standard_records")
     assert {"source_code", "value_as_number", "unit_source_value"} <= set(stored.columns)
-    routes = {"/".join(path.parts[-2:]) for path in tmp_path.glob("standard_records/*/is_mapped=*/domain=*")}
-    assert {"is_mapped=false/domain=none", "is_mapped=true/domain=Measurement"} <= routes
+    (unmapped,), (measured,) = (tmp_path.glob(f"standard_records/*/route={to}") for to in ("_unmapped", "Measurement"))
+    assert set(bag(spark.read.parquet(str(unmapped)).select("target_concept_id", "domain_id"))) == {(0, None)}
+    assert bag(spark.read.parquet(str(measured)).select("record_id", "target_concept_id")) == bag(
+        row[:2] for row in stated_result("record_standardize", folder) if row[3] == "Measurement"
+    )
 
 
 def test_submissions_keep_their_optional_fields(spark, folder):

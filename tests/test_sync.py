@@ -143,7 +143,7 @@ def test_stopped_run_shows_old_tables_and_then_resumes(spark, tmp_path, monkeypa
     assert list(tmp_path.glob("concept/*/_SUCCESS"))
     assert published(spark, folder) == {name: bag(tables[name]) for name in run.CATALOG_TABLES}
 
-    monkeypatch.setattr(run, "plan_concept_changes", fail)
+    monkeypatch.setattr(run, "concept_changeset", fail)
     monkeypatch.setattr(run, "merge_concepts", fail)
     for _ in range(2):
         jobs.sync_all(spark, folder, folder)
