@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import is_blank
-from termloom.operators.concepts import TRIPLE
+from termloom.operators.concepts import TRIPLE, of_mapped_vocabularies
 from termloom.operators.joins import skew_join
 from termloom.sources.schemas import CODE, LINK, MAPPING
 
@@ -24,7 +24,8 @@ def clean_mappings(mappings: DataFrame, concept: DataFrame) -> DataFrame:
         F.expr("count(*) AS count"), F.expr("bool_or(target_concept_id IS NOT NULL) AS has_target")
     )
     stored = (
-        concept.withColumnsRenamed(dict(zip(TRIPLE, [*CODE, "text"])))
+        of_mapped_vocabularies(concept, mappings)
+        .withColumnsRenamed(dict(zip(TRIPLE, [*CODE, "text"])))
         .groupBy(*CODE, _gist())
         .agg(F.expr("min(struct(concept_id, text)) AS stored"))
     )

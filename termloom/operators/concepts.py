@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.catalog import generated_validity, is_owned
-from termloom.operators.joins import matching, not_matching, skew_join
+from termloom.operators.joins import matching, narrowed, not_matching, skew_join, without_ids
 from termloom.operators.numbering import Order, number_rows
 from termloom.session import run_together
 from termloom.settings import SyncSettings
@@ -52,6 +52,11 @@ def foreign_concepts(concept: DataFrame, settings: SyncSettings) -> DataFrame:
     return concept.where(~is_owned("vocabulary_id", settings))
 
 
+def of_mapped_vocabularies(concept: DataFrame, mappings: DataFrame) -> DataFrame:
+    """At least the concepts that share a vocabulary with a mapping. That spares a join the published ones."""
+    return narrowed(concept, _triples(mappings), "vocabulary_id")
+
+
 def stale_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
     """Owned concepts whose triple is in no mapping."""
     return not_matching(owned_concepts(concept, settings), _triples(mappings), TRIPLE).selectExpr(*CONCEPT)
@@ -91,9 +96,9 @@ def wanted_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSetti
 
 def concept_inserts(resolved: DataFrame, concept: DataFrame, first_id: int, settings: SyncSettings) -> DataFrame:
     """A new concept for every resolved mapping row, of any vocabulary, whose triple has none."""
-    existing = concept.selectExpr(*(f"{name} AS {text}" for text, name in CONCEPT_COLUMN_OF.items()))
-    unmatched = not_matching(resolved, existing, list(CONCEPT_COLUMN_OF))
-    return _generated(assign_concept_ids(unmatched, first_id).withColumnsRenamed(CONCEPT_COLUMN_OF), settings)
+    wanted = resolved.withColumnsRenamed(CONCEPT_COLUMN_OF)
+    unmatched = not_matching(wanted, of_mapped_vocabularies(concept, resolved), TRIPLE)
+    return _generated(assign_concept_ids(unmatched, first_id, [*TRIPLE, "target_concept_id"]), settings)
 
 
 def concept_updates(resolved: DataFrame, concept: DataFrame, settings: SyncSettings) -> DataFrame:
@@ -104,7 +109,9 @@ def concept_updates(resolved: DataFrame, concept: DataFrame, settings: SyncSetti
     wanted = (
         resolved.withColumnsRenamed(CONCEPT_COLUMN_OF).selectExpr(*TRIPLE, "domain_id", "concept_class_id").distinct()
     )
-    stored = concept.selectExpr("concept_id", *TRIPLE, "domain_id AS old_domain", "concept_class_id AS old_class")
+    stored = of_mapped_vocabularies(concept, resolved).selectExpr(
+        "concept_id", *TRIPLE, "domain_id AS old_domain", "concept_class_id AS old_class"
+    )
     changed = skew_join(stored, wanted, TRIPLE).where("domain_id != old_domain OR concept_class_id != old_class")
     return _generated(changed, settings)
 
@@ -137,7 +144,7 @@ def concept_changeset(concept: DataFrame, mappings: DataFrame, settings: SyncSet
 def merge_concepts(concept: DataFrame, changeset: DataFrame) -> DataFrame:
     """Upsert a change set by id. A concept whose updates conflict stays as it is."""
     changes = changeset.where("change_kind != 'conflict'").drop("change_kind")
-    return concept.join(changes, "concept_id", "left_anti").unionByName(changes)
+    return without_ids(concept, changes, "concept_id").unionByName(changes)
 
 
 def sync_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:

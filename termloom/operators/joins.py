@@ -25,6 +25,8 @@ Keys = str | Sequence[str]
 SAMPLE_BYTES = 16 * 2**20
 # Salts for each average shuffle partition that a hot key would fill. Small pieces hash more evenly.
 SALTS_PER_PARTITION = 8
+# Up to this many distinct values are handed to a scan as a filter.
+FILTER_VALUES = 1000
 
 
 def skew_join(
@@ -79,6 +81,29 @@ def many_to_many_join(
     return joined.drop("_matched", *salt_columns)
 
 
+def narrowed(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """``rows``, less some that can't join ``others`` on ``column``. The join itself remains to be done.
+
+    If ``others`` has few distinct values, they become a filter that reaches the scan, and the rest
+    of a large table is neither read nor shuffled. If it has many, ``rows`` stay as they are.
+    """
+    if _reads_little(rows):
+        return rows
+    values = [row[0] for row in others.select(column).distinct().take(FILTER_VALUES + 1)]
+    return rows.where(F.col(column).isin(values)) if len(values) <= FILTER_VALUES else rows
+
+
+def without_ids(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The anti join on a unique, non-null id. Rows below the lowest id of ``others`` bypass the shuffle."""
+    if _reads_little(rows) or _is_broadcast(others.select(column)):
+        return rows.join(others, column, "left_anti")
+    lowest = others.agg(F.min(column)).first()[0]
+    if lowest is None:
+        return rows
+    contested = rows.where(F.col(column) >= lowest).join(others, column, "left_anti")
+    return contested.unionByName(rows.where(F.col(column) < lowest))
+
+
 def _as_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

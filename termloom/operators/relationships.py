@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.catalog import MAPS_TO, generated_validity
 from termloom.operators.concepts import foreign_concepts, owned_concepts
-from termloom.operators.joins import many_to_many_join, skew_join
+from termloom.operators.joins import many_to_many_join, narrowed, skew_join
 from termloom.settings import SyncSettings
 from termloom.sources.schemas import EDGE
 
@@ -47,40 +47,30 @@ def local_range(edges: DataFrame, settings: SyncSettings) -> DataFrame:
     return edges.where(f"concept_id_1 >= {settings.id_floor:d} OR concept_id_2 >= {settings.id_floor:d}")
 
 
-def mapped_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
-    """Each concept with the ``target_concept_id`` of every mapping row of its vocabulary and code.
+def forward_edges(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
+    """A ``Maps to`` edge from each concept to the target of every mapping row of its vocabulary and code.
 
     Descriptions and ownership play no part, and the target needn't exist.
     """
-    links = _targets_by_code(mappings)
-    if settings.one_concept_per_triple:
-        links = links.distinct()
-    return many_to_many_join(concept, links, ["vocabulary_id", "concept_code"])
-
-
-def forward_edges(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
-    """A ``Maps to`` edge from each mapped concept to its target."""
-    return _as_edges(mapped_concepts(_codes(concept), mappings, settings), [_forward()], settings)
+    return _as_edges(_matches(concept, _links(mappings, settings)), [_forward()], settings)
 
 
 def reverse_edges(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
-    """An edge with the reverse label from each target back to its mapped concept."""
-    return _as_edges(mapped_concepts(_codes(concept), mappings, settings), [_reverse(settings)], settings)
+    """The mirror of each forward edge, with the reverse label."""
+    return _as_edges(_matches(concept, _links(mappings, settings)), [_reverse(settings)], settings)
 
 
 def mapping_edges(concept: DataFrame, mappings: DataFrame, settings: SyncSettings, *carried: str) -> DataFrame:
     """Both directions from a single join, followed by the ``carried`` columns of the mapped concept."""
-    matches = mapped_concepts(_codes(concept, *carried), mappings, settings)
+    matches = _matches(concept, _links(mappings, settings), *carried)
     return _as_edges(matches, [_forward(), _reverse(settings)], settings, *carried)
 
 
 def counted_mapping_edges(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
     """Each distinct edge of ``mapping_edges`` with its number of ``copies``, which are never produced."""
-    copies = "1L" if settings.one_concept_per_triple else "count(*)"
-    links = _targets_by_code(mappings)
-    links = links.groupBy(*links.columns).agg(F.expr(f"{copies} AS copies"))
-    matches = many_to_many_join(_codes(concept), links, ["vocabulary_id", "concept_code"])
-    return _as_edges(matches, [_forward(), _reverse(settings)], settings, "copies")
+    links = _links(mappings, settings)
+    counted = links.groupBy(*links.columns).agg(F.expr("count(*) AS copies"))
+    return _as_edges(_matches(concept, counted), [_forward(), _reverse(settings)], settings, "copies")
 
 
 def rebuild_edges(edges: DataFrame, concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
@@ -96,14 +86,17 @@ def flag_purged(edges: DataFrame, concept: DataFrame, settings: SyncSettings) ->
     return join_both_ends(edges, safe, "left").selectExpr(*EDGE, "safe_1 IS NULL OR safe_2 IS NULL AS is_purged")
 
 
-def _codes(concept: DataFrame, *carried: str) -> DataFrame:
-    return concept.selectExpr(*dict.fromkeys(["concept_id", "vocabulary_id", "concept_code", *carried]))
-
-
-def _targets_by_code(mappings: DataFrame) -> DataFrame:
-    return mappings.where("source_code IS NOT NULL AND target_concept_id IS NOT NULL").selectExpr(
+def _links(mappings: DataFrame, settings: SyncSettings) -> DataFrame:
+    links = mappings.where("source_code IS NOT NULL AND target_concept_id IS NOT NULL").selectExpr(
         "source_vocabulary_id AS vocabulary_id", "source_code AS concept_code", "target_concept_id"
     )
+    return links.distinct() if settings.one_concept_per_triple else links
+
+
+def _matches(concept: DataFrame, links: DataFrame, *carried: str) -> DataFrame:
+    code = ["vocabulary_id", "concept_code"]
+    coded = narrowed(concept, links, "vocabulary_id").selectExpr(*dict.fromkeys(["concept_id", *code, *carried]))
+    return many_to_many_join(coded, links, code)
 
 
 def _forward() -> Column:

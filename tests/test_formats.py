@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 
 from termloom.operators import drugs
 from termloom.plans.catalog.jobs import concept_files_round_trip
-from termloom.plans.drugs.jobs import ndc_match_concepts
+from termloom.plans.drugs.jobs import ndc_invalid_repair, ndc_match_concepts
 from termloom.plans.mappings.jobs import mapping_upload_load
 from termloom.sources.schemas import CONCEPT
 from termloom.sources.text_files import read_tab_separated
@@ -38,6 +38,14 @@ def test_converted_codes_convert_to_themselves(spark, tmp_path):
     assert bag(drugs.normalize(codes).select("ndc_542", "ndc11")) == bag(outputs)
 
 
+def test_slips_of_typing_are_repaired(spark, tmp_path):
+    slips = ["NDC 1234-5678-90", "1234 5678 90\n", "*1234-5678-9O", "1234\u20135678\u201390", "0123456789\uff10"]
+    outcomes = {**dict.fromkeys(slips, "repaired"), " 9999-9999-99": "unconfirmed", "n/a": "beyond_repair"}
+    records = [(1, 1, code, None, None, None, None, datetime(2024, 1, 1)) for code in [*outcomes, "1234-5678-90", None]]
+    source = write_tables(tmp_path, concept=[concept(1, "package", "NDC", "01234567890")], drug_records=records)
+    assert bag(ndc_invalid_repair(spark, source).select("ndc", "status")) == bag(outcomes.items())
+
+
 def test_matching_takes_another_column_and_vocabulary(spark, tmp_path):
     concepts = [concept(1, "wanted", "PACK", "01234567890"), concept(2, "other", "NDC", "01234567890")]
     source = write_tables(tmp_path, concept=concepts)

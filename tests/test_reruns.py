@@ -11,7 +11,7 @@ from termloom.plans.submissions.jobs import mapping_submission_check, submission
 from termloom.sources.inputs import Inputs
 from termloom.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import bag, query, stated_result, write_tables
+from tests.support import bag, concept, edge, query, stated_result, write_tables
 
 TABLES = odd_tables(seed=1)
 
@@ -46,15 +46,26 @@ def test_added_reverse_edges_leave_none_missing(spark, folder):
     assert repairs.missing_reverse_edges(edges.union(repairs.missing_reverse_edges(edges))).isEmpty()
 
 
-def test_retired_targets_are_repaired_once(spark, sample, tmp_path):
-    folder = str(tmp_path)
-    first = retired_target_repair(spark, sample, folder).collect()
-    assert {"replaced", "ambiguous", "no_replacement"} <= {row.status for row in first}
-    assert bag(Inputs(spark, folder).mappings) == bag((*row[:3], row.new_target_concept_id) for row in first)
-    assert bag(Warehouse(spark, folder).read("mappings_to_review")) == bag(
-        row[:5] for row in first if row.status in ("ambiguous", "no_replacement")
+def test_retired_targets_are_repaired_once(spark, tmp_path):
+    replacements = [(1, 2), (2, 10), (1, 10), (3, 10), (3, 11), (4, 5), (5, 4), (5, 999), (999, 10), (10, 11)]
+    outcomes = {
+        1: ("replaced", 10),
+        3: ("ambiguous", 3),
+        4: ("no_replacement", 4),
+        10: ("current", 10),
+        999: ("unknown_target", 999),
+        None: ("unknown_target", None),
+    }
+    folder = write_tables(
+        tmp_path,
+        concept=[concept(id, "term", invalid="U" if id < 10 else None) for id in (1, 2, 3, 4, 5, 10, 11)],
+        concept_relationship=[edge(*ends, "Replaced by") for ends in replacements] + [edge(4, 11, "Replaced by", "D")],
+        source_to_concept_map=[("A", "CH_LAB", "a", target) for target in outcomes],
     )
-    assert retired_target_repair(spark, [folder, sample], folder).where("status = 'replaced'").isEmpty()
+    assert {row[3]: row[4:] for row in retired_target_repair(spark, folder, folder).collect()} == outcomes
+    assert bag(Inputs(spark, folder).mappings) == bag(("A", "CH_LAB", "a", new) for _, new in outcomes.values())
+    assert {row[3] for row in Warehouse(spark, folder).read("mappings_to_review").collect()} == {3, 4}
+    assert retired_target_repair(spark, folder, folder).where("status = 'replaced'").isEmpty()
 
 
 def test_mappings_are_adopted_once(spark, folder):

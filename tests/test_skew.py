@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import many_to_many_join, matching, not_matching, skew_join
+from termloom.operators.joins import many_to_many_join, matching, narrowed, not_matching, skew_join
 from termloom.operators.numbering import number_rows, rank_with_share
 from tests.support import bag, stored_frame
 
@@ -76,6 +76,11 @@ def test_matching_and_not_matching_split_the_rows(frames):
     assert bag(not_matching(frames[0], frames[2], "key")) == joined(ROWS, HOT_LOOKUP, "left_anti")
 
 
+def test_few_values_narrow_a_table_and_many_leave_it_whole(frames, session):
+    assert bag(narrowed(frames[0], frames[1], "key")) == joined(ROWS, LOOKUP, "left_semi")
+    assert bag(narrowed(frames[0], session.range(2, 2000).toDF("n"), "n")) == bag(ROWS)
+
+
 def test_misleading_probe_changes_no_result(frames):
     assert bag(skew_join(frames[0], frames[1], "key", "left", probe=frames[2])) == joined(ROWS, LOOKUP, "left")
 

@@ -8,7 +8,9 @@ import pytest
 
 from termloom import DEFAULT_SETTINGS, SAFE_SETTINGS, SyncSettings, sql_specs
 from termloom.operators.catalog import BrokenKeysError
-from termloom.plans.sync import jobs, previews, run
+from termloom.operators.relationships import purge_owned
+from termloom.plans.mappings.jobs import mapping_table_clean
+from termloom.plans.sync import jobs, previews, run, steps
 from termloom.sources.inputs import Inputs
 from termloom.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -130,6 +132,42 @@ def test_without_mappings_everything_owned_is_deleted(spark, tmp_path):
     }
 
 
+def test_a_later_run_may_reuse_an_id_that_an_earlier_one_freed(spark, tmp_path):
+    mappings = EXAMPLE["source_to_concept_map"]
+    for rows in (mappings[:2], mappings[:2] + mappings[3:4]):
+        folder = write_tables(tmp_path, **{**EXAMPLE, "source_to_concept_map": rows})
+        synced = jobs.concept_sync(spark, folder, folder)
+    assert synced.where("concept_code = 'ASA'").first().concept_id == LOCAL + 2
+
+
+def test_hand_made_edges_follow_a_renumbered_concept(spark, example_run, tmp_path):
+    by_hand = [edge(SMOKER, LOCAL + 2, "Subsumes"), edge(LOCAL + 3, SMOKER, "Is a")]
+    folder = write_tables(tmp_path, **{**EXAMPLE, "concept_relationship": EXAMPLE["concept_relationship"] + by_hand})
+    carried = bag(jobs.sync_keep_hand_made_edges(spark, folder, folder))
+    assert carried == bag([edge(LOCAL, SMOKER, "Is a"), edge(SMOKER, LOCAL + 4, "Subsumes")])
+    plain = published(spark, example_run[1])
+    assert published(spark, folder) == {**plain, "concept_relationship": plain["concept_relationship"] + carried}
+
+
+def test_cleaned_mappings_let_more_codes_keep_a_concept_and_renumber_none_again(spark, sample, tmp_path):
+    def codes_keeping_a_concept(source):
+        named = [row for row in steps.concept_prune(spark, source).collect() if (row.concept_name or "").strip()]
+        return {(row.vocabulary_id, row.concept_code) for row in named}
+
+    cleaned = [str(tmp_path), sample]
+    mapping_table_clean(spark, sample, cleaned[0])
+    assert codes_keeping_a_concept(cleaned) > codes_keeping_a_concept(sample)
+    assert not any(row.deleted_count for row in previews.sync_rerun_churn(spark, cleaned).collect())
+
+
+def test_ownership_and_projection_reach_the_scan(spark, sample, capsys):
+    inputs = Inputs(spark, sample)
+    purge_owned(inputs.edges, inputs.concept, DEFAULT_SETTINGS).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "StringStartsWith(vocabulary_id,CH)" in plan
+    assert "ReadSchema: struct<concept_id:bigint,vocabulary_id:string>" in plan
+
+
 def test_stopped_run_shows_old_tables_and_then_resumes(spark, tmp_path, monkeypatch):
     tables = odd_tables(seed=2)
     folder = write_tables(tmp_path, **tables)
