@@ -173,14 +173,11 @@ def package_calendar(concept: DataFrame) -> DataFrame:
 def standardize(records: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per record and standard drug of the package that its code meant on the day it was dispensed."""
     package_ids = packages(concept, "concept_id AS source_concept_id")
-    periods = materialize(
-        many_to_many_join(
-            package_calendar(concept), standard_targets(concept, edges), "source_concept_id", "left", probe=package_ids
-        )
-    )
+    targets = standard_targets(package_ids.drop("ndc11"), concept, edges).distinct()
+    periods = many_to_many_join(package_calendar(concept), targets, "source_concept_id", "left", probe=package_ids)
     day = f"coalesce(unix_date(dispensed_at::date)::bigint, {_NO_DAY})"
     return (
-        many_to_many_join(records.withColumn("ndc11", ndc.ndc11("ndc")), periods, "ndc11", "left")
+        many_to_many_join(records.withColumn("ndc11", ndc.ndc11("ndc")), materialize(periods), "ndc11", "left")
         .where(f"from_day IS NULL OR {day} >= from_day AND {day} < until_day")
         .selectExpr(
             *records.columns,

@@ -40,11 +40,11 @@ def standard_links(mappings: DataFrame, concept: DataFrame, *target_columns: str
     return links.selectExpr(*LINK, *target_columns).distinct()
 
 
-def standard_targets(concept: DataFrame, edges: DataFrame, *target_columns: str) -> DataFrame:
-    """``source_concept_id`` and each distinct standard ``target_concept_id`` that one valid edge maps it to."""
+def standard_targets(sources: DataFrame, concept: DataFrame, edges: DataFrame, *target_columns: str) -> DataFrame:
+    """``sources``, one row per ``source_concept_id``, with each valid edge's standard ``target_concept_id``."""
     mapped = valid_edges(edges, MAPS_TO, "source_concept_id", "target_concept_id")
     standard = standard_concepts(concept, "target_concept_id", *target_columns)
-    return skew_join(mapped, standard, "target_concept_id").distinct()
+    return skew_join(skew_join(mapped, sources, "source_concept_id"), standard, "target_concept_id", probe=mapped)
 
 
 def records_per_code(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import many_to_many_join, matching, skew_join
+from termloom.operators.joins import many_to_many_join, matching, narrowed
 from termloom.operators.links import code_links, standard_targets, usable_mappings
 from termloom.sources.schemas import CODE, LINK
 from termloom.sources.scratch import materialize
@@ -16,23 +16,31 @@ RECORD_LINK = ["record_id", "target_concept_id"]
 
 
 def latest_versions(records: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """One row per ``record_id``: the greatest by the ``precedence`` columns, which are the ones returned."""
-    latest = F.expr(f"max(struct({', '.join(precedence)})) AS latest")
-    return records.groupBy("record_id").agg(latest).selectExpr("record_id", "latest.*")
+    """One row per ``record_id``: the greatest by the ``precedence`` columns, which are the ones returned.
+
+    Spark keeps each task's best row of a record before the shuffle, so one with many versions is no burden.
+    """
+    age = f"row_number() OVER ({newest_first(precedence)}) AS age"
+    return records.selectExpr("record_id", *precedence, age).where("age = 1").drop("age")
+
+
+def newest_first(precedence: Sequence[str]) -> str:
+    """The window, as SQL, over a record's versions from the greatest to the least, nulls last."""
+    return "PARTITION BY record_id ORDER BY " + ", ".join(f"{column} DESC" for column in precedence)
 
 
-def code_targets(concept: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each code with its lowest concept id and the distinct standard targets of any of its concepts.
+def code_targets(records: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
+    """The codes of the records' vocabularies, each with its lowest concept id and its concepts' standard targets.
 
     A code without targets has one row, with a null target.
     """
     coded = concept.where("concept_code IS NOT NULL").selectExpr(
         "vocabulary_id AS source_vocabulary_id", "concept_code AS source_code", "concept_id AS source_concept_id"
     )
-    starts = edges.selectExpr("concept_id_1 AS source_concept_id")
-    targets = skew_join(standard_targets(concept, edges, "domain_id"), coded, "source_concept_id", probe=starts)
+    coded = narrowed(coded, records, "source_vocabulary_id")
+    targets = standard_targets(coded, concept, edges, "domain_id").selectExpr(*LINK, "domain_id").distinct()
     lowest = coded.groupBy(*CODE).agg(F.expr("min(source_concept_id) AS source_concept_id"))
-    return many_to_many_join(lowest, targets.selectExpr(*LINK, "domain_id").distinct(), CODE, "left", probe=coded)
+    return many_to_many_join(lowest, targets, CODE, "left", probe=coded)
 
 
 def standardize(records: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def standardize(records: DataFrame, concept: DataFrame, edges: DataFrame) -> Dat
     # Value and unit come last only so that ties are settled the same way on every run.
     version = ["loaded_at", *CODE, "event_at", "person_id", "value_as_number", "unit_source_value"]
     # Once it is stored, Spark knows the lookup's size and can spare the records a second shuffle.
-    lookup = materialize(code_targets(concept, edges))
+    lookup = materialize(code_targets(records, concept, edges))
     mapped = many_to_many_join(latest_versions(records, version), lookup, CODE, "left", probe=records)
     return mapped.selectExpr(
         "record_id",

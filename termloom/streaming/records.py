@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.joins import many_to_many_join, skew_join
 from termloom.operators.links import HAS_CODE, code_links, mapped_codes
-from termloom.operators.records import latest_versions
+from termloom.operators.records import latest_versions, newest_first
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import CODE
 from termloom.sources.scratch import materialize
@@ -24,8 +24,7 @@ VERSION = ["loaded_at", *CODE, "person_id"]
 
 def _current_rows(mapped: DataFrame) -> DataFrame:
     """The rows of each record's current version. A record has one version per stored part at most."""
-    newest_first = ", ".join(f"{column} DESC" for column in VERSION)
-    ranked = mapped.selectExpr("*", f"rank() OVER (PARTITION BY record_id ORDER BY {newest_first}) AS age")
+    ranked = mapped.selectExpr("*", f"rank() OVER ({newest_first(VERSION)}) AS age")
     return ranked.where("age = 1").drop("age").distinct()
 
 

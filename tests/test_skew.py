@@ -1,6 +1,7 @@
 """Joins and numbering when one key, or one group of copies, holds a third of the rows."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.joins import many_to_many_join, matching, narrowed, not_matching, skew_join
 from termloom.operators.numbering import number_rows, rank_with_share
+from termloom.operators.records import latest_versions
 from tests.support import bag, stored_frame
 
 ROWS = [("hot", 0)] * 3000 + [(None, 1)] * 1500 + [(f"key {n % 900}", n) for n in range(4500)]
@@ -90,6 +92,11 @@ def test_joins_that_keep_unmatched_partners_are_refused(frames):
         skew_join(frames[0], frames[1], "key", "full")
 
 
+def test_versions_of_a_record_are_reduced_before_the_shuffle(frames, capsys):
+    latest_versions(frames[0].toDF("record_id", "n"), ["n"]).explain()
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+
+
 def numbered(rows, first):
     ordered = sorted(rows, key=lambda row: (row[0] is not None, (row[0] or "").encode(), row[1]))
     return bag((*row, number) for number, row in enumerate(ordered, first))
