@@ -12,6 +12,7 @@ from termloom.functions.catalog import MAPS_TO, is_owned
 from termloom.operators.catalog import Catalog
 from termloom.operators.concepts import flag_stale
 from termloom.operators.joins import skew_join
+from termloom.operators.links import concept_codes
 from termloom.operators.relationships import join_both_ends, valid_edges
 from termloom.settings import SyncSettings
 from termloom.sources.schemas import CODE, EDGE_KEY, LINK, MAPPING
@@ -147,9 +148,7 @@ def _mapping_checks(mappings: DataFrame, registered: DataFrame, known: DataFrame
 
 def edge_drift(mappings: DataFrame, concept: DataFrame, edges: DataFrame, settings: SyncSettings) -> DataFrame:
     """Links that the mapping table and the local concepts' ``Maps to`` edges hold a different number of times."""
-    local = concept.where(f"concept_id >= {settings.id_floor:d}").selectExpr(
-        "concept_id", "vocabulary_id AS source_vocabulary_id", "concept_code AS source_code"
-    )
+    local = concept_codes(concept).where(f"concept_id >= {settings.id_floor:d}")
     stored = skew_join(valid_edges(edges, MAPS_TO, "concept_id", "target_concept_id"), local, "concept_id")
     drift = """
         CASE WHEN edge_count = 0 THEN 'missing_edge'

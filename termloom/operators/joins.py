@@ -21,8 +21,9 @@ from termloom.session import run_together
 
 Keys = str | Sequence[str]
 
-# How much input is sampled to find the hot keys.
+# How much input is sampled to find the hot keys. The least share also covers sources of unknown size.
 SAMPLE_BYTES = 16 * 2**20
+LEAST_SAMPLE_SHARE = 1e-5
 # Salts for each average shuffle partition that a hot key would fill. Small pieces hash more evenly.
 SALTS_PER_PARTITION = 8
 # Up to this many distinct values are handed to a scan as a filter.
@@ -121,7 +122,7 @@ def _salts_of_hot_keys(rows: DataFrame, probe: DataFrame | None, keys: list[str]
     """
     probe = rows if probe is None else probe
     partitions = rows.sparkSession._jconf.numShufflePartitions()
-    fraction = min(1.0, SAMPLE_BYTES / (_input_bytes(probe) + 1))
+    fraction = min(1.0, max(LEAST_SAMPLE_SHARE, SAMPLE_BYTES / (_input_bytes(probe) + 1)))
     sample = probe.sample(fraction, seed=0).selectExpr(f"{_key_hash(keys)} AS key")
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
     average = counts.pop(None, 0) / partitions
@@ -134,9 +135,10 @@ def _spread(
     """Deal each hot key's rows out over its salts, and give every salt a copy of the key's partners."""
     salts_by_key = ", ".join(f"{key}L, {count}" for key, count in salts.items())
     width = f"if({_is_among(keys, salts)}, map({salts_by_key})[{_key_hash(keys)}], 1)"
+    hashable = [f"`{name}`" for name, kind in hot_side.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition id separates equal rows. Unlike a random number, it is the same when a task is retried.
     return (
-        hot_side.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {width}) AS {salt}"),
+        hot_side.selectExpr("*", f"pmod(hash(spark_partition_id(), {', '.join(hashable)}), {width}) AS {salt}"),
         partners.selectExpr("*", f"explode(sequence(0, {width} - 1)) AS {salt}"),
     )
 

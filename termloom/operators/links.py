@@ -18,6 +18,13 @@ def standard_concepts(concept: DataFrame, id_column: str = "concept_id", *column
     return concept.where("standard_concept = 'S'").selectExpr(f"concept_id AS {id_column}", *columns)
 
 
+def concept_codes(concept: DataFrame, id_column: str = "concept_id") -> DataFrame:
+    """The concepts that have a code: their id as ``id_column``, and the code under the mappings' column names."""
+    return concept.where("concept_code IS NOT NULL").selectExpr(
+        f"concept_id AS {id_column}", "vocabulary_id AS source_vocabulary_id", "concept_code AS source_code"
+    )
+
+
 def usable_mappings(mappings: DataFrame) -> DataFrame:
     """Mappings that have a code and a target. Target 0 means that nothing fits, so it maps nothing."""
     return mappings.where(f"{HAS_CODE} AND target_concept_id != 0")

@@ -12,6 +12,7 @@ from termloom.functions.catalog import MAPS_TO
 from termloom.operators import concepts, relationships
 from termloom.operators.catalog import Catalog
 from termloom.operators.joins import matching, skew_join
+from termloom.operators.links import concept_codes
 from termloom.operators.repairs import successors
 from termloom.operators.summaries import with_edge_count
 from termloom.operators.vocabularies import sync_vocabularies
@@ -138,21 +139,15 @@ def retargeted_codes(
     edges: DataFrame, concept: DataFrame, synced: DataFrame, mappings: DataFrame, settings: SyncSettings
 ) -> DataFrame:
     """Codes whose set of ``Maps to`` targets differs between the stored catalog and the synced one."""
-
-    def codes(concept: DataFrame) -> DataFrame:
-        return concept.selectExpr("concept_id", "vocabulary_id AS source_vocabulary_id", "concept_code AS source_code")
-
-    def links(edges: DataFrame, concept: DataFrame) -> DataFrame:
-        targets = relationships.valid_edges(edges, MAPS_TO, "concept_id", "target_concept_id")
-        return skew_join(targets, codes(concept), "concept_id", probe=stored_targets)
-
-    stored_targets = relationships.valid_edges(edges, MAPS_TO, "concept_id", "target_concept_id")
+    targets = relationships.valid_edges(edges, MAPS_TO, "concept_id", "target_concept_id")
     foreign = concepts.foreign_concepts(synced, settings)
-    kept = links(relationships.purge_dangling(edges.where(f"relationship_id = '{MAPS_TO}'"), foreign), foreign)
+    from_foreign = skew_join(targets, concept_codes(foreign), "concept_id")
+    foreign_targets = foreign.selectExpr("concept_id AS target_concept_id")
+    kept = skew_join(from_foreign, foreign_targets, "target_concept_id", "left_semi", probe=targets)
     # However many concepts a code has, their new edges lead to the targets of its mappings.
-    added = matching(mappings.where("target_concept_id IS NOT NULL").selectExpr(*LINK), codes(synced), CODE)
+    added = matching(mappings.where("target_concept_id IS NOT NULL").selectExpr(*LINK), concept_codes(synced), CODE)
     return (
-        links(edges, concept)
+        skew_join(targets, concept_codes(concept), "concept_id")
         .selectExpr(*LINK, "true AS is_stored")
         .union(kept.selectExpr(*LINK, "false"))
         .union(added.selectExpr(*LINK, "false"))

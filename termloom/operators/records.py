@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import many_to_many_join, matching, narrowed
-from termloom.operators.links import code_links, standard_targets, usable_mappings
+from termloom.operators.links import code_links, concept_codes, standard_targets, usable_mappings
 from termloom.sources.schemas import CODE, LINK
 from termloom.sources.scratch import materialize
 
@@ -34,10 +34,7 @@ def code_targets(records: DataFrame, concept: DataFrame, edges: DataFrame) -> Da
 
     A code without targets has one row, with a null target.
     """
-    coded = concept.where("concept_code IS NOT NULL").selectExpr(
-        "vocabulary_id AS source_vocabulary_id", "concept_code AS source_code", "concept_id AS source_concept_id"
-    )
-    coded = narrowed(coded, records, "source_vocabulary_id")
+    coded = narrowed(concept_codes(concept, "source_concept_id"), records, "source_vocabulary_id")
     targets = standard_targets(coded, concept, edges, "domain_id").selectExpr(*LINK, "domain_id").distinct()
     lowest = coded.groupBy(*CODE).agg(F.expr("min(source_concept_id) AS source_concept_id"))
     return many_to_many_join(lowest, targets, CODE, "left", probe=coded)

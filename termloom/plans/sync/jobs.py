@@ -62,8 +62,9 @@ def sync_resume_after_stop(
 ) -> DataFrame:
     """Rehearse a recovery: abandon a sync once its concepts are written, then start it again.
 
-    The second attempt shares nothing with the first but the output folder. Returns each published
-    local concept with the number of edges that leave and reach it.
+    The attempts share nothing but the output folder. The second finishes and publishes the run, and
+    a third finds nothing to do. Returns each published local concept with the number of edges that
+    leave and reach it.
     """
     location = open_output(spark, output).location
 
@@ -71,6 +72,7 @@ def sync_resume_after_stop(
         return SyncRun.of_stored_tables(Inputs(spark, source), Warehouse(spark, location), settings)
 
     new_attempt().write_concepts()
+    new_attempt().finish()
     return summaries.local_concept_degrees(new_attempt().finish(), settings)
 
 

@@ -63,6 +63,8 @@ class SyncRun:
 
         ``with_releases`` merges the table ``concept_release`` into the concepts first.
         """
+        # Mappings without their codes or descriptions would match nothing and delete every owned concept.
+        inputs.require_columns("source_to_concept_map")
         deliveries = ["source_to_concept_map", "concept_release"] if with_releases else ["source_to_concept_map"]
         request = digest(settings, keep_hand_made_edges, inputs.stamp(*deliveries))
         stored = inputs.holder("concept").table("concept")

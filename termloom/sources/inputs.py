@@ -55,6 +55,13 @@ class Inputs:
         warehouse = self.holder(name)
         return warehouse.load(warehouse.table(name), schema or schemas.TABLES[name])
 
+    def require_columns(self, name: str) -> None:
+        """Raise if a table's files lack a declared column, which Spark would read as all null."""
+        warehouse = self.holder(name)
+        stored = self.spark.read.parquet(*map(warehouse.folder.path, warehouse.table(name).parts))
+        if missing := set(schemas.TABLES[name]) - {column.lower() for column in stored.columns}:
+            raise ValueError(f"{name} in {warehouse.location} lacks {', '.join(sorted(missing))}")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The plain table ``name.parquet`` as a stream of the files that are, and come to be, in it."""
         reader = self.spark.readStream.schema(schemas.ddl(schemas.TABLES[name]))

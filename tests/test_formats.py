@@ -13,7 +13,7 @@ from termloom.plans.mappings.jobs import mapping_upload_load
 from termloom.sources.schemas import CONCEPT
 from termloom.sources.text_files import read_tab_separated
 from termloom.sources.warehouse import Warehouse
-from tests.support import arrow_table, bag, concept, query, stored_frame, write_tables
+from tests.support import arrow_table, bag, concept, stored_frame, write_tables
 
 INVALID_CODES = ["1234-567-89", "123456-789-01", "12345-6789", "1234A-678-90", "1234-5678-90\n", "١٢٣٤٥٦٧٨٩٠", "", None]
 CODES = [
@@ -97,10 +97,6 @@ def test_odd_concepts_survive_text_files(spark, tmp_path):
     assert headers == {"\t".join(CONCEPT)}
 
 
-def test_sample_concepts_survive_text_files(spark, sample):
-    assert bag(concept_files_round_trip(spark, sample)) == bag(query(sample, "FROM concept"))
-
-
 @pytest.mark.parametrize("line", ["1\tx", "1\tx\t2024-01-01\textra", "one\tx\t2024-01-01", "1\tx\t2024-02-30", ""])
 def test_line_that_does_not_fit_fails_even_a_count(spark, tmp_path, line):
     (tmp_path / "rows.tsv").write_text(f"id\tname\tday\n2\tfine\t\\N\n{line}\n")

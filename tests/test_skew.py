@@ -87,6 +87,11 @@ def test_misleading_probe_changes_no_result(frames):
     assert bag(skew_join(frames[0], frames[1], "key", "left", probe=frames[2])) == joined(ROWS, LOOKUP, "left")
 
 
+def test_rows_may_hold_values_that_have_no_hash(frames):
+    with_map = frames[0].selectExpr("*", "map('n', n) AS tags")
+    assert bag(matching(with_map, frames[1], "key").selectExpr("key", "tags.n")) == joined(ROWS, LOOKUP, "left_semi")
+
+
 def test_joins_that_keep_unmatched_partners_are_refused(frames):
     with pytest.raises(ValueError, match="full"):
         skew_join(frames[0], frames[1], "key", "full")

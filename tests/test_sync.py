@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from termloom import DEFAULT_SETTINGS, SAFE_SETTINGS, SyncSettings, sql_specs
@@ -214,6 +215,14 @@ def test_broken_keys_are_all_named_and_nothing_is_published(spark, tmp_path):
     assert Warehouse(spark, source).version == 0
 
 
+def test_mapping_file_without_a_column_is_refused(spark, tmp_path):
+    source = write_tables(tmp_path, **EXAMPLE)
+    file = tmp_path / "source_to_concept_map.parquet"
+    pq.write_table(pq.read_table(file).drop_columns("source_code_description"), file)
+    with pytest.raises(ValueError, match="lacks source_code_description"):
+        jobs.sync_all(spark, source, source)
+
+
 @pytest.mark.parametrize("prefix", ["", "_", "%_"])
 def test_prefix_that_owns_everything_is_refused(prefix):
     with pytest.raises(ValueError, match="every vocabulary"):
