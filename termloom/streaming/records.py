@@ -107,7 +107,8 @@ def stream_unmapped_code_alerts(
 ) -> DataFrame:
     """Append to ``unmapped_code_alerts``, once per code, when an unmapped code has been in enough records.
 
-    Until then the job remembers the code's few records in ``unmapped_code_sightings``.
+    Until then the job remembers the code's few records in ``unmapped_code_sightings``. An alert is
+    never revised, so its dates are exact only if the files arrive in ``loaded_at`` order.
     """
     inputs, warehouse = Inputs(spark, source), open_output(spark, output)
     mapped = materialize(mapped_codes(inputs.mappings).selectExpr(*CODE))

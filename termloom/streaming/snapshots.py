@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,33 +35,28 @@ def stream_snapshot_sync(
 ) -> DataFrame:
     """Sync and publish the catalog once for each arriving snapshot, each run building on the last.
 
-    A sync on part of a snapshot would delete the rest of its codes. So a snapshot is gathered until
-    it is known to be whole: when a later one has begun, or when all delivered files have been read.
-    Set ``wait_for_next`` if a delivery's files don't appear at once; then only the former counts.
+    A sync on part of a snapshot would delete the rest of its codes. So a snapshot is gathered, over
+    any number of micro-batches, until all of its delivered rows have been received. If a delivery's
+    files don't appear at once, set ``wait_for_next``: a snapshot then also waits for a later one.
 
     Returns the local concepts, each with the date of the run that added it and its ``Maps to`` edges.
     """
     inputs, warehouse = Inputs(spark, source), open_output(spark, output)
-    feed = SnapshotFeed(inputs, warehouse, settings)
-    process_batches(
-        inputs.stream("mapping_snapshots", files_per_batch),
-        warehouse,
-        "snapshot_sync",
-        feed.receive,
-        poll_seconds,
-        afterwards=lambda: feed.sync_received(hold_newest=wait_for_next or files_per_batch is not None),
-    )
-    feed.sync_received(hold_newest=wait_for_next)
+    feed = SnapshotFeed(inputs, warehouse, settings, wait_for_next)
+    stream = inputs.stream("mapping_snapshots", files_per_batch)
+    process_batches(stream, warehouse, "snapshot_sync", feed.receive, poll_seconds, afterwards=feed.sync_received)
+    feed.sync_received()
     return feed.local_concepts()
 
 
+@dataclass(frozen=True)
 class SnapshotFeed:
     """The snapshots received so far and the runs made from them, both kept in the output folder."""
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse, settings: SyncSettings) -> None:
-        self.inputs = inputs
-        self.warehouse = warehouse
-        self.settings = settings
+    inputs: Inputs
+    warehouse: Warehouse
+    settings: SyncSettings
+    wait_for_next: bool
 
     @property
     def runs(self) -> dict[str, int]:
@@ -79,12 +75,12 @@ class SnapshotFeed:
         staged = self.warehouse.stage_split("snapshots", batch, destination, {RECEIVED + day: MAPPING for day in days})
         return {name: GrowingTable(name).attach(self.warehouse, table) for name, table in staged.items()}
 
-    def sync_received(self, hold_newest: bool) -> None:
-        """Run the sync, in date order, for each received snapshot that hasn't had its run."""
+    def sync_received(self) -> None:
+        """Run the sync, in date order, for each whole snapshot that hasn't had its run."""
         days = sorted(name.removeprefix(RECEIVED) for name in self.warehouse.tables if name.startswith(RECEIVED))
-        for day in days[:-1] if hold_newest else days:
-            if day not in self.runs:
-                self._sync(day)
+        due = [day for day in (days[:-1] if self.wait_for_next else days) if day not in self.runs]
+        for day in takewhile(self._is_whole, due):
+            self._sync(day)
 
     def local_concepts(self) -> DataFrame:
         # A run's ids lie above all that exist when it starts, so a concept stems from the last run
@@ -103,6 +99,14 @@ class SnapshotFeed:
         )
         return with_edge_count(local, catalog.edges)
 
+    def _is_whole(self, day: str) -> bool:
+        """Whether the delivered files hold no unread row of this snapshot, or of an earlier one without a run."""
+        delivered = self.inputs.read("mapping_snapshots").where(f"snapshot_date <= DATE '{day}'")
+        if self.runs:
+            delivered = delivered.where(f"snapshot_date > DATE '{max(self.runs)}'")
+        unread = delivered.selectExpr("1 AS rows").union(self.warehouse.read(RECEIVED + day).selectExpr("-1"))
+        return unread.selectExpr("sum(rows) <= 0").first()[0]
+
     def _sync(self, day: str) -> None:
         catalog, settings = self.catalog(), replace(self.settings, run_date=date.fromisoformat(day))
         run_id = digest(settings, self.warehouse.version)

@@ -1,6 +1,8 @@
 """The streaming jobs over many micro-batches, with stops at the worst moments."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from termloom.plans.sync import run
 from termloom.sources.schemas import TABLES
 from termloom.sources.warehouse import Warehouse
+from termloom.streaming import snapshots
 from termloom.streaming.batches import GrowingTable
 from termloom.streaming.drugs import stream_ndc_match
 from termloom.streaming.records import stream_record_upsert, stream_unmapped_code_alerts, stream_unmapped_daily_rate
@@ -36,10 +39,11 @@ class Inbox:
         size = -(-len(rows) // files)
         for start in range(0, len(rows), size):
             number = len(list(self.folder.iterdir()))
-            file = self.folder / f"{number}.parquet"
-            pq.write_table(arrow_table(TABLES[self.table], rows[start : start + size]), file)
+            hidden = self.folder / ".incoming"
+            pq.write_table(arrow_table(TABLES[self.table], rows[start : start + size]), hidden)
             # The file source reads in order of modification time.
-            os.utime(file, (1e9 + number, 1e9 + number))
+            os.utime(hidden, (1e9 + number, 1e9 + number))
+            hidden.rename(self.folder / f"{number}.parquet")
 
 
 def stop_at_commit(monkeypatch, job, *, committed):
@@ -158,3 +162,33 @@ def test_snapshot_can_wait_for_the_next_and_stragglers_are_refused(spark, tmp_pa
     assert Warehouse(spark, inbox.output).read("vocabulary").first().vocabulary_version == "2024-10-04"
     with pytest.raises(StreamingQueryException, match="arrived after"):
         codes_after(4, "C")
+
+
+def test_stream_that_is_stopped_midway_syncs_no_partial_snapshot(spark, tmp_path, monkeypatch):
+    inbox = Inbox(tmp_path, "mapping_snapshots", concept=[concept(1, "target")])
+    inbox.deliver([(date(2024, 10, 4), code, "CH_LAB", code, 1) for code in "AB"], files=2)
+
+    def end_after_one_file(stream, warehouse, name, stage, poll_seconds, afterwards):
+        warehouse.commit(stage(spark.read.parquet(str(inbox.folder / "0.parquet"))))
+        afterwards()
+
+    monkeypatch.setattr(snapshots, "process_batches", end_after_one_file)
+    assert stream_snapshot_sync(spark, inbox.source, inbox.output).isEmpty()
+    assert "concept" not in Warehouse(spark, inbox.output).tables
+
+
+def test_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    inbox = Inbox(tmp_path, "drug_records", **ODD)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_ndc_match, spark, inbox.source, inbox.output, poll_seconds=1)
+        try:
+            for batch, rows in enumerate([ODD["drug_records"][:100], ODD["drug_records"][100:]]):
+                inbox.deliver(rows)
+                deadline = time.monotonic() + 180
+                while Warehouse(spark, inbox.output).notes.get("ndc_match_batch") != batch:
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.5)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(job.result()) == stated_result("stream_ndc_match", inbox.static)
