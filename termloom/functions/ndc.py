@@ -2,7 +2,7 @@
 
 Concepts hold them as eleven digits, 5-4-2. Packages print ten, with one group a digit short. The
 dashes tell which group takes the leading zero, so ten digits without dashes can't be converted.
-All functions take the name of a column and never trim it.
+All functions take the name of a column, and only ``retyped`` trims it.
 """
 
 from __future__ import annotations

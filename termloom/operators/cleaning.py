@@ -1,4 +1,4 @@
-"""Rewriting the mapping table so that a sync of it keeps ids and settles."""
+"""Rewriting the mapping table so that a sync of it neither duplicates nor renumbers without need."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import many_to_many_join, matching, skew_join
+from termloom.operators.joins import many_to_many_join, matching, not_matching, skew_join
 from termloom.sources.scratch import Step, materialize, materialize_step
 
 # Contraction keeps one random order of the nodes for this many passes; a star needs two to collapse.
@@ -127,11 +127,31 @@ def _trim_while_it_pays(step: Step) -> Step:
     while step.active:
         before = step.active
         step = step.followed_by(_trimmed(step.rows))
-        if step.active > TRIM_UNTIL_SHARE * before:
+        if step.active == before:
             break
+        if step.active > TRIM_UNTIL_SHARE * before:
+            return step.followed_by(_without_dead_chains(step.rows))
     return step
 
 
+def _without_dead_chains(edges: DataFrame) -> DataFrame:
+    """Drop whole chains that trimming would eat one edge at a time: those whose only way leads to a dead end."""
+
+    def end(name: str, forward: bool) -> str:
+        return f"struct(graph, {forward} AS forward, {name} AS node)"
+
+    both_ways = ", ".join([end("src", True), end("dst", True), end("dst", False), end("src", False)])
+    ways = (
+        edges.selectExpr(f"stack(2, {both_ways}) AS (src, dst)")
+        .groupBy("src")
+        .agg(F.expr("min(dst) AS dst"), F.expr("count(*) AS ways"))
+    )
+    only_ways = skew_join(ways.where("ways = 1"), ways.selectExpr("src AS dst", "false AS is_goal"), "dst", "left")
+    dead = shortest_paths(only_ways.fillna(True, ["is_goal"])).selectExpr("src.graph", "src.node")
+    alive = not_matching(edges, dead.toDF("graph", "src"), ["graph", "src"])
+    return not_matching(alive, dead.toDF("graph", "dst"), ["graph", "dst"], probe=edges)
+
+
 def _first_nodes(edges: DataFrame, order: int) -> DataFrame:
     """Each node with the first node, in a pseudo-random order, that lies ``ahead`` of it and ``behind`` it.
 

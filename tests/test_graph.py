@@ -91,3 +91,11 @@ def test_strong_components_keep_graphs_apart(spark, tmp_path, passes):
     for name, edges in graphs.items():
         assert groups_of([row for row in labelled if row.graph == name]) == mutual_groups(edges)
     assert len(passes) < len(RING) / 3
+
+
+def test_long_chains_into_and_out_of_a_cycle_take_few_passes(shuffling_spark, tmp_path, passes):
+    leaving = [(node + 500, following + 500) for node, following in CHAIN]
+    tied = CHAIN + leaving + [(1150, 1), (1, 2), (2, 1), (2, 1500)]
+    edges = stored_frame(shuffling_spark, tmp_path / "edges", {"graph": "string", **ENDS}, [("a", *e) for e in tied])
+    assert groups_of(graph.strong_components(edges).collect()) == {frozenset({1, 2})}
+    assert len(passes) < 20
