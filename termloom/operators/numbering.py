@@ -45,6 +45,23 @@ def rank_with_share(rows: DataFrame, order_by: Order, weight: str, rank: str, sh
     )
 
 
+def total_before(rows: DataFrame, group: str, order_by: Order, amount: str, column: str) -> DataFrame:
+    """Add ``column``: the sum of ``amount`` over the earlier rows of the same, non-null ``group``.
+
+    A group may hold any share of the rows. No window spans more than one block, or a row per block.
+    """
+    blocks = _sorted_blocks(rows, [group, *order_by])
+    starts = (
+        blocks.groupBy(group, "_block")
+        .agg(F.sum(amount).alias("_total"))
+        .selectExpr(group, "_block", f"sum(_total) OVER (PARTITION BY {group} ORDER BY _block) - _total AS _start")
+    )
+    within_block = f"sum({amount}) OVER (PARTITION BY {group}, _block ORDER BY _position ROWS UNBOUNDED PRECEDING)"
+    return blocks.join(starts, [group, "_block"]).selectExpr(
+        "* EXCEPT (_block, _position, _start)", f"_start + {within_block} - {amount} AS {column}"
+    )
+
+
 def _sorted_blocks(rows: DataFrame, order_by: Order) -> DataFrame:
     """The rows with their block and position in it.
 

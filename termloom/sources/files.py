@@ -21,6 +21,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The path with its scheme, so that it means the same to readers other than Spark."""
+        return self._fs.makeQualified(self._hadoop_path(name)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(name))
 
@@ -53,11 +57,14 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
+        self.create(name, json.dumps(content, indent=1).encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft = self._hadoop_path(f"{name}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._hadoop_path(name)):

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from termloom.sources.files import OwnFolder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
@@ -64,6 +66,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of a write when it ends, not at some later garbage collection.
+
+    A chain of stored steps then needs the disk of its largest shuffle instead of their sum.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 @dataclass(frozen=True)
 class Step:
     """One written state of an iteration, and how many of its rows call for another."""
