@@ -1,6 +1,6 @@
 """Converting drug package codes and matching them to concepts.
 
-Lookups are prepared on the concept side, so the records are read once and joined once. Reports by
+Lookups are prepared on the concept side, so the records are joined once. Reports by
 code count the records first and convert only the distinct codes.
 """
 
@@ -13,6 +13,7 @@ from termloom.functions import ndc
 from termloom.functions.evaluation import computed_once
 from termloom.operators.joins import many_to_many_join, skew_join
 from termloom.operators.links import standard_targets
+from termloom.session import run_together
 from termloom.sources.scratch import materialize
 
 NDC_VOCABULARY = "NDC"
@@ -142,48 +143,85 @@ def unmatched_worklist(records: DataFrame, concept: DataFrame) -> DataFrame:
 
 
 def package_calendar(concept: DataFrame) -> DataFrame:
-    """For each code, periods of days that cover all time without overlap, and the concept meant in each.
+    """For each code, every day from which it means another concept: ``source_concept_id``, and if it is ``in_date``.
 
-    That is the highest id among the concepts valid in the period, else among all with the code.
-    A code has at most one period per calendar day, however many concepts share it.
+    That is the highest id among the concepts valid then, else among all with the code. A code's days
+    are numbered, and runs of 1, 2, 4, ... of them form the nodes of a segment tree. A validity window
+    is filed under two nodes per level at most, and a day looks at one, so k windows cost k log k rows.
     """
-    windows = (
+    windows = materialize(
         packages(
             concept,
             "concept_id",
             f"coalesce(unix_date(valid_start_date)::bigint, {_OPEN_START}) AS first_day",
-            f"coalesce(unix_date(valid_end_date)::bigint, {_OPEN_END}) AS last_day",
+            f"coalesce(unix_date(valid_end_date)::bigint + 1, {_OPEN_END}) AS day_after",
         )
-        .groupBy("ndc11", "first_day", "last_day")
+        .groupBy("ndc11", "first_day", "day_after")
         .agg(F.expr("max(concept_id) AS concept_id"))
     )
-    turns = windows.selectExpr("ndc11", f"explode(array({_NO_DAY}, first_day, last_day + 1)) AS from_day").distinct()
-    is_valid = "from_day BETWEEN first_day AND last_day"
+    days = f"posexplode(array(first_day, day_after, {_NO_DAY})) AS (side, day)"
+    ends = windows.selectExpr("ndc11", "concept_id", days)
+    # A code has one of these rows per calendar day at most.
+    turns = ends.groupBy("ndc11", "day").agg(F.expr("max(concept_id) AS highest")).selectExpr(
+        "ndc11",
+        "day",
+        "row_number() OVER (PARTITION BY ndc11 ORDER BY day) - 1 AS turn",
+        "sequence(0, int(log2(count(*) OVER (PARTITION BY ndc11)))) AS levels",
+        "max(highest) OVER (PARTITION BY ndc11) AS highest",
+    )
+    first_node, last_node = "shiftright(low + shiftleft(1, level) - 1, level)", "shiftright(high, level) - 1"
+    filed = (
+        skew_join(ends.where("side < 2"), turns, ["ndc11", "day"])
+        .groupBy("ndc11", "concept_id", "levels")
+        .agg(F.expr("max(turn) FILTER (WHERE side = 0) AS low"), F.expr("max(turn) FILTER (WHERE side = 1) AS high"))
+        .selectExpr("*", "explode(levels) AS level")
+        .where(f"{first_node} <= {last_node}")
+        .selectExpr("ndc11", "concept_id", "level", f"explode(array({first_node}, {last_node})) AS node")
+        .groupBy("ndc11", "level", "node")
+        .agg(F.expr("max(concept_id) AS valid"))
+    )
     return (
-        many_to_many_join(windows, turns, "ndc11")
-        .groupBy("ndc11", "from_day")
-        .agg(
-            F.expr(f"coalesce(max(concept_id) FILTER (WHERE {is_valid}), max(concept_id)) AS source_concept_id"),
-            F.expr(f"bool_or({is_valid}) AS in_date"),
-        )
-        .selectExpr("*", f"lead(from_day, 1, {_OPEN_END}) OVER (PARTITION BY ndc11 ORDER BY from_day) AS until_day")
+        turns.selectExpr("*", "explode(levels) AS level")
+        .selectExpr("*", "shiftright(turn, level) AS node")
+        .join(filed, ["ndc11", "level", "node"], "left")
+        .groupBy("ndc11", "day")
+        .agg(F.expr("coalesce(max(valid), max(highest)) AS source_concept_id"), F.expr("count(valid) > 0 AS in_date"))
+    )
+
+
+def packages_on_days(days: DataFrame, concept: DataFrame) -> DataFrame:
+    """Each distinct ``ndc11`` and ``day`` of a known code, with the entry of its calendar that is in force."""
+    entries = package_calendar(concept).selectExpr("ndc11", "day", "struct(source_concept_id, in_date) AS entry")
+    in_force = "last(entry, true) OVER (PARTITION BY ndc11 ORDER BY day, entry IS NULL ROWS UNBOUNDED PRECEDING)"
+    return (
+        entries.unionByName(days.select("ndc11", "day").dropna().distinct(), allowMissingColumns=True)
+        .selectExpr("*", f"{in_force} AS meant")
+        .where("entry IS NULL AND meant IS NOT NULL")
+        .select("ndc11", "day", "meant.*")
     )
 
 
 def standardize(records: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row per record and standard drug of the package that its code meant on the day it was dispensed."""
-    package_ids = packages(concept, "concept_id AS source_concept_id")
-    targets = standard_targets(package_ids.drop("ndc11"), concept, edges).distinct()
-    periods = many_to_many_join(package_calendar(concept), targets, "source_concept_id", "left", probe=package_ids)
+    """One row per record and standard drug of the package that its code meant on the day it was dispensed.
+
+    Each code and day is resolved once, so a record meets no more rows than it returns.
+    """
+    package_ids = packages(concept, "concept_id AS source_concept_id").drop("ndc11")
     day = f"coalesce(unix_date(dispensed_at::date)::bigint, {_NO_DAY})"
-    return (
-        many_to_many_join(records.withColumn("ndc11", ndc.ndc11("ndc")), materialize(periods), "ndc11", "left")
-        .where(f"from_day IS NULL OR {day} >= from_day AND {day} < until_day")
-        .selectExpr(
-            *records.columns,
-            "ndc11",
-            "coalesce(source_concept_id, 0) AS source_concept_id",
-            "coalesce(in_date, false) AS in_date",
-            "coalesce(target_concept_id, 0) AS drug_concept_id",
-        )
+    dated = records.withColumns({"ndc11": ndc.ndc11("ndc"), "day": F.expr(day)})
+    meant, targets = run_together(
+        records.sparkSession,
+        [
+            lambda: materialize(packages_on_days(dated, concept)),
+            lambda: materialize(standard_targets(package_ids, concept, edges).distinct()),
+        ],
+    )
+    # A package has a row per calendar day at most, so neither side of this join has a hot key.
+    drugs = meant.join(targets, "source_concept_id", "left")
+    return skew_join(dated, drugs, ["ndc11", "day"], "left").selectExpr(
+        *records.columns,
+        "ndc11",
+        "coalesce(source_concept_id, 0) AS source_concept_id",
+        "coalesce(in_date, false) AS in_date",
+        "coalesce(target_concept_id, 0) AS drug_concept_id",
     )

@@ -102,14 +102,13 @@ def descendant_counts(records: DataFrame, mappings: DataFrame, concept: DataFram
         .selectExpr("target_concept_id", "stack(2, true, record_id, false, person_id) AS (is_record, id)")
         .where("id IS NOT NULL")
     )
-    words = ids.groupBy("target_concept_id", "is_record", F.expr("shiftright(id, 6) AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, (id & 63)::int)) AS bits")
-    )
+    by_word = ids.groupBy("target_concept_id", "is_record", F.expr("shiftright(id, 6) AS word"))
+    words = materialize(by_word.agg(F.expr("bit_or(shiftleft(1L, (id & 63)::int)) AS bits")))
     above = ancestors(concept, edges, of=mappings.select("target_concept_id")).selectExpr(
         "descendant_concept_id AS target_concept_id", "ancestor_concept_id AS concept_id"
     )
     return (
-        many_to_many_join(words, above, "target_concept_id", probe=ids)
+        many_to_many_join(words, above, "target_concept_id")
         .groupBy("concept_id", "is_record", "word")
         .agg(F.expr("bit_or(bits) AS below"), F.expr("bit_or(if(concept_id = target_concept_id, bits, 0L)) AS own"))
         .groupBy("concept_id")
@@ -123,17 +122,11 @@ def descendant_counts(records: DataFrame, mappings: DataFrame, concept: DataFram
 
 def ingredient_rollup(drug_records: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
     """Distinct order lines and persons by ingredient and month. Ingredients are found per code, not per record."""
-    products = skew_join(
-        valid_edges(edges, MAPS_TO, "concept_id", "src"), packages(concept, "concept_id"), "concept_id"
-    ).selectExpr("ndc11", "src")
-    ingredients = concept.where("concept_class_id = 'Ingredient'").select("concept_id")
-    reached = _reached_goals(valid_edges(edges, IS_A), ingredients, products.select("src"))
-    contents = many_to_many_join(products, reached, "src").selectExpr("ndc11", "dst AS ingredient_concept_id")
     lines = drug_records.withColumn("ndc11", ndc.ndc11("ndc")).selectExpr(
         "ndc11", "order_id", "line_number", "person_id", "trunc(dispensed_at::date, 'MONTH') AS month_start"
     )
     return (
-        many_to_many_join(lines, materialize(contents.distinct()), "ndc11")
+        many_to_many_join(lines, _package_ingredients(concept, edges), "ndc11")
         .groupBy("ingredient_concept_id", "month_start")
         .agg(
             F.expr("count(DISTINCT order_id, line_number) AS line_count"),
@@ -142,6 +135,42 @@ def ingredient_rollup(drug_records: DataFrame, concept: DataFrame, edges: DataFr
     )
 
 
+def ingredient_eras(drug_records: DataFrame, concept: DataFrame, edges: DataFrame, max_gap_days: int) -> DataFrame:
+    """Each person's unbroken runs of dispensings of an ingredient, with their first and last day and their lines.
+
+    Only the latest version of an order line counts, and neither returns nor lines without a person or
+    date do. Lines are counted by day first, so a window has a row per calendar day at most.
+    """
+    newest = "ORDER BY loaded_at DESC, ndc DESC, person_id DESC, dispensed_at DESC, quantity DESC"
+    converted = drug_records.withColumn("ndc11", ndc.ndc11("ndc"))
+    lines = converted.selectExpr("*", f"row_number() OVER (PARTITION BY order_id, line_number {newest}) AS age").where(
+        "age = 1 AND person_id IS NOT NULL AND dispensed_at IS NOT NULL AND (quantity < 0) IS NOT TRUE"
+    )
+    exposure = ["person_id", "ingredient_concept_id"]
+    by_day = f"PARTITION BY {', '.join(exposure)} ORDER BY day"
+    return (
+        many_to_many_join(lines, _package_ingredients(concept, edges), "ndc11", probe=converted)
+        .groupBy(*exposure, F.expr("dispensed_at::date AS day"))
+        .count()
+        .selectExpr("*", f"datediff(day, lag(day) OVER ({by_day})) > {max_gap_days:d} AS follows_gap")
+        .selectExpr("*", f"count_if(follows_gap) OVER ({by_day}) AS era")
+        .groupBy(*exposure, "era")
+        .agg(F.expr("min(day) AS era_start"), F.expr("max(day) AS era_end"), F.expr("sum(count) AS line_count"))
+        .drop("era")
+    )
+
+
+def _package_ingredients(concept: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct package codes and the ingredients above the drugs that they map to."""
+    products = skew_join(
+        valid_edges(edges, MAPS_TO, "concept_id", "src"), packages(concept, "concept_id"), "concept_id"
+    ).selectExpr("ndc11", "src")
+    ingredients = concept.where("concept_class_id = 'Ingredient'").select("concept_id")
+    reached = _reached_goals(valid_edges(edges, IS_A), ingredients, products.select("src"))
+    contents = many_to_many_join(products, reached, "src").selectExpr("ndc11", "dst AS ingredient_concept_id")
+    return materialize(contents.distinct())
+
+
 def _flag_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     flags = goals.toDF("dst").selectExpr("dst", "true AS is_goal")
     return skew_join(edges, flags, "dst", "left").fillna(False, ["is_goal"])

@@ -1,11 +1,12 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Nothing here forces a broadcast. If the other side is below the session's broadcast threshold,
-Spark broadcasts it and no key matters. Otherwise a sample finds the hot keys; only their rows are
-salted, and only their partners are copied. The result always equals that of the plain join.
+Spark broadcasts it and no key matters. Skew on one side is left to adaptive execution wherever that
+is sure to split it. Otherwise a sample finds the hot keys; only their rows are salted, and only their
+partners are copied. The result always equals that of the plain join.
 
-Sampling evaluates a side once more. Where that side is costly, ``probe`` names a cheaper DataFrame
-with about the same distribution of keys, usually the stored table that it derives from.
+A table's key is sampled once, however many joins use it. A side that is itself a join is stored
+first, unless ``probe`` names a stored table with about the same distribution of keys.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.session import run_together
+from termloom.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
@@ -28,6 +30,13 @@ LEAST_SAMPLE_SHARE = 1e-5
 SALTS_PER_PARTITION = 8
 # Up to this many distinct values are handed to a scan as a filter.
 FILTER_VALUES = 1000
+# In an expanding join, a task multiplies its rows by about this much at most.
+FAN_OUT = 64
+# The hot keys of this many tables and keys are remembered.
+REMEMBERED_SAMPLES = 256
+ADAPTIVE_SKEW_SETTINGS = ("enabled", "skewJoin.enabled", "forceOptimizeSkewedJoin")
+
+_known_salts: dict[tuple[int, int, int], dict[int, int]] = {}
 
 
 def skew_join(
@@ -37,7 +46,9 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be salted")
     keys = _as_list(on)
-    salts = {} if _reads_little(rows) or _is_broadcast(lookup) else _salts_of_hot_keys(rows, probe, keys)
+    if _reads_little(rows) or _is_broadcast(lookup) or _splits_by_itself(rows, lookup, keys):
+        return rows.join(lookup, keys, how)
+    rows, salts = _with_salts(rows, probe, keys)
     if not salts:
         return rows.join(lookup, keys, how)
     rows, lookup = _spread(rows, lookup, keys, salts, "_salt")
@@ -63,11 +74,11 @@ def many_to_many_join(
     keys = _as_list(on)
     if _reads_little(left) and _reads_little(right) or _is_broadcast(right) or how == "inner" and _is_broadcast(left):
         return left.join(right, keys, how)
-    right = right.dropna(subset=keys).withColumn("_matched", F.lit(True))
-    left_salts, right_salts = run_together(
+    (left, left_salts), (right, right_salts) = run_together(
         left.sparkSession,
-        [partial(_salts_of_hot_keys, left, probe, keys), partial(_salts_of_hot_keys, right, None, keys)],
+        [partial(_with_salts, left, probe, keys), partial(_with_salts, right.dropna(subset=keys), None, keys)],
     )
+    right = right.withColumn("_matched", F.lit(True))
     salt_columns = []
     if left_salts:
         left, right = _spread(left, right, keys, left_salts, "_left_salt")
@@ -82,6 +93,39 @@ def many_to_many_join(
     return joined.drop("_matched", *salt_columns)
 
 
+def expanding_join(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
+    """An inner join in which it is the output that may be huge, even if both sides are tiny.
+
+    The pairs of a key with many partners are dealt out over a grid of small cells, whichever side is broadcast.
+    """
+    keys = _as_list(on)
+    counts = partners.groupBy(*keys).count().where(f"count > {FAN_OUT}")
+    crowded = counts.selectExpr(*keys, f"int(ceil(count / {FAN_OUT})) AS _cells")
+    if crowded.isEmpty():
+        return skew_join(rows, partners, keys)
+    crowded = materialize(crowded)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        # Equal rows differ only in their position. That can change when a task is retried, so it is stored.
+        placed = skew_join(side, crowded, keys, "left").fillna(1, ["_cells"])
+        placed = materialize(placed.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), _cells) AS {own}"))
+        copied = placed.selectExpr("* EXCEPT (_cells)", f"explode(sequence(0, _cells - 1)) AS {other}")
+        return spread_out(copied, *keys, "_row", "_column")
+
+    cell = ["_row", "_column"]
+    return dealt(rows, *cell).join(dealt(partners, *reversed(cell)), [*keys, *cell]).drop(*cell)
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows on all shuffle partitions. Spark would merge small ones, not knowing how much work each row causes."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def forget_hot_keys() -> None:
+    """Sample every table anew. Outdated hot keys can only unbalance a join, never change its result."""
+    _known_salts.clear()
+
+
 def narrowed(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """``rows``, less some that can't join ``others`` on ``column``. The join itself remains to be done.
 
@@ -115,16 +159,42 @@ def _key_set(rows: DataFrame, on: Keys) -> DataFrame:
     return keys if _reads_little(rows) else keys.distinct()
 
 
-def _salts_of_hot_keys(rows: DataFrame, probe: DataFrame | None, keys: list[str]) -> dict[int, int]:
+def _splits_by_itself(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> bool:
+    """Whether adaptive execution will split a skewed partition: only if both sides are shuffled just for this join."""
+    if any(rows.sparkSession.conf.get(f"spark.sql.adaptive.{name}") != "true" for name in ADAPTIVE_SKEW_SETTINGS):
+        return False
+    join = rows.join(lookup, keys, "left")._jdf.queryExecution().executedPlan().initialPlan()
+    while join.children().size() == 1:
+        join = join.children().head()
+    if join.nodeName() != "SortMergeJoin":
+        return False
+    inputs = (side.children().head().simpleString(100) for side in (join.left(), join.right()))
+    return all(line.startswith("Exchange") and "ENSURE_REQUIREMENTS" in line for line in inputs)
+
+
+def _with_salts(rows: DataFrame, probe: DataFrame | None, keys: list[str]) -> tuple[DataFrame, dict[int, int]]:
+    """The rows, stored if sampling would otherwise run a join twice, and the salts of their hot keys."""
+    if probe is None:
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        rows = probe = materialize(rows) if "Join " in plan else rows
+    hashes = probe.selectExpr(f"{_key_hash(keys)} AS key")
+    identity = hashes.semanticHash(), _input_bytes(probe), _shuffle_partitions(rows)
+    salts = _known_salts.get(identity)
+    if salts is None:
+        if len(_known_salts) >= REMEMBERED_SAMPLES:
+            forget_hot_keys()
+        salts = _known_salts[identity] = _salts_of_hot_keys(hashes)
+    return rows, salts
+
+
+def _salts_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
     """How many salts to use, by key hash, for the keys that alone would overfill an average partition.
 
     There can't be more such keys than shuffle partitions.
     """
-    probe = rows if probe is None else probe
-    partitions = rows.sparkSession._jconf.numShufflePartitions()
-    fraction = min(1.0, max(LEAST_SAMPLE_SHARE, SAMPLE_BYTES / (_input_bytes(probe) + 1)))
-    sample = probe.sample(fraction, seed=0).selectExpr(f"{_key_hash(keys)} AS key")
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
+    partitions = _shuffle_partitions(hashes)
+    fraction = min(1.0, max(LEAST_SAMPLE_SHARE, SAMPLE_BYTES / (_input_bytes(hashes) + 1)))
+    counts = dict(hashes.sample(fraction, seed=0).rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
     average = counts.pop(None, 0) / partitions
     return {key: math.ceil(SALTS_PER_PARTITION * count / average) for key, count in counts.items() if count > average}
 
@@ -169,3 +239,7 @@ def _input_bytes(rows: DataFrame) -> int:
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.numShufflePartitions()

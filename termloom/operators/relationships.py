@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.catalog import MAPS_TO, generated_validity
 from termloom.operators.concepts import foreign_concepts, owned_concepts
-from termloom.operators.joins import many_to_many_join, narrowed, skew_join
+from termloom.operators.joins import expanding_join, narrowed, skew_join
 from termloom.settings import SyncSettings
 from termloom.sources.schemas import EDGE
 
@@ -96,7 +96,7 @@ def _links(mappings: DataFrame, settings: SyncSettings) -> DataFrame:
 def _matches(concept: DataFrame, links: DataFrame, *carried: str) -> DataFrame:
     code = ["vocabulary_id", "concept_code"]
     coded = narrowed(concept, links, "vocabulary_id").selectExpr(*dict.fromkeys(["concept_id", *code, *carried]))
-    return many_to_many_join(coded, links, code)
+    return expanding_join(coded, links, code)
 
 
 def _forward() -> Column:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.operators.joins import many_to_many_join
 from termloom.sources.schemas import CODE, LINK
 
 
@@ -84,6 +85,42 @@ def extend_history(history: DataFrame | None, snapshots: DataFrame, dates: Seque
     return periods if history is None else history.where("valid_to IS NOT NULL").unionByName(periods)
 
 
+def targets_as_of(records: DataFrame, history: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each delivery of a record, once for every target other than 0 that its code had on the day of loading.
+
+    A delivery without one gets target 0 and the status ``unmapped``, or ``no_history`` before the first of
+    the snapshot ``dates``. Both sides are keyed by the snapshot in force, so a delivery meets only the
+    periods that apply to it, however long its code's history is.
+    """
+    deliveries = records.selectExpr("record_id", "loaded_at::date AS loaded_on", *CODE).selectExpr(
+        "*", f"{_dates_up_to(dates, 'loaded_on')} AS position"
+    )
+    last = f"if(valid_to IS NULL, {len(dates)}, {_dates_up_to(dates, 'valid_to')} - 1)"
+    periods = history.where("target_concept_id != 0").selectExpr(
+        "*", f"explode(sequence({_dates_up_to(dates, 'valid_from')}, {last})) AS position"
+    )
+    status = "CASE WHEN valid_from IS NOT NULL THEN 'mapped' WHEN position = 0 THEN 'no_history' ELSE 'unmapped' END"
+    return many_to_many_join(deliveries.distinct(), periods, [*CODE, "position"], "left", probe=deliveries).selectExpr(
+        "record_id",
+        "loaded_on",
+        *CODE,
+        "coalesce(target_concept_id, 0) AS target_concept_id",
+        "valid_from",
+        "valid_to",
+        f"{status} AS status",
+    )
+
+
+def _dates_up_to(dates: Sequence[date], day: str, passed: int = 0) -> str:
+    """SQL for the number of the ordered dates that aren't after a day: a binary search."""
+    if not dates:
+        return str(passed)
+    middle = len(dates) // 2
+    earlier = _dates_up_to(dates[:middle], day, passed)
+    later = _dates_up_to(dates[middle + 1 :], day, passed + middle + 1)
+    return f"if({day} < DATE '{dates[middle]}', {earlier}, {later})"
+
+
 def _with_position(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     return snapshots.selectExpr("*", f"array_position({_calendar(dates)}, snapshot_date)::int AS position")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +66,26 @@ def _targets(edges: DataFrame) -> DataFrame:
     return edges.where(f"relationship_id = '{MAPS_TO}'").selectExpr(
         "concept_id_1 AS concept_id", "concept_id_2 AS target_concept_id"
     )
+
+
+def vocabulary_overview(catalog: Catalog, run_date: date) -> DataFrame:
+    """Each vocabulary that is registered or has concepts: its rows, those of the run date, its concepts and edges."""
+    degrees = (
+        catalog.edges.selectExpr("stack(2, concept_id_1, true, concept_id_2, false) AS (concept_id, leaves)")
+        .groupBy("concept_id")
+        .agg(F.expr("count_if(leaves) AS leaving"), F.expr("count_if(NOT leaves) AS arriving"))
+    )
+    concepts = catalog.concept.select("vocabulary_id", "concept_id").join(degrees, "concept_id", "left")
+    registered = catalog.vocabulary.selectExpr("vocabulary_id", f"vocabulary_version <=> '{run_date}' AS is_of_today")
+    return (
+        concepts.unionByName(registered, allowMissingColumns=True)
+        .groupBy("vocabulary_id")
+        .agg(
+            F.expr("count(is_of_today) AS vocabulary_rows"),
+            F.expr("count_if(is_of_today) AS rows_dated_today"),
+            F.expr("count(concept_id) AS concept_count"),
+            F.expr("max(concept_id) AS max_concept_id"),
+            F.expr("coalesce(sum(leaving), 0) AS edges_out"),
+            F.expr("coalesce(sum(arriving), 0) AS edges_in"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.settings import SyncSettings
+from termloom.settings import SyncSettings, default_run_date
 
 
 def prune_vocabularies(vocabulary: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
@@ -36,7 +36,7 @@ def _missing_rows(vocabulary: DataFrame, mappings: DataFrame, settings: SyncSett
         "vocabulary_id",
         F.expr("vocabulary_id AS vocabulary_name"),
         F.lit(settings.marker).alias("vocabulary_reference"),
-        F.lit(settings.run_date.isoformat()).alias("vocabulary_version"),
+        F.lit((settings.run_date or default_run_date()).isoformat()).alias("vocabulary_version"),
         F.expr("0L AS vocabulary_concept_id"),
     )
 

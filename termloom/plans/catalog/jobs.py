@@ -9,11 +9,11 @@ from termloom.operators.catalog import Catalog
 from termloom.settings import DEFAULT_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import CONCEPT
-from termloom.sources.scratch import new_folder
 from termloom.sources.text_files import read_tab_separated, write_tab_separated
-from termloom.sources.warehouse import open_output, publish_table
+from termloom.sources.warehouse import open_output, publish_table, publish_with_report, publishing
 
 
+@publishing
 def relationship_purge_owned(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -23,6 +23,7 @@ def relationship_purge_owned(
     return publish_table(remaining, output, "concept_relationship")
 
 
+@publishing
 def relationship_purge_dangling(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish ``concept_relationship`` without the edges from or to a concept that doesn't exist."""
     inputs = Inputs(spark, source)
@@ -41,23 +42,26 @@ def relationship_missing_reverse(spark: SparkSession, source: Source) -> DataFra
     return repairs.missing_reverse_edges(Inputs(spark, source).edges)
 
 
+@publishing
 def duplicate_concept_collapse(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Fold local concepts with the same vocabulary, code and name into one, and deduplicate the edges.
 
     Publishes ``concept``, ``concept_relationship`` and ``folded_concepts``, which tells downstream
-    tables each folded id's survivor. Returns the edges.
+    tables each folded id's survivor. Returns ``folded_edges``: the edges with the rows behind each.
     """
     inputs, warehouse = Inputs(spark, source), open_output(spark, output)
     folded = warehouse.stage("folded_concepts", repairs.duplicate_concepts(inputs.concept, settings))
     duplicates = warehouse.load(folded)
-    warehouse.publish(
+    return publish_with_report(
+        warehouse,
+        "concept_relationship",
+        "folded_edges",
+        repairs.fold_edges(inputs.edges, duplicates),
         concept=inputs.concept.join(duplicates, "concept_id", "left_anti"),
-        concept_relationship=repairs.fold_edges(inputs.edges, duplicates),
         folded_concepts=folded,
     )
-    return warehouse.read("concept_relationship")
 
 
 def catalog_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,10 +76,12 @@ def ownership_audit(spark: SparkSession, source: Source, settings: SyncSettings
     return audits.ownership(inputs.vocabulary, inputs.concept, inputs.mappings, settings)
 
 
+@publishing
 def concept_release_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Upsert the pending releases into ``concept`` by id, and publish it with each row's ``merge_action``."""
+    """Upsert the pending releases into ``concept`` by id; ``merged_concepts`` also has each row's ``merge_action``."""
     inputs = Inputs(spark, source)
-    return publish_table(releases.merge_releases(inputs.concept, inputs.releases), output, "concept")
+    merged = releases.merge_releases(inputs.concept, inputs.releases)
+    return publish_with_report(open_output(spark, output), "concept", "merged_concepts", merged)
 
 
 def release_mapping_impact(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,11 +90,11 @@ def release_mapping_impact(spark: SparkSession, source: Source) -> DataFrame:
     return releases.mapping_impact(inputs.mappings, inputs.concept, inputs.releases, inputs.records)
 
 
+@publishing
 def concept_files_round_trip(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the concepts as tab-separated files, one folder per vocabulary, and return what they load as.
 
     ``output`` must not exist yet.
     """
-    location = output or new_folder(spark, "concept-files").location
-    write_tab_separated(Inputs(spark, source).concept, location, folder_by="vocabulary_id")
-    return read_tab_separated(spark, location, CONCEPT)
+    write_tab_separated(Inputs(spark, source).concept, output, folder_by="vocabulary_id")
+    return read_tab_separated(spark, output, CONCEPT)

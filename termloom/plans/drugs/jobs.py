@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.operators import drugs
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import DRUG_RECORD
-from termloom.sources.warehouse import publish_table
+from termloom.sources.warehouse import publish_table, publishing
 
 ORDER_LINE = ["order_id", "line_number"]
 
@@ -23,6 +23,7 @@ def ndc_normalize(spark: SparkSession, source: Source) -> DataFrame:
     return normalized.selectExpr(*ORDER_LINE, "ndc", "ndc_format", "ndc_542", "ndc11")
 
 
+@publishing
 def ndc_match_concepts(
     spark: SparkSession,
     source: Source,
@@ -65,6 +66,7 @@ def ndc_unmatched_worklist(spark: SparkSession, source: Source) -> DataFrame:
     return drugs.unmatched_worklist(inputs.drug_records, inputs.concept)
 
 
+@publishing
 def drug_record_standardize(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Take records from raw codes to standard drugs, telling reused codes apart by date.
 

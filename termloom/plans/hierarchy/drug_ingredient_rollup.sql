@@ -1,15 +1,5 @@
--- uses: converted_drug_records
-WITH RECURSIVE walk (ndc11, node) AS (
-    SELECT concept_code, concept_id_2
-    FROM concept JOIN concept_relationship e ON concept_id_1 = concept_id
-    WHERE vocabulary_id = 'NDC' AND relationship_id = 'Maps to' AND e.invalid_reason IS NULL
-    UNION
-    SELECT ndc11, concept_id_2
-    FROM walk JOIN concept_relationship ON concept_id_1 = node
-    WHERE relationship_id = 'Is a' AND invalid_reason IS NULL)
-SELECT node AS ingredient_concept_id, date_trunc('month', dispensed_at)::DATE AS month_start,
+-- uses: converted_drug_records, package_ingredients
+SELECT ingredient_concept_id, date_trunc('month', dispensed_at)::DATE AS month_start,
        count(DISTINCT (order_id, line_number)) AS line_count, count(DISTINCT person_id) AS person_count
-FROM converted_drug_records
-JOIN walk USING (ndc11)
-JOIN concept ON concept_id = node AND concept_class_id = 'Ingredient'
+FROM converted_drug_records JOIN package_ingredients USING (ndc11)
 GROUP BY 1, 2

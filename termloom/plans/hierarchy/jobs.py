@@ -8,7 +8,7 @@ from termloom.operators import hierarchy
 from termloom.settings import DEFAULT_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import LOCAL_CODE
-from termloom.sources.warehouse import open_output, publish_table
+from termloom.sources.warehouse import open_output, publish_table, publishing
 
 
 def mapping_chain_resolve(spark: SparkSession, source: Source) -> DataFrame:
@@ -17,6 +17,7 @@ def mapping_chain_resolve(spark: SparkSession, source: Source) -> DataFrame:
     return hierarchy.resolve_chains(inputs.mappings, inputs.concept, inputs.edges)
 
 
+@publishing
 def retired_target_repair(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Repoint mappings whose target was retired to its current replacement, however many steps away.
 
@@ -46,6 +47,7 @@ def relationship_cycles(spark: SparkSession, source: Source) -> DataFrame:
     return hierarchy.cycles(Inputs(spark, source).edges)
 
 
+@publishing
 def concept_ancestors(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish ``concept_ancestor``, so that a search for a broad concept finds everything below it."""
     inputs = Inputs(spark, source)
@@ -62,3 +64,11 @@ def drug_ingredient_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Roll dispensing records up from raw package codes to drug ingredients, by month."""
     inputs = Inputs(spark, source)
     return hierarchy.ingredient_rollup(inputs.drug_records, inputs.concept, inputs.edges)
+
+
+@publishing
+def drug_eras(spark: SparkSession, source: Source, output: str | None = None, max_gap_days: int = 30) -> DataFrame:
+    """Publish ``drug_era``: each person's periods of continuous exposure to each drug ingredient."""
+    inputs = Inputs(spark, source)
+    eras = hierarchy.ingredient_eras(inputs.drug_records, inputs.concept, inputs.edges, max_gap_days)
+    return publish_table(eras, output, "drug_era")

@@ -9,9 +9,10 @@ from termloom.operators import audits, cleaning, snapshots, uploads
 from termloom.settings import DEFAULT_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import MAPPING
-from termloom.sources.warehouse import open_output, publish_table
+from termloom.sources.warehouse import open_output, publish_with_report, publishing
 
 
+@publishing
 def mapping_upload_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Parse uploaded comma-separated lines into ``uploaded_mappings``; bad ones go to ``quarantined_lines``.
 
@@ -30,11 +31,12 @@ def mapping_upload_load(spark: SparkSession, source: Source, output: str | None
     return good.unionByName(bad, allowMissingColumns=True).drop("uploaded_at", "line_text")
 
 
+@publishing
 def mapping_upload_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Let each code's latest upload replace its rows, and publish ``source_to_concept_map``."""
     inputs = Inputs(spark, source)
     updated = uploads.apply_uploads(inputs.mappings, uploads.parse_lines(inputs.upload_lines))
-    return publish_table(updated, output, "source_to_concept_map")
+    return publish_with_report(open_output(spark, output), "source_to_concept_map", "mapping_origins", updated)
 
 
 def mapping_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,6 +44,7 @@ def mapping_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
     return snapshots.code_changes(Inputs(spark, source).snapshots)
 
 
+@publishing
 def mapping_history_periods(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep ``mapping_history``: from when to when each code was mapped to each target.
 
@@ -63,6 +66,7 @@ def mapping_audit(spark: SparkSession, source: Source, settings: SyncSettings =
     return audits.mapping_findings(inputs.mappings, inputs.concept, settings)
 
 
+@publishing
 def mapping_table_clean(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish ``source_to_concept_map`` without the faults that make a sync duplicate or renumber concepts.
 
@@ -70,11 +74,13 @@ def mapping_table_clean(spark: SparkSession, source: Source, output: str | None
     Rows without a code go to ``mappings_without_code``.
     """
     inputs, warehouse = Inputs(spark, source), open_output(spark, output)
-    warehouse.publish(
-        source_to_concept_map=cleaning.clean_mappings(inputs.mappings, inputs.concept),
+    return publish_with_report(
+        warehouse,
+        "source_to_concept_map",
+        "cleaned_mappings",
+        cleaning.clean_mappings(inputs.mappings, inputs.concept),
         mappings_without_code=inputs.mappings.where("source_code IS NULL"),
     )
-    return warehouse.read("source_to_concept_map")
 
 
 def mapping_edge_drift(spark: SparkSession, source: Source, settings: SyncSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import folder_name
 from termloom.operators import records, sketches, usage
-from termloom.operators.snapshots import latest_snapshot
-from termloom.settings import DEFAULT_RUN_DATE
+from termloom.operators.snapshots import extend_history, latest_snapshot, snapshot_dates, targets_as_of
+from termloom.settings import default_run_date
 from termloom.sources.inputs import Inputs, Source
-from termloom.sources.warehouse import open_output, publish_table
+from termloom.sources.warehouse import open_output, publish_table, publishing
 
 
+@publishing
 def record_standardize(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep each record's latest version, follow its mapping edges and publish it in ``standard_records``.
 
@@ -29,17 +30,20 @@ def record_standardize(spark: SparkSession, source: Source, output: str | None =
     )
 
 
+@publishing
 def record_remap_incremental(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Bring ``record_links`` up to the latest mapping snapshot by applying only the differences.
 
     The first run builds the links from ``source_to_concept_map``. The mappings that they reflect are
-    published with them, so a later run over the same records starts from there. Returns the changes.
+    published with them, so a later run starts from there. If the records have been written since, they
+    are first linked anew under those mappings. Returns the changes that the snapshot causes.
     """
     inputs, warehouse = Inputs(spark, source), open_output(spark, output)
-    if "record_links" not in warehouse.tables:
-        warehouse.publish(
-            record_links=records.record_links(inputs.records, inputs.mappings), linked_mappings=inputs.mappings
-        )
+    stamp = inputs.stamp("source_records")
+    if warehouse.notes.get("linked_records") != stamp:
+        linked = warehouse.tables.get("linked_mappings") or warehouse.stage("linked_mappings", inputs.mappings)
+        links = warehouse.stage("record_links", records.record_links(inputs.records, warehouse.load(linked)))
+        warehouse.commit({"record_links": links, "linked_mappings": linked}, {"linked_records": stamp})
     newest = latest_snapshot(inputs.snapshots)
     changes = warehouse.stage(
         "record_link_changes", records.link_changes(inputs.records, warehouse.read("linked_mappings"), newest)
@@ -52,6 +56,18 @@ def record_remap_incremental(spark: SparkSession, source: Source, output: str |
     return warehouse.read("record_link_changes")
 
 
+@publishing
+def record_targets_as_of(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Map each record with the mappings that were valid on the day it was loaded, to reproduce past loads.
+
+    The periods of validity are worked out from ``mapping_archive`` and published as ``archive_history``.
+    """
+    inputs = Inputs(spark, source)
+    dates = snapshot_dates(inputs.archive)
+    history = publish_table(extend_history(None, inputs.archive, dates), output, "archive_history")
+    return targets_as_of(inputs.records, history, dates)
+
+
 def mapping_coverage_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Track how much of each facility's data has a standard target, by vocabulary and month."""
     inputs = Inputs(spark, source)
@@ -65,11 +81,11 @@ def unmapped_code_worklist(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dormant_mappings(
-    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, idle_days: int = 180
+    spark: SparkSession, source: Source, run_date: date | None = None, idle_days: int = 180
 ) -> DataFrame:
     """Find mapped codes that the records never used or no longer use, as candidates for retirement."""
     inputs = Inputs(spark, source)
-    return usage.dormant_codes(inputs.mappings, inputs.records, run_date, idle_days)
+    return usage.dormant_codes(inputs.mappings, inputs.records, run_date or default_run_date(), idle_days)
 
 
 def mapping_unit_mismatch(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,6 +94,7 @@ def mapping_unit_mismatch(spark: SparkSession, source: Source) -> DataFrame:
     return usage.unit_mismatches(inputs.records, inputs.mappings)
 
 
+@publishing
 def shareable_concept_counts(
     spark: SparkSession, source: Source, output: str | None = None, smallest_group: int = 5
 ) -> DataFrame:
@@ -87,6 +104,7 @@ def shareable_concept_counts(
     return publish_table(counts, output, "concept_counts")
 
 
+@publishing
 def approx_persons_per_target(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish ``person_sketches`` by target and facility, and estimate distinct persons from them alone."""
     inputs = Inputs(spark, source)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from termloom.operators import submissions
 from termloom.sources.inputs import Inputs, Source
-from termloom.sources.warehouse import open_output, publish_table
+from termloom.sources.warehouse import open_output, publish_table, publishing
 
 
+@publishing
 def mapping_submission_check(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Require a source value and a standard concept of each submission.
 
@@ -28,6 +29,7 @@ def mapping_submission_check(spark: SparkSession, source: Source, output: str |
     return accepted.union(rejected).selectExpr("submission_id", "source_value", "concept_id", "status")
 
 
+@publishing
 def submission_consensus(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish ``mapping_knowledge_base``: for each source value, the standard concept that most sites chose."""
     inputs = Inputs(spark, source)
@@ -46,6 +48,7 @@ def submission_site_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     return submissions.site_scorecard(inputs.submissions, inputs.concept)
 
 
+@publishing
 def submission_adopt_mappings(
     spark: SparkSession, source: Source, output: str | None = None, min_votes: int = 2
 ) -> DataFrame:
@@ -63,6 +66,7 @@ def submission_adopt_mappings(
     return warehouse.read("adopted_mappings")
 
 
+@publishing
 def mapping_contribution_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the site's own mappings as a ``contribution`` for other sites, with usage counts but no persons."""
     inputs = Inputs(spark, source)

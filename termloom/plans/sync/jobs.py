@@ -13,11 +13,12 @@ from termloom.plans.sync.run import SyncRun
 from termloom.settings import DEFAULT_SETTINGS, SAFE_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import EDGE_KEY
-from termloom.sources.warehouse import Warehouse, open_output, publish_table
+from termloom.sources.warehouse import Warehouse, open_output, publish_table, publishing
 
 log = logging.getLogger(__name__)
 
 
+@publishing
 def sync_all(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -33,6 +34,7 @@ def sync_all(
     return summaries.owned_mappings(run.finish(), settings)
 
 
+@publishing
 def sync_with_safe_settings(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = SAFE_SETTINGS
 ) -> DataFrame:
@@ -45,6 +47,7 @@ def sync_with_safe_settings(
     return relationships.mapping_edges(run.finish().concept, run.mappings, settings, *shown).select(*EDGE_KEY, *shown)
 
 
+@publishing
 def sync_keep_hand_made_edges(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -57,6 +60,7 @@ def sync_keep_hand_made_edges(
     return warehouse.read("hand_made_edges")
 
 
+@publishing
 def sync_resume_after_stop(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -76,6 +80,7 @@ def sync_resume_after_stop(
     return summaries.local_concept_degrees(new_attempt().finish(), settings)
 
 
+@publishing
 def release_upgrade_sync(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -87,6 +92,7 @@ def release_upgrade_sync(
     return summaries.owned_concept_targets(run.finish(), settings)
 
 
+@publishing
 def vocabulary_sync(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -95,6 +101,7 @@ def vocabulary_sync(
     return publish_table(sync_vocabularies(inputs.vocabulary, inputs.mappings, settings), output, "vocabulary")
 
 
+@publishing
 def concept_sync(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -115,6 +122,7 @@ def concept_sync(
     return warehouse.read("concept")
 
 
+@publishing
 def relationship_rebuild(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

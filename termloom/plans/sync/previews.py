@@ -11,7 +11,7 @@ from termloom.plans.sync.jobs import relationship_rebuild
 from termloom.settings import DEFAULT_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.scratch import new_folder
-from termloom.sources.warehouse import publish_table
+from termloom.sources.warehouse import publish_table, publishing
 
 
 def sync_change_report(spark: SparkSession, source: Source, settings: SyncSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -33,6 +33,7 @@ def sync_rerun_churn(spark: SparkSession, source: Source, settings: SyncSettings
     return previews.churn(before.concept, before.edges, after.concept, after.edges)
 
 
+@publishing
 def sync_lost_edges(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -42,6 +43,7 @@ def sync_lost_edges(
     return publish_table(lost, output, "lost_edges")
 
 
+@publishing
 def concept_id_crosswalk(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

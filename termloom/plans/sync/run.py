@@ -63,14 +63,12 @@ class SyncRun:
 
         ``with_releases`` merges the table ``concept_release`` into the concepts first.
         """
-        # Mappings without their codes or descriptions would match nothing and delete every owned concept.
-        inputs.require_columns("source_to_concept_map")
         deliveries = ["source_to_concept_map", "concept_release"] if with_releases else ["source_to_concept_map"]
         request = digest(settings, keep_hand_made_edges, inputs.stamp(*deliveries))
-        stored = inputs.holder("concept").table("concept")
-        # A run that publishes where it reads finds its own result as input once it has finished.
-        reads_own_result = stored == output.tables.get("concept") and stored.made_by.startswith(request)
-        run_id = stored.made_by if reads_own_result else request + digest(inputs.stamp(*CATALOG_TABLES))
+        # A run that publishes where it reads finds its own result as input, until a job changes one of the tables.
+        finished, read = _run_behind(output), [*map(inputs.stamp, CATALOG_TABLES)]
+        reads_own_result = finished.startswith(request) and read == [*map(output.stamp, CATALOG_TABLES)]
+        run_id = finished if reads_own_result else request + digest(read)
         run = cls(Catalog.load(inputs.read), inputs.mappings, output, settings, run_id, keep_hand_made_edges)
         if with_releases and not run.is_published:
             upgraded = materialize(upgrade_concepts(run.catalog.concept, inputs.releases))
@@ -79,7 +77,7 @@ class SyncRun:
 
     @property
     def is_published(self) -> bool:
-        return self.output.table("concept").made_by == self.run_id
+        return _run_behind(self.output) == self.run_id
 
     def write_concepts(self) -> DataFrame:
         """Check the keys, and stage the vocabularies, the change set and the concepts."""
@@ -134,6 +132,12 @@ class SyncRun:
         return self.output.load(self._staged[name])
 
 
+def _run_behind(warehouse: Warehouse) -> str:
+    """The id of the run that made all three current catalog tables, or the empty text if no single run did."""
+    makers = {warehouse.tables[name].made_by if name in warehouse.tables else "" for name in CATALOG_TABLES}
+    return makers.pop() if len(makers) == 1 else ""
+
+
 def digest(*facts: object) -> str:
     """A short name for a combination of settings and input versions."""
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:12]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.operators import concepts, relationships, vocabularies
 from termloom.settings import DEFAULT_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
-from termloom.sources.warehouse import publish_table
+from termloom.sources.warehouse import publish_table, publishing
 
 
 def next_concept_id(spark: SparkSession, source: Source, settings: SyncSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -68,6 +68,7 @@ def concept_updates(spark: SparkSession, source: Source, settings: SyncSettings
     return concepts.concept_updates(wanted, inputs.concept, settings)
 
 
+@publishing
 def concept_changeset(
     spark: SparkSession, source: Source, output: str | None = None, settings: SyncSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

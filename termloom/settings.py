@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+import os
+from dataclasses import dataclass
 from datetime import date
 
 # Concept ids from here upward are reserved for a site's own concepts.
 LOCAL_ID_FLOOR = 2_000_000_000
+# A scheduler that repeats a past run, or a test, names the day in this environment variable, as yyyy-mm-dd.
+RUN_DATE_VARIABLE = "TERMLOOM_RUN_DATE"
+
+
+def default_run_date() -> date:
+    """Today, unless the environment names another day."""
+    named = os.environ.get(RUN_DATE_VARIABLE)
+    return date.fromisoformat(named) if named else date.today()
 
 
 @dataclass(frozen=True)
@@ -17,7 +26,7 @@ class SyncSettings:
         marker: The ``vocabulary_reference`` of vocabulary rows that the sync writes and may delete.
         prefix: Concepts whose vocabulary id starts like this are owned: the sync may delete them.
         id_floor: The lowest id for a new concept. Raise it to reserve ids.
-        run_date: The version given to newly registered vocabularies.
+        run_date: The version given to newly registered vocabularies; by default, ``default_run_date()``.
         valid_start: Start of validity of generated concepts and edges.
         valid_end: End of validity of generated concepts and edges.
         reverse_label: The label of the edge from a target back to its local concept.
@@ -31,7 +40,7 @@ class SyncSettings:
     marker: str = "CH generated"
     prefix: str = "CH_"
     id_floor: int = LOCAL_ID_FLOOR
-    run_date: date = field(default_factory=date.today)
+    run_date: date | None = None
     valid_start: date = date(1970, 1, 1)
     valid_end: date = date(2099, 12, 31)
     reverse_label: str = "Maps from"
@@ -44,15 +53,10 @@ class SyncSettings:
             raise ValueError(f"prefix {self.prefix!r} would let the sync delete from every vocabulary")
 
 
-# Jobs called from Python never read the clock, so equal calls give equal results. This is the day
-# they assume unless told otherwise; the command line passes today's date.
-DEFAULT_RUN_DATE = date(2024, 9, 27)
-
-DEFAULT_SETTINGS = SyncSettings(run_date=DEFAULT_RUN_DATE)
+DEFAULT_SETTINGS = SyncSettings()
 
 # Recommended for new sites: nothing is owned by accident and repeated mappings multiply nothing.
-SAFE_SETTINGS = replace(
-    DEFAULT_SETTINGS,
+SAFE_SETTINGS = SyncSettings(
     id_floor=3_000_000_000,
     reverse_label="Mapped from",
     literal_prefix=True,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
@@ -45,9 +46,28 @@ class Folder:
         return "/".join(status.getPath().toString().split("/")[-depth:]) if status else None
 
     def stamp(self, name: str) -> str:
-        """Text that changes when the file or folder is written again. It reads no data."""
+        """Text that changes when the file or folder is written again, but not when it is moved. It reads no data."""
         last = self._last_status(f"{name}/*") or self._fs.getFileStatus(self._hadoop_path(name))
-        return f"{last.getPath().toString()} {last.getModificationTime()} {self.size(name)}"
+        return f"{last.getPath().getName()} {last.getModificationTime()} {self.size(name)}"
+
+    def data_files(self, name: str) -> Iterator[tuple[str, int]]:
+        """The name and size of a file, or of each file below a folder that Spark doesn't take for hidden."""
+        status = self._fs.getFileStatus(self._hadoop_path(name))
+        if status.isFile():
+            yield name, status.getLen()
+            return
+        for entry in self._fs.listStatus(status.getPath()):
+            if not (child := entry.getPath().getName()).startswith(("_", ".")):
+                below = f"{name}/{child}"
+                yield from [(below, entry.getLen())] if entry.isFile() else self.data_files(below)
+
+    def parquet_columns(self, name: str) -> set[str]:
+        """The lower-case columns of a Parquet file, from its footer and its partition folders. It starts no job."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._fs.getConf(), self._hadoop_path(name))
+        fields = footer.getFileMetaData().getSchema().getFields()
+        partitions = [part.partition("=")[0] for part in name.split("/") if "=" in part]
+        return {column.lower() for column in [*(field.getName() for field in fields.toArray()), *partitions]}
 
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._hadoop_path(name))

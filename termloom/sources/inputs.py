@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.sources import schemas
+from termloom.sources.catalog_schema import CatalogSchema
 from termloom.sources.warehouse import Warehouse
 
-# One folder of tables, or several that are searched in order.
+# A folder of tables or ``schema:NAME`` for a schema of the session's catalog, or several that are searched in order.
 Source = str | Sequence[str]
+SCHEMA_PREFIX = "schema:"
+
+# A sync deletes what these tables don't mention, so every one of their files is checked, not just the first.
+FULL_MAPPING_TABLES = ("source_to_concept_map", "mapping_snapshots")
 
 
 def _declared(name: str) -> cached_property[DataFrame]:
@@ -32,6 +37,7 @@ class Inputs:
     releases = _declared("concept_release")
     mappings = _declared("source_to_concept_map")
     snapshots = _declared("mapping_snapshots")
+    archive = _declared("mapping_archive")
     upload_lines = _declared("mapping_upload_lines")
     local_codes = _declared("local_codes")
     submissions = _declared("submissions")
@@ -41,29 +47,31 @@ class Inputs:
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         self.locations = [str(source)] if isinstance(source, (str, PathLike)) else [*map(str, source)]
-        self._folders = [Warehouse(spark, location) for location in self.locations]
+        self._holders = [_open(spark, location) for location in self.locations]
 
-    def holder(self, name: str) -> Warehouse:
-        """The folder that a table comes from."""
-        for warehouse in self._folders:
-            if warehouse.has(name):
-                return warehouse
-        searched = ", ".join(warehouse.location for warehouse in self._folders)
-        raise FileNotFoundError(f"no table {name} in {searched}")
+    def holder(self, name: str) -> Warehouse | CatalogSchema:
+        """The folder or schema that a table comes from."""
+        for holder in self._holders:
+            if holder.has(name):
+                return holder
+        raise FileNotFoundError(f"no table {name} in {', '.join(self.locations)}")
 
-    def read(self, name: str, schema: Mapping[str, str] | None = None) -> DataFrame:
-        warehouse = self.holder(name)
-        return warehouse.load(warehouse.table(name), schema or schemas.TABLES[name])
+    def read(self, name: str) -> DataFrame:
+        self.require_columns(name)
+        return self.holder(name).read(name, schemas.TABLES[name])
 
     def require_columns(self, name: str) -> None:
-        """Raise if a table's files lack a declared column, which Spark would read as all null."""
-        warehouse = self.holder(name)
-        stored = self.spark.read.parquet(*map(warehouse.folder.path, warehouse.table(name).parts))
-        if missing := set(schemas.TABLES[name]) - {column.lower() for column in stored.columns}:
-            raise ValueError(f"{name} in {warehouse.location} lacks {', '.join(sorted(missing))}")
+        """Raise if a table lacks a declared column, which Spark would read as all null."""
+        holder = self.holder(name)
+        stored = holder.columns(name, files=None if name in FULL_MAPPING_TABLES else 1)
+        if stored is not None and (missing := schemas.TABLES[name].keys() - stored):
+            raise ValueError(f"{name} in {holder.location} lacks {', '.join(sorted(missing))}")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The plain table ``name.parquet`` as a stream of the files that are, and come to be, in it."""
+        if isinstance(self.holder(name), CatalogSchema):
+            raise ValueError(f"a stream reads {name} from a folder of files, not from a schema")
+        self.require_columns(name)
         reader = self.spark.readStream.schema(schemas.ddl(schemas.TABLES[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -73,5 +81,10 @@ class Inputs:
 
     def stamp(self, *names: str) -> list[str]:
         """Text that changes whenever one of these tables is written again."""
-        holders = {name: self.holder(name) for name in names}
-        return [holder.folder.stamp(part) for name, holder in holders.items() for part in holder.table(name).parts]
+        return [part for name in names for part in self.holder(name).stamp(name)]
+
+
+def _open(spark: SparkSession, location: str) -> Warehouse | CatalogSchema:
+    if location.startswith(SCHEMA_PREFIX):
+        return CatalogSchema(spark, location.removeprefix(SCHEMA_PREFIX))
+    return Warehouse(spark, location)

@@ -89,6 +89,7 @@ TABLES = {
     "concept_release": {**CONCEPT, "release_date": "date"},
     "source_to_concept_map": MAPPING,
     "mapping_snapshots": {"snapshot_date": "date", **MAPPING},
+    "mapping_archive": {"snapshot_date": "date", **MAPPING},
     "mapping_upload_lines": UPLOAD_LINE,
     "local_codes": LOCAL_CODE,
     "submissions": SUBMISSION,

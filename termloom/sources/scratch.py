@@ -9,8 +9,8 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
@@ -19,6 +19,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.session import configured
 from termloom.sources.files import OwnFolder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,9 +29,8 @@ _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
+    if named := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return named
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _local_root()
@@ -66,18 +66,24 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def without_leftovers(build: Callable[[], DataFrame]) -> DataFrame:
+    """Build a DataFrame, then remove the scratch folders made on the way, except those that it reads."""
+    with scratch_scope():
+        made, result = _made_in_scope.get(), build()
+        files = " ".join(result.inputFiles()) if made else ""
+        needed = [folder for folder in made if folder.location.rpartition("/")[2] in files]
+        for folder in needed:
+            made.remove(folder)
+    _made_in_scope.get([]).extend(needed)
+    return result
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees the shuffle files of a write when it ends, not at some later garbage collection.
 
     A chain of stored steps then needs the disk of its largest shuffle instead of their sum.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return configured(spark, SHUFFLE_CLEANUP, "true")
 
 
 @dataclass(frozen=True)

@@ -13,9 +13,10 @@ a job may publish into the folder that it reads.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial, wraps
+from itertools import islice
 from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
@@ -25,16 +26,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from termloom.session import run_together
 from termloom.sources import schemas
 from termloom.sources.files import Folder
-from termloom.sources.scratch import new_folder
+from termloom.sources.scratch import new_folder, without_leftovers
 
 
 @dataclass(frozen=True)
 class Table:
-    """Written files of a table: their folders, oldest first, and the run that made them."""
+    """Written files of a table: their folders, oldest first, and the run that made them.
+
+    ``hides`` is the stamp that the plain table of the same name, if any, had when this one was published.
+    """
 
     parts: list[str]
     schema: dict[str, str]
     made_by: str = ""
+    hides: str | None = field(default=None, compare=False)
+
+
+class HiddenDeliveryError(RuntimeError):
+    """A plain table was written after a job had published a table of its name, so it is unclear which counts."""
 
 
 class Warehouse:
@@ -43,6 +52,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._is_latest = version is None
         self.version = self._latest_version() if version is None else version
         current = self.folder.read_json(_version_file(self.version)) if self.version else {}
         self.tables = {name: Table(**table) for name, table in current.get("tables", {}).items()}
@@ -56,11 +66,37 @@ class Warehouse:
         return name in self.tables or self.folder.exists(f"{name}.parquet")
 
     def table(self, name: str) -> Table:
-        """The published table of this name, else the plain one."""
-        return self.tables.get(name) or Table([f"{name}.parquet"], schemas.TABLES[name])
-
-    def read(self, name: str) -> DataFrame:
-        return self.load(self.table(name))
+        """The published table of this name, else the plain one. Raises if the plain one has changed since."""
+        published = self.tables.get(name)
+        if published is None:
+            return Table([f"{name}.parquet"], schemas.TABLES[name])
+        if self._is_latest and published.hides is not None and self._plain_stamp(name) not in ("", published.hides):
+            raise HiddenDeliveryError(
+                f"{self.folder.path(name)}.parquet has changed since {name} was published there;"
+                f" choose one with Warehouse.settle({name!r}, take_delivery=True or False)"
+            )
+        return published
+
+    def settle(self, name: str, take_delivery: bool) -> None:
+        """Let either the plain table or the published one count from now on."""
+        if take_delivery:
+            del self.tables[name]
+        self.commit({} if take_delivery else {name: self.tables[name]})
+
+    def read(self, name: str, schema: Mapping[str, str] | None = None) -> DataFrame:
+        return self.load(self.table(name), schema)
+
+    def columns(self, name: str, files: int | None = 1) -> set[str] | None:
+        """The columns that a table has; for a plain one, in so many of its files or else all. None without files."""
+        if name in self.tables:
+            return set(self.tables[name].schema)
+        plain_files = islice(self.folder.data_files(f"{name}.parquet"), files)
+        found = [self.folder.parquet_columns(file) for file, _ in plain_files]
+        return set.intersection(*found) if found else None
+
+    def stamp(self, name: str) -> list[str]:
+        """Text that changes whenever the table is written again."""
+        return [f"{self.folder.uri(part)} {self.folder.stamp(part)}" for part in self.table(name).parts]
 
     def load(self, table: Table, schema: Mapping[str, str] | None = None) -> DataFrame:
         """The rows of a published or staged table."""
@@ -95,7 +131,7 @@ class Warehouse:
 
         Raises ``FileExistsError`` if another writer has published since this folder was opened.
         """
-        tables = {**self.tables, **staged}
+        tables = self.tables | {name: replace(table, hides=self._plain_stamp(name)) for name, table in staged.items()}
         notes = {**self.notes, **(notes or {})}
         content = {"tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes}
         self.folder.create_json(_version_file(self.version + 1), content)
@@ -107,6 +143,9 @@ class Warehouse:
         written = run_together(self.spark, [partial(self.stage, *table) for table in unwritten.items()])
         self.commit({**tables, **dict(zip(unwritten, written))})
 
+    def _plain_stamp(self, name: str) -> str:
+        return self.folder.stamp(f"{name}.parquet") if self.folder.exists(f"{name}.parquet") else ""
+
     def _latest_version(self) -> int:
         latest = self.folder.last_match("_versions/*.json")
         return int(PurePosixPath(latest).stem) if latest else 0
@@ -121,6 +160,26 @@ def open_output(spark: SparkSession, output: str | None) -> Warehouse:
     return Warehouse(spark, output or new_folder(spark, "output").location)
 
 
+def publishing(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job that writes to ``output``, so that it removes its scratch tables when it has done so."""
+
+    @wraps(job)
+    def run(spark: SparkSession, source: Any, output: str | None = None, *options: Any, **named: Any) -> DataFrame:
+        output = output or new_folder(spark, "output").location
+        return without_leftovers(partial(job, spark, source, output, *options, **named))
+
+    return run
+
+
+def publish_with_report(
+    warehouse: Warehouse, name: str, report: str, rows: DataFrame, **more: DataFrame | Table
+) -> DataFrame:
+    """Publish ``rows`` as a ``report``, and only their declared columns as the table ``name``. Returns the report."""
+    staged = warehouse.stage(report, rows)
+    warehouse.publish(**{name: warehouse.load(staged, schemas.TABLES[name]), report: staged}, **more)
+    return warehouse.read(report)
+
+
 def publish_table(
     rows: DataFrame, output: str | None, name: str, partition_by: Sequence[str] | None = None
 ) -> DataFrame:

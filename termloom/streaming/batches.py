@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termloom.sources.scratch import scratch_scope
+from termloom.sources.scratch import materialize, scratch_scope
 from termloom.sources.warehouse import Table, Warehouse
 
 # Parts of a table are merged once this many of a similar size have gathered.
 PARTS_PER_MERGE = 4
+# An upsert also rewrites a table's files below this size, once there are this many of them.
+SMALL_FILE_BYTES = 2**20
+SMALL_FILES_PER_MERGE = 64
 
 
 def process_batches(
@@ -54,16 +58,14 @@ def process_batches(
 class GrowingTable:
     """A table to which each micro-batch adds a part, at a cost that depends on the batch alone.
 
-    ``merge`` turns the rows of several parts into the current rows: for an upsert it lets the newest
-    version of a key win, and without it the table is append-only. Parts of a similar size are
-    merged as they gather, so n batches leave about log n parts and rewrite a row as often.
+    Parts of a similar size are merged as they gather, so n batches leave about log n parts and
+    rewrite a row as often.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def add(self, warehouse: Warehouse, rows: DataFrame) -> Table:
-        """Stage the table with ``rows``, on which ``merge`` must have no effect, as its newest part."""
+        """Stage the table with ``rows`` as its newest part."""
         return self.attach(warehouse, warehouse.stage(self.name, rows))
 
     def attach(self, warehouse: Warehouse, newest: Table) -> Table:
@@ -74,12 +76,42 @@ class GrowingTable:
         sizes = [warehouse.folder.size(part) for part in parts]
         for first in range(len(parts) - PARTS_PER_MERGE + 1):
             if sizes[first] <= sum(sizes[first + 1 :]):
-                merged = self.merge(warehouse.load(Table(parts[first:], newest.schema)))
+                merged = warehouse.load(Table(parts[first:], newest.schema))
                 parts[first:] = warehouse.stage(self.name, merged).parts
                 break
         return Table(parts, newest.schema)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current rows."""
-        rows = warehouse.read(self.name)
-        return self.merge(rows) if len(warehouse.tables[self.name].parts) > 1 else rows
+        return warehouse.read(self.name)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that always holds just the current rows of each key, so that any reader gets them.
+
+    A micro-batch reads the key columns to find the files that hold one of its keys, and rewrites only
+    these. ``merge`` turns their rows and the batch's into the current rows. Null keys are equal.
+    """
+
+    name: str
+    key: Sequence[str]
+    merge: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, warehouse: Warehouse, rows: DataFrame) -> Table:
+        """Stage the table with ``rows``, on which ``merge`` alone must have no effect, merged in."""
+        if self.name not in warehouse.tables:
+            return warehouse.stage(self.name, rows)
+        stored, rows = warehouse.tables[self.name], materialize(rows)
+        key = F.xxhash64(*self.key).alias("key")
+        hits = warehouse.load(stored).select(key, "_metadata.file_name").join(rows.select(key), "key", "left_semi")
+        touched = {name for (name,) in hits.select("file_name").distinct().collect()}
+        files = {file: size for part in stored.parts for file, size in warehouse.folder.data_files(part)}
+        rewritten = {file for file in files if file.rpartition("/")[2] in touched}
+        if len(small := {file for file, size in files.items() if size < SMALL_FILE_BYTES}) >= SMALL_FILES_PER_MERGE:
+            rewritten |= small
+        earlier = warehouse.load(Table(sorted(rewritten), stored.schema))
+        merged = warehouse.stage(self.name, self.merge(earlier.unionByName(rows)))
+        return Table([*(file for file in files if file not in rewritten), *merged.parts], stored.schema)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        return warehouse.read(self.name)

@@ -10,13 +10,14 @@ from termloom.operators.drugs import lowest_package_ids
 from termloom.operators.joins import skew_join
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.scratch import materialize
-from termloom.sources.warehouse import Table, open_output
+from termloom.sources.warehouse import Table, open_output, publishing
 from termloom.streaming.batches import GrowingTable, process_batches
 
 MATCHED = GrowingTable("drug_records_matched")
 TO_REVIEW = GrowingTable("drug_records_to_review")
 
 
+@publishing
 def stream_ndc_match(
     spark: SparkSession,
     source: Source,

@@ -15,25 +15,31 @@ from termloom.operators.records import latest_versions, newest_first
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import CODE
 from termloom.sources.scratch import materialize
-from termloom.sources.warehouse import Table, Warehouse, open_output
-from termloom.streaming.batches import GrowingTable, process_batches
+from termloom.sources.warehouse import Table, Warehouse, open_output, publishing
+from termloom.streaming.batches import KeyedTable, process_batches
 
 # A record's current version is the greatest in these columns.
 VERSION = ["loaded_at", *CODE, "person_id"]
 
 
 def _current_rows(mapped: DataFrame) -> DataFrame:
-    """The rows of each record's current version. A record has one version per stored part at most."""
+    """The rows of each record's current version. A record has two at most, one stored and one new."""
     ranked = mapped.selectExpr("*", f"rank() OVER ({newest_first(VERSION)}) AS age")
     return ranked.where("age = 1").drop("age").distinct()
 
 
-MAPPED_RECORDS = GrowingTable("mapped_records", _current_rows)
-ALERTS = GrowingTable("unmapped_code_alerts")
+def _earliest_dates(alerts: DataFrame) -> DataFrame:
+    """One alert per code. Further records can only move its dates back."""
+    return alerts.groupBy(*CODE).agg(F.expr("min(first_seen) AS first_seen"), F.expr("min(alerted_on) AS alerted_on"))
+
+
+MAPPED_RECORDS = KeyedTable("mapped_records", ["record_id"], _current_rows)
+ALERTS = KeyedTable("unmapped_code_alerts", CODE, _earliest_dates)
 DAILY_RATES = "daily_unmapped_rates"
 SIGHTINGS = "unmapped_code_sightings"
 
 
+@publishing
 def stream_record_upsert(
     spark: SparkSession,
     source: Source,
@@ -51,13 +57,14 @@ def stream_record_upsert(
     def stage(batch: DataFrame) -> dict[str, Table]:
         mapped = many_to_many_join(latest_versions(batch, VERSION), links, CODE, "left", probe=batch)
         rows = mapped.selectExpr("record_id", "coalesce(target_concept_id, 0) AS target_concept_id", *VERSION)
-        return {MAPPED_RECORDS.name: MAPPED_RECORDS.add(warehouse, rows)}
+        return {MAPPED_RECORDS.name: MAPPED_RECORDS.upsert(warehouse, rows)}
 
     stream = inputs.stream("source_records", files_per_batch).selectExpr("record_id", *VERSION)
     process_batches(stream, warehouse, "record_upsert", stage, poll_seconds)
     return MAPPED_RECORDS.read(warehouse).drop("loaded_at")
 
 
+@publishing
 def stream_unmapped_daily_rate(
     spark: SparkSession,
     source: Source,
@@ -97,6 +104,7 @@ def stream_unmapped_daily_rate(
     return warehouse.read(DAILY_RATES)
 
 
+@publishing
 def stream_unmapped_code_alerts(
     spark: SparkSession,
     source: Source,
@@ -107,18 +115,16 @@ def stream_unmapped_code_alerts(
 ) -> DataFrame:
     """Append to ``unmapped_code_alerts``, once per code, when an unmapped code has been in enough records.
 
-    Until then the job remembers the code's few records in ``unmapped_code_sightings``. An alert is
-    never revised, so its dates are exact only if the files arrive in ``loaded_at`` order.
+    The job remembers each unmapped code's earliest few records in ``unmapped_code_sightings``. If a file
+    with earlier loads comes late, the dates of the code's one alert are corrected, so the order of the
+    files doesn't matter.
     """
     inputs, warehouse = Inputs(spark, source), open_output(spark, output)
     mapped = materialize(mapped_codes(inputs.mappings).selectExpr(*CODE))
     code = f"PARTITION BY {', '.join(CODE)}"
 
     def stage(batch: DataFrame) -> dict[str, Table]:
-        watched = skew_join(batch, _with_stored(mapped, warehouse, ALERTS.name), CODE, "left_anti")
-        if SIGHTINGS in warehouse.tables:
-            waiting = warehouse.read(SIGHTINGS).where(f"records < {min_records:d}")
-            watched = watched.unionByName(waiting.drop("records"))
+        watched = _with_stored(skew_join(batch, mapped, CODE, "left_anti"), warehouse, SIGHTINGS)
         # Spark applies the limit within each task first, so a hot code sends a few rows per task.
         earliest = (
             watched.groupBy(*CODE, "record_id")
@@ -134,7 +140,8 @@ def stream_unmapped_code_alerts(
             .groupBy(*CODE)
             .agg(F.expr("min(loaded_at)::date AS first_seen"), F.expr("max(loaded_at)::date AS alerted_on"))
         )
-        return {SIGHTINGS: sightings, ALERTS.name: ALERTS.add(warehouse, alerts)}
+        news = alerts.subtract(ALERTS.read(warehouse)) if ALERTS.name in warehouse.tables else alerts
+        return {SIGHTINGS: sightings, ALERTS.name: ALERTS.upsert(warehouse, news)}
 
     stream = inputs.stream("source_records", files_per_batch).where(HAS_CODE)
     process_batches(stream.selectExpr(*CODE, "record_id", "loaded_at"), warehouse, "code_alerts", stage, poll_seconds)

@@ -17,13 +17,14 @@ from termloom.plans.sync.run import SyncRun, digest
 from termloom.settings import DEFAULT_SETTINGS, SyncSettings
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.schemas import MAPPING
-from termloom.sources.warehouse import Table, Warehouse, open_output
+from termloom.sources.warehouse import Table, Warehouse, open_output, publishing
 from termloom.streaming.batches import GrowingTable, process_batches
 
 # Each snapshot is gathered in a table that has this name followed by the date.
 RECEIVED = "mappings_of_"
 
 
+@publishing
 def stream_snapshot_sync(
     spark: SparkSession,
     source: Source,
@@ -68,6 +69,7 @@ class SnapshotFeed:
 
     def receive(self, batch: DataFrame) -> dict[str, Table]:
         """Add a micro-batch's rows to the snapshots that they belong to."""
+        self.inputs.require_columns("mapping_snapshots")
         days = [day.isoformat() for day in snapshot_dates(batch)]
         if days and self.runs and days[0] <= max(self.runs):
             raise ValueError(f"rows of snapshot {days[0]} arrived after snapshot {max(self.runs)} was synced")

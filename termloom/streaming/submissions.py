@@ -10,8 +10,8 @@ from termloom.operators.submissions import check_submissions
 from termloom.session import run_together
 from termloom.sources.inputs import Inputs, Source
 from termloom.sources.scratch import materialize
-from termloom.sources.warehouse import Table, open_output
-from termloom.streaming.batches import GrowingTable, process_batches
+from termloom.sources.warehouse import Table, open_output, publishing
+from termloom.streaming.batches import GrowingTable, KeyedTable, process_batches
 
 
 def _latest_per_site_and_value(submissions: DataFrame) -> DataFrame:
@@ -25,10 +25,11 @@ def _latest_per_site_and_value(submissions: DataFrame) -> DataFrame:
     )
 
 
-SITE_MAPPINGS = GrowingTable("site_mappings", _latest_per_site_and_value)
+SITE_MAPPINGS = KeyedTable("site_mappings", ["site_name", "value_key"], _latest_per_site_and_value)
 QUARANTINE = GrowingTable("quarantined_submissions")
 
 
+@publishing
 def stream_submission_intake(
     spark: SparkSession,
     source: Source,
@@ -50,7 +51,7 @@ def stream_submission_intake(
         current, rejected = run_together(
             spark,
             [
-                lambda: SITE_MAPPINGS.add(warehouse, _latest_per_site_and_value(accepted)),
+                lambda: SITE_MAPPINGS.upsert(warehouse, _latest_per_site_and_value(accepted)),
                 lambda: QUARANTINE.add(warehouse, checked.where("status != 'ok'")),
             ],
         )

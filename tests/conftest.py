@@ -4,6 +4,10 @@ from pathlib import Path
 import pytest
 
 from termloom.session import start_session
+from termloom.settings import RUN_DATE_VARIABLE
+
+# The day on which the sample tables were taken. The SQL statements assume it too.
+os.environ[RUN_DATE_VARIABLE] = "2024-09-27"
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +18,7 @@ def spark(tmp_path_factory):
         # On small tables the optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -36,4 +41,6 @@ def shuffling_spark(spark):
 @pytest.fixture(scope="session")
 def sample():
     """A folder with a realistic sample of all tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -25,6 +25,8 @@ DRUG_CODES = [
 START = datetime(2024, 3, 3, 2, 30)
 TIMES = [START + timedelta(hours=hours) for hours in (0, 1, 167, 168, 169, 660, 684, 5000, -9000)]
 DAYS = [None, date(1, 1, 1), date(2024, 3, 3), date(2024, 3, 10), date(2024, 3, 30), date(9999, 12, 31)]
+# Some records are loaded before the first of these days, and some on one of them.
+ARCHIVE_DAYS = [TIMES[3].date() + timedelta(days=days) for days in (0, 1, 22, 90, 2000)]
 FIELDS = ["A", '"A"', "007", "CH_LAB", "", '""', '"a,b"', '"a""b"', '""""', " x ", "NULL", "\\", "l\nm"]
 BROKEN_LINES = [None, "", "\r", "a,b,c", "a,b,c,1,", 'a,b,"c,1', 'a,b"b,c,1', 'a,"b"b,c,1', ' "a",b,c,1', "a,b,c,1\r\r"]
 TARGET_FIELDS = ["1", '"2"', "0003", "9" * 18, "9" * 19, "-1", "1.0", " 1", "", "1\n", "٣"]
@@ -103,4 +105,7 @@ def odd_tables(seed):
         "submissions": [submission(number) for number in range(200)],
         "source_records": repeated([record() for _ in range(500)]),
         "drug_records": repeated([drug_record() for _ in range(300)]),
+        "mapping_archive": repeated(
+            [(day, *(row if rng.random() < 0.7 else mapping())) for day in ARCHIVE_DAYS for row in mappings]
+        ),
     }

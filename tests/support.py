@@ -65,6 +65,23 @@ def bag(rows):
     return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
 
 
+def joined_rows(frame):
+    """Compute a DataFrame, and return the most rows that any one join of its plan has made."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    most, pending = 0, [execution.executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif "Join" in node.nodeName():
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        pending += [node.children().apply(child) for child in range(node.children().size())]
+    return most
+
+
 def database(folder):
     """An in-process DuckDB with a copy of the folder's tables."""
     connection = duckdb.connect(config={"threads": 2})

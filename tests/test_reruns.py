@@ -5,9 +5,10 @@ import pytest
 from termloom.operators import records, repairs
 from termloom.plans.catalog.jobs import concept_release_merge, duplicate_concept_collapse
 from termloom.plans.hierarchy.jobs import retired_target_repair
-from termloom.plans.mappings.jobs import mapping_history_periods, mapping_upload_upsert
+from termloom.plans.mappings.jobs import mapping_history_periods, mapping_table_clean, mapping_upload_upsert
 from termloom.plans.records.jobs import record_remap_incremental, record_standardize, shareable_concept_counts
 from termloom.plans.submissions.jobs import mapping_submission_check, submission_adopt_mappings
+from termloom.sources import schemas
 from termloom.sources.inputs import Inputs
 from termloom.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -28,17 +29,34 @@ def test_uploads_apply_once(spark, folder):
     assert bag(mapping_upload_upsert(spark, folder, folder)) == first
 
 
+def stored(spark, folder, name):
+    """A published table's rows, which must have just the declared columns."""
+    table = Warehouse(spark, folder).read(name)
+    assert spark.read.parquet(*table.inputFiles()).columns == table.columns == list(schemas.TABLES[name])
+    return bag(table)
+
+
 def test_release_merges_once(spark, folder):
     first = concept_release_merge(spark, folder, folder).collect()
+    merged = stored(spark, folder, "concept")
     assert bag(concept_release_merge(spark, folder, folder)) == bag((*row[:-1], "unchanged") for row in first)
+    assert stored(spark, folder, "concept") == merged == bag(row[:-1] for row in first)
 
 
 def test_duplicates_collapse_once(spark, folder):
     edges = duplicate_concept_collapse(spark, folder, folder).collect()
     folded = {row.concept_id for row in Warehouse(spark, folder).read("folded_concepts").collect()}
+    collapsed = stored(spark, folder, "concept_relationship")
     assert folded
     assert bag(duplicate_concept_collapse(spark, folder, folder)) == bag((*row[:-1], 1) for row in edges)
-    assert bag(Inputs(spark, folder).concept) == bag(row for row in TABLES["concept"] if row[0] not in folded)
+    assert stored(spark, folder, "concept_relationship") == collapsed
+    assert stored(spark, folder, "concept") == bag(row for row in TABLES["concept"] if row[0] not in folded)
+
+
+@pytest.mark.parametrize("job", [mapping_upload_upsert, mapping_table_clean])
+def test_report_columns_stay_out_of_the_mapping_table(spark, folder, job):
+    report = job(spark, folder, folder).select(*schemas.MAPPING)
+    assert stored(spark, folder, "source_to_concept_map") == bag(report)
 
 
 def test_added_reverse_edges_leave_none_missing(spark, folder):
@@ -87,6 +105,15 @@ def test_record_links_follow_the_latest_snapshot(spark, folder):
     assert record_remap_incremental(spark, folder, folder).isEmpty()
 
 
+def test_record_links_take_in_records_that_arrive_or_go_later(spark, folder, tmp_path):
+    output, rows = str(tmp_path / "links"), TABLES["source_records"]
+    for name, present in [("early", rows[:40]), ("late", rows[20:90])]:
+        source = write_tables(tmp_path / name, **{**TABLES, "source_records": present})
+        record_remap_incremental(spark, source, output)
+    record_remap_incremental(spark, source, source)
+    assert bag(Warehouse(spark, output).read("record_links")) == bag(Warehouse(spark, source).read("record_links"))
+
+
 def test_history_built_snapshot_by_snapshot_equals_history_built_at_once(spark, folder, tmp_path):
     snapshots, output = TABLES["mapping_snapshots"], str(tmp_path / "history")
     for day in sorted({row[0] for row in snapshots}):

@@ -3,15 +3,21 @@
 import random
 import re
 from collections import Counter
+from datetime import datetime, timedelta
+from itertools import accumulate
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import many_to_many_join, matching, narrowed, not_matching, skew_join
-from termloom.operators.numbering import number_rows, rank_with_share
+from termloom import DEFAULT_SETTINGS
+from termloom.operators import drugs, joins
+from termloom.operators.joins import expanding_join, many_to_many_join, matching, narrowed, not_matching, skew_join
+from termloom.operators.numbering import number_rows, rank_with_share, total_before
 from termloom.operators.records import latest_versions
-from tests.support import bag, stored_frame
+from termloom.operators.relationships import mapping_edges
+from termloom.sources.inputs import Inputs
+from tests.support import LOCAL, bag, joined_rows, local_concept, stated_result, stored_frame, write_tables
 
 ROWS = [("hot", 0)] * 3000 + [(None, 1)] * 1500 + [(f"key {n % 900}", n) for n in range(4500)]
 LOOKUP = [("hot", -1), ("hot", -2), (None, -3), *((f"key {n}", n) for n in range(0, 900, 2))]
@@ -73,6 +79,66 @@ def test_many_to_many_join_is_exact_and_balanced(frames, how):
     assert share < 0.2
 
 
+def test_expanding_join_is_exact(frames):
+    assert bag(expanding_join(frames[0], frames[2], "key")) == joined(ROWS, HOT_LOOKUP, "inner")
+
+
+def test_edges_of_one_code_are_spread_although_both_sides_could_be_broadcast(spark, tmp_path):
+    concepts = [local_concept(LOCAL + n, "hot", "CH_LAB", "HOT") for n in range(2000)]
+    folder = write_tables(tmp_path, concept=concepts, source_to_concept_map=[("HOT", "CH_LAB", "hot", 1)] * 2000)
+    edges = mapping_edges(Inputs(spark, folder).concept, Inputs(spark, folder).mappings, DEFAULT_SETTINGS)
+    by_task = [count for _, count in edges.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 8_000_000 and max(by_task) < 1_300_000
+
+
+def test_a_package_with_many_validity_windows_does_not_multiply_its_records(spark, tmp_path):
+    rng, start = random.Random(1), datetime(2020, 1, 1)
+    days = [start + timedelta(days=n) for n in range(3000)]
+    windows = [(day.date(), day.date() + timedelta(days=rng.randrange(-2, 9))) for day in rng.choices(days, k=1000)]
+    windows[500] = (None, days[700].date())
+    packages = [(n, None, None, "NDC", None, None, "12345678901", *window, None) for n, window in enumerate(windows, 1)]
+    records = [(n, 1, "12345678901", 1, None, 1.0, rng.choice([*days, None]), start) for n in range(20_000)]
+    folder = write_tables(tmp_path, concept=packages, drug_records=records)
+    inputs = Inputs(spark, folder)
+    result = drugs.standardize(inputs.drug_records, inputs.concept, inputs.edges)
+    assert joined_rows(result) == len(records) and joined_rows(drugs.package_calendar(inputs.concept)) < 25_000
+    assert bag((*row[:2], *row[-4:]) for row in result.collect()) == stated_result("drug_record_standardize", folder)
+
+
+@pytest.fixture
+def sampled(monkeypatch):
+    """The plans that are sampled for hot keys."""
+    plans, sample = [], joins._salts_of_hot_keys
+
+    def record(hashes):
+        plans.append(hashes._jdf.queryExecution().analyzed().toString())
+        return sample(hashes)
+
+    joins.forget_hot_keys()
+    monkeypatch.setattr(joins, "_salts_of_hot_keys", record)
+    return plans
+
+
+def test_a_key_is_sampled_once_and_never_through_a_join(frames, sampled):
+    once = skew_join(frames[0], frames[1], "key")
+    matching(frames[0], frames[2], "key")
+    assert len(sampled) == 1
+    assert bag(matching(once, frames[1], "key")) == joined(ROWS, LOOKUP, "inner")
+    assert len(sampled) == 2 and "Join" not in sampled[1]
+
+
+def test_adaptive_execution_takes_over_only_where_it_can_split(spark, frames, sampled):
+    adaptive = spark.newSession()
+    adaptive.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    adaptive.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    adaptive.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = adaptive.range(60_000, numPartitions=24).selectExpr("if(id % 4 > 0, 'hot', string(id)) AS key", "id")
+    lookup = adaptive.read.parquet(*frames[1].inputFiles())
+    assert rows_and_largest_share(skew_join(rows, lookup, "key", "left"))[1] < 0.2 and not sampled
+    skew_join(rows, lookup.groupBy("key").count(), "key")
+    assert len(sampled) == 1
+
+
 def test_matching_and_not_matching_split_the_rows(frames):
     assert bag(matching(frames[0], frames[2], "key")) == joined(ROWS, HOT_LOOKUP, "left_semi")
     assert bag(not_matching(frames[0], frames[2], "key")) == joined(ROWS, HOT_LOOKUP, "left_anti")
@@ -128,6 +194,14 @@ def test_running_share_continues_across_blocks(session, tmp_path):
     assert bag(rank_with_share(frame, [F.desc("weight")], "weight", "rank", "share")) == bag(expected)
 
 
+def test_running_totals_restart_with_each_group_and_continue_across_blocks(session, tmp_path):
+    groups = {"hot": range(900), "one": [7], "small": range(40)}
+    rows = [(key, n) for key, amounts in groups.items() for n in amounts]
+    frame = stored_frame(session, tmp_path / "rows", {"key": "string", "n": "bigint"}, rows, 3)
+    expected = [(key, n, total - n) for key in groups for n, total in zip(groups[key], accumulate(groups[key]))]
+    assert bag(total_before(frame, "key", ["n"], "n", "before")) == bag(expected)
+
+
 def test_failed_tasks_lose_and_double_nothing(frames):
     def fail_once(batches):
         yield from batches

@@ -13,8 +13,8 @@ from pyspark.errors import StreamingQueryException
 from termloom.plans.sync import run
 from termloom.sources.schemas import TABLES
 from termloom.sources.warehouse import Warehouse
-from termloom.streaming import snapshots
-from termloom.streaming.batches import GrowingTable
+from termloom.streaming import batches, snapshots
+from termloom.streaming.batches import GrowingTable, KeyedTable
 from termloom.streaming.drugs import stream_ndc_match
 from termloom.streaming.records import stream_record_upsert, stream_unmapped_code_alerts, stream_unmapped_daily_rate
 from termloom.streaming.snapshots import stream_snapshot_sync
@@ -61,21 +61,23 @@ def stop_at_commit(monkeypatch, job, *, committed):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "in_load_order"),
+    ("job", "table", "kept_table"),
     [
-        (stream_ndc_match, "drug_records", False),
-        (stream_submission_intake, "submissions", False),
-        (stream_record_upsert, "source_records", False),
-        (stream_unmapped_daily_rate, "source_records", False),
-        (stream_unmapped_code_alerts, "source_records", True),
+        (stream_ndc_match, "drug_records", None),
+        (stream_submission_intake, "submissions", "site_mappings"),
+        (stream_record_upsert, "source_records", "mapped_records"),
+        (stream_unmapped_daily_rate, "source_records", "daily_unmapped_rates"),
+        (stream_unmapped_code_alerts, "source_records", "unmapped_code_alerts"),
     ],
 )
-def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, monkeypatch, job, table, in_load_order):
-    inbox = Inbox(tmp_path, table, **ODD)
-    rows = sorted(ODD[table], key=lambda row: row[-1]) if in_load_order else ODD[table]
+def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, monkeypatch, job, table, kept_table):
+    inbox, rows = Inbox(tmp_path, table, **ODD), ODD[table]
 
     def catch_up():
-        return job(spark, inbox.source, inbox.output, files_per_batch=1)
+        result = job(spark, inbox.source, inbox.output, files_per_batch=1)
+        if kept_table:
+            assert bag(Warehouse(spark, inbox.output).read(kept_table).select(result.columns)) == bag(result)
+        return result
 
     assert catch_up().isEmpty()
     inbox.deliver(rows[:100], files=2)
@@ -97,6 +99,7 @@ def test_alert_comes_with_the_third_record_and_only_once(spark, tmp_path):
     assert not alerts_after(2, 11)
     assert alerts_after(3, 12) == alert
     assert alerts_after(4, 13, 14, 15) == alert
+    assert alerts_after(2, 16) == bag([("CH_LAB", "NEW", date(2024, 5, 1), date(2024, 5, 2))])
 
 
 def test_lost_checkpoint_is_noticed(spark, tmp_path):
@@ -115,6 +118,29 @@ def test_growing_table_merges_small_parts_and_leaves_large_ones(spark, tmp_path)
     assert table.read(warehouse).count() == 50_009
 
 
+def test_upsert_rewrites_only_the_files_with_its_keys_until_small_ones_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "SMALL_FILES_PER_MERGE", 5)
+    warehouse, table = Warehouse(spark, tmp_path), KeyedTable("numbers", ["id"], lambda rows: rows.distinct())
+
+    def files_after(rows):
+        warehouse.commit({table.name: table.upsert(warehouse, rows)})
+        return set(warehouse.read(table.name).inputFiles())
+
+    first = files_after(spark.range(40, numPartitions=4))
+    corrected = files_after(spark.range(3, 5))
+    assert len(first & corrected) == 3 and corrected < files_after(spark.range(40, 42))
+    assert len(files_after(spark.range(42, 43))) == 1
+    assert bag(warehouse.read(table.name)) == bag(spark.range(43))
+
+
+def test_snapshot_file_without_a_column_is_refused(spark, tmp_path):
+    inbox = Inbox(tmp_path, "mapping_snapshots")
+    rows = arrow_table(TABLES["mapping_snapshots"], [(date(2024, 10, 4), "A", "CH_LAB", "a", 1)])
+    pq.write_table(rows.drop_columns("source_code"), inbox.folder / "0.parquet")
+    with pytest.raises(ValueError, match="lacks source_code"):
+        stream_snapshot_sync(spark, inbox.source, inbox.output)
+
+
 def test_each_snapshot_is_synced_once_and_whole(spark, tmp_path, monkeypatch):
     inbox = Inbox(tmp_path, "mapping_snapshots", **ODD)
     # Files, and so micro-batches, end in the middle of snapshots.

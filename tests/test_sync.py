@@ -10,12 +10,26 @@ import pytest
 from termloom import DEFAULT_SETTINGS, SAFE_SETTINGS, SyncSettings, sql_specs
 from termloom.operators.catalog import BrokenKeysError
 from termloom.operators.relationships import purge_owned
+from termloom.plans.catalog.jobs import relationship_purge_owned
 from termloom.plans.mappings.jobs import mapping_table_clean
 from termloom.plans.sync import jobs, previews, run, steps
+from termloom.settings import RUN_DATE_VARIABLE
 from termloom.sources.inputs import Inputs
+from termloom.sources.schemas import MAPPING
 from termloom.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import LOCAL, bag, concept, database, edge, local_concept, stated_result, sync_in_sql, write_tables
+from tests.support import (
+    LOCAL,
+    arrow_table,
+    bag,
+    concept,
+    database,
+    edge,
+    local_concept,
+    stated_result,
+    sync_in_sql,
+    write_tables,
+)
 
 GLUCOSE, SMOKER, ASPIRIN = 101, 102, 103
 
@@ -112,6 +126,38 @@ def test_finished_run_is_not_repeated(spark, example_run):
     assert files_in(output) == before
 
 
+@pytest.mark.parametrize("in_place", [True, False])
+def test_sync_runs_again_after_another_job_has_changed_the_edges(spark, tmp_path, in_place):
+    source = write_tables(tmp_path / "source", **EXAMPLE)
+    output = source if in_place else str(tmp_path / "output")
+    first = bag(jobs.sync_all(spark, source, output))
+    relationship_purge_owned(spark, output, output)
+    assert first and bag(jobs.sync_all(spark, source, output)) == first
+    before = files_in(output)
+    jobs.sync_all(spark, source, output)
+    assert files_in(output) == before
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.vocabulary_sync, jobs.concept_sync, jobs.relationship_rebuild, mapping_table_clean]
+)
+def test_one_mapping_file_with_a_misnamed_column_stops_a_job(spark, tmp_path, job):
+    source, delivery = write_tables(tmp_path, **EXAMPLE), tmp_path / "new" / "source_to_concept_map.parquet"
+    delivery.mkdir(parents=True)
+    mappings = arrow_table(MAPPING, EXAMPLE["source_to_concept_map"])
+    for number, table in enumerate([mappings, mappings.rename_columns({"source_code_description": "text"}), mappings]):
+        pq.write_table(table, delivery / f"{number}.parquet")
+    with pytest.raises(ValueError, match="lacks source_code_description"):
+        job(spark, [str(delivery.parent), source], source)
+    assert not Warehouse(spark, source).tables
+
+
+def test_new_vocabularies_get_todays_date_by_default(spark, example_run, monkeypatch):
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
+    versions = {row.vocabulary_version for row in steps.vocabulary_register(spark, example_run[0]).collect()}
+    assert date.today().isoformat() in versions
+
+
 def test_changed_mappings_or_settings_make_another_run(spark, tmp_path):
     def run_id(settings=DEFAULT_SETTINGS):
         return run.SyncRun.of_stored_tables(Inputs(spark, tmp_path), Warehouse(spark, tmp_path), settings).run_id
@@ -135,8 +181,9 @@ def test_without_mappings_everything_owned_is_deleted(spark, tmp_path):
 
 def test_a_later_run_may_reuse_an_id_that_an_earlier_one_freed(spark, tmp_path):
     mappings = EXAMPLE["source_to_concept_map"]
+    folder = write_tables(tmp_path, **EXAMPLE)
     for rows in (mappings[:2], mappings[:2] + mappings[3:4]):
-        folder = write_tables(tmp_path, **{**EXAMPLE, "source_to_concept_map": rows})
+        pq.write_table(arrow_table(MAPPING, rows), tmp_path / "source_to_concept_map.parquet")
         synced = jobs.concept_sync(spark, folder, folder)
     assert synced.where("concept_code = 'ASA'").first().concept_id == LOCAL + 2
 

@@ -1,14 +1,16 @@
 """Publishing tables, and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from termloom.plans.sync.jobs import concept_sync
 from termloom.session import run_together
 from termloom.sources import scratch
 from termloom.sources.files import Folder
 from termloom.sources.inputs import Inputs
-from termloom.sources.warehouse import Warehouse
+from termloom.sources.warehouse import HiddenDeliveryError, Warehouse
 from tests.support import bag, concept, write_tables
 
 
@@ -51,6 +53,26 @@ def test_each_table_comes_from_the_first_folder_that_has_it(spark, tmp_path):
         Inputs(spark, tmp_path / "newer").read("local_codes")
 
 
+@pytest.mark.parametrize(("take_delivery", "name"), [(True, "delivered later"), (False, "published")])
+def test_a_published_table_does_not_hide_a_later_delivery(spark, tmp_path, take_delivery, name):
+    folder = write_tables(tmp_path, concept=[concept(1, "old")])
+    Warehouse(spark, folder).publish(concept=Inputs(spark, folder).concept.replace("old", "published"))
+    write_tables(tmp_path, concept=[concept(1, "delivered later")])
+    with pytest.raises(HiddenDeliveryError):
+        Inputs(spark, folder).read("concept")
+    Warehouse(spark, folder).settle("concept", take_delivery)
+    assert bag(Inputs(spark, folder).concept) == bag([concept(1, name)])
+
+
+def test_a_publishing_job_leaves_no_scratch_tables(spark, sample, tmp_path):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    synced = concept_sync(spark, sample, str(tmp_path))
+    assert set(root.iterdir()) == before and synced.count()
+    kept = scratch.without_leftovers(lambda: scratch.materialize(scratch.materialize(spark.range(3))))
+    assert len(set(root.iterdir()) - before) == 1 and kept.count() == 3
+
+
 def test_scope_removes_only_its_own_scratch_tables(spark):
     def exists(frame):
         return Folder(spark, frame.inputFiles()[0]).exists("")
