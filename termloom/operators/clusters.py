@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.graph import shortest_paths
-from termloom.operators.joins import skew_join
+from termloom.operators.graph import connected_components
+from termloom.operators.joins import not_matching, skew_join
 from termloom.operators.links import HAS_CODE, mapped_codes
-from termloom.operators.text_match import centres, description_index, similar_texts, term_vectors, with_words
-from termloom.session import run_together
+from termloom.operators.text_match import similar_texts, term_vectors, with_terms
 from termloom.sources.schemas import CODE
 from termloom.sources.scratch import materialize
 
@@ -20,21 +19,19 @@ PLACEHOLDER_WORDS = ["a", "comment", "misc", "miscellaneous", "n", "na", "none",
 def cluster_unmapped_codes(local_codes: DataFrame, mappings: DataFrame, min_similarity: float) -> DataFrame:
     """One row per unmapped code, with its cluster's id, size and fullest description.
 
-    A code is represented by its longest description. One that has none, or only a placeholder such
-    as "Other", is a cluster of its own.
+    All descriptions of a code count, and it joins other codes through any of them. A code that has
+    none, or only placeholders such as "Other", is a cluster of its own.
     """
     longest = "max(struct(length(source_code_description), source_code_description)).source_code_description"
-    codes = materialize(
-        local_codes.where(HAS_CODE)
-        .groupBy(*CODE)
-        .agg(F.expr(f"{longest} AS source_code_description"))
-        .join(mapped_codes(mappings), CODE, "left_anti")
-    )
-    worded = with_words(codes, "source_code_description").where(
+    unmapped = materialize(not_matching(local_codes.where(HAS_CODE), mapped_codes(mappings), CODE).distinct())
+    codes = unmapped.groupBy(*CODE).agg(F.expr(f"{longest} AS source_code_description"))
+    worded = with_terms(unmapped, "source_code_description").where(
         F.size(F.array_except("words", F.lit(PLACEHOLDER_WORDS))) > 0
     )
-    heads = _head_texts(worded.select("text_id", "words").distinct(), min_similarity)
-    clustered = skew_join(worded, heads, "text_id", "left").selectExpr(*CODE, "coalesce(head, text_id) AS cluster_id")
+    first_texts = worded.groupBy(*CODE).agg(F.expr("min(text_id) AS node"))
+    of_one_code = skew_join(worded, first_texts, CODE).selectExpr("text_id AS src", "node AS dst")
+    labels = connected_components(_attachments(worded, min_similarity).union(of_one_code))
+    clustered = skew_join(first_texts, labels, "node", "left").selectExpr(*CODE, "coalesce(label, node) AS cluster_id")
     members = materialize(
         codes.join(clustered, CODE, "left").withColumn("cluster_id", F.coalesce("cluster_id", F.xxhash64(*CODE)))
     )
@@ -46,35 +43,14 @@ def cluster_unmapped_codes(local_codes: DataFrame, mappings: DataFrame, min_simi
     )
 
 
-def _head_texts(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Each ``text_id`` that attaches to another text, with the ``head`` of its cluster.
+def _attachments(worded: DataFrame, min_similarity: float) -> DataFrame:
+    """Each text, as ``src``, with the one text ``dst`` that it attaches to, if any.
 
-    A text attaches to just one other, the most similar among the fuller texts and the centres of
-    large groups. A vague description therefore can't bridge two specific ones. Texts with different
-    numbers, such as two doses, never attach.
+    That is the most similar among the fuller texts, so a vague description can't bridge two specific
+    ones. Texts with different numbers, such as two doses, never attach.
     """
-    vectors = term_vectors(texts)
-    traits = (
-        texts.selectExpr("text_id", "filter(words, word -> word RLIKE '^[0-9]+$') AS numbers")
-        .join(vectors, "text_id")
-        .join(centres(vectors).selectExpr("text_id", "true AS is_centre"), "text_id", "left")
-        .selectExpr("text_id", "numbers", "struct(is_centre, norm, text_id) AS standing")
-    )
-    traits, similar = run_together(
-        texts.sparkSession,
-        [
-            lambda: materialize(traits),
-            lambda: materialize(similar_texts(vectors, description_index(vectors), min_similarity)),
-        ],
-    )
-    attached = materialize(
-        skew_join(similar, traits.toDF("other_id", "other_numbers", "other_standing"), "other_id")
-        .join(traits, "text_id")
-        .where("standing < other_standing")
-        .where("size(array_intersect(numbers, other_numbers)) = least(size(numbers), size(other_numbers))")
-        .groupBy(F.expr("text_id AS src"))
-        .agg(F.expr("max(struct(similarity, other_id)).other_id AS dst"))
-    )
-    inner = attached.selectExpr("src AS dst", "false AS is_goal")
-    paths = shortest_paths(skew_join(attached, inner, "dst", "left").fillna(True, ["is_goal"]))
-    return paths.selectExpr("src AS text_id", "dst AS head")
+    numbers = worded.selectExpr("text_id", "filter(words, word -> word RLIKE '^[0-9]+$') AS numbers").distinct()
+    texts = materialize(term_vectors(worded).join(numbers, "text_id"))
+    eligible = """(norm < other_norm OR norm = other_norm AND text_id < other_id)
+        AND size(array_intersect(numbers, other_numbers)) = least(size(numbers), size(other_numbers))"""
+    return similar_texts(texts, texts, min_similarity, 1, eligible).selectExpr("text_id AS src", "other_id AS dst")

@@ -1,12 +1,9 @@
 """Nearly identical descriptions that are mapped to different concepts.
 
-Descriptions are compared as sets of words. They are paired through signatures that almost only
-similar sets share, so that common words, however common, bring no pairs together:
-
-* A short set has one signature for each way of dropping few enough words. Two sets are similar
-  exactly if they share one, so none of their pairs is missed.
-* A long set has too many such ways and gets MinHash bands, which find a pair at the threshold in
-  99 of 100 cases, a closer pair more surely and equal sets always.
+Descriptions are compared as sets of words, and no pair is missed at any length. With words ordered
+from rare to common, a set may lack only a fifth of a similar one, so the first two words that they
+share lie near the start of both. Sets are paired through those pairs of words: common words, however
+common, bring together only sets that have little else.
 """
 
 from __future__ import annotations
@@ -20,11 +17,6 @@ from termloom.sources.scratch import materialize
 
 # Two sets are similar if they share this many words for each word that only one has: a Jaccard index of 0.8.
 SHARED_PER_ODD_WORD = 4
-# The largest set that has at most two words which a similar set lacks.
-SHORT_WORDS = 14
-# The smallest set that can be similar to one that isn't short.
-NEAR_LONG_WORDS = 12
-BANDS, HASHES_PER_BAND = 20, 7
 
 
 def conflicting_descriptions(mappings: DataFrame) -> DataFrame:
@@ -59,65 +51,42 @@ def _candidates(word_sets: DataFrame) -> DataFrame:
     one target never meet each other.
     """
     signed = materialize(_signatures(word_sets))
-    larger = signed.where("is_larger").selectExpr("signature", "target AS target_a", "text_id AS text_id_a")
-    smaller = signed.where("is_smaller").selectExpr("signature", "target AS target_b", "text_id AS text_id_b")
-    rivals = many_to_many_join(larger, smaller.drop("text_id_b").distinct(), "signature").where("target_a != target_b")
-    met = many_to_many_join(rivals, smaller, ["signature", "target_b"])
-    return met.selectExpr(
-        "least(target_a, target_b) AS target_a",
-        "greatest(target_a, target_b) AS target_b",
-        "if(target_a < target_b, text_id_a, text_id_b) AS text_id_a",
-        "if(target_a < target_b, text_id_b, text_id_a) AS text_id_b",
-    ).distinct()
-
-
-def _signatures(word_sets: DataFrame) -> DataFrame:
-    """Each set's signatures, and whether it holds one as the larger set of a pair, the smaller, or both."""
-    hashed = word_sets.selectExpr("text_id", "target", "transform(words, word -> xxhash64(word)) AS hashes")
-    return _dropped_word_signatures(hashed.where(f"size(hashes) <= {SHORT_WORDS}")).union(
-        _band_signatures(hashed.where(f"size(hashes) >= {NEAR_LONG_WORDS}"))
+    one, other = (signed.toDF("signature", *(f"{column}_{side}" for column in signed.columns[1:])) for side in "ab")
+    # The words from the signature on are the most that two sets can share.
+    most = "least(left_a, left_b)"
+    may_be_similar = f"{most} >= {SHARED_PER_ODD_WORD} * (size_a + size_b - 2 * {most})"
+    rivals = many_to_many_join(one, other.drop("text_id_b").distinct(), "signature")
+    met = many_to_many_join(
+        rivals.where(f"target_a < target_b AND {may_be_similar}"), other, ["signature", "target_b", "size_b", "left_b"]
     )
+    return met.select("target_a", "target_b", "text_id_a", "text_id_b").distinct()
 
 
-def _dropped_word_signatures(hashed: DataFrame) -> DataFrame:
-    """Signatures of the words kept and of how many either set of a pair drops to get there.
+def _signatures(word_sets: DataFrame) -> DataFrame:
+    """Every two words of a set that could be the first that it shares with a similar set, and the words then left.
 
-    A set's hash is the exclusive or of its words' hashes, so dropping a word is one more of these.
+    A set of a single word is similar only to itself, and has that word twice.
     """
-
-    def drops(count: int, choices: str) -> str:
-        allowed = f"size(hashes) >= {(SHARED_PER_ODD_WORD + 1) * count}"
-        return f"{count}, if({allowed}, {choices}, array())"
-
-    two_words = "flatten(transform(hashes, (one, before) -> transform(slice(hashes, 1, before), other -> one ^ other)))"
-    ways = f"stack(3, 0, array(0L), {drops(1, 'hashes')}, {drops(2, two_words)}) AS (own_drops, choices)"
-    partner_drops = f"sequence(0, ((size - own_drops) DIV {SHARED_PER_ODD_WORD})::int - own_drops)"
+    uses = word_sets.selectExpr("text_id", "target", "explode(words) AS word")
+    ordered = (
+        skew_join(uses, uses.groupBy("word").count(), "word")
+        .groupBy("text_id", "target")
+        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
+    )
+    last = f"int(size(words) DIV {SHARED_PER_ODD_WORD + 1}) + 1"
     return (
-        hashed.selectExpr("*", "aggregate(hashes, 0L, (all, one) -> all ^ one) AS whole", "size(hashes) AS size")
-        .selectExpr("text_id", "target", "whole", "size", ways)
-        .selectExpr("* EXCEPT (choices)", "explode(choices) AS dropped")
-        .selectExpr("*", f"explode({partner_drops}) AS partner_drops")
+        ordered.selectExpr("*", f"explode(sequence(1, {last})) AS second")
+        .selectExpr("*", "explode(sequence(0, second - 1)) AS first")
         .selectExpr(
-            "xxhash64(whole ^ dropped, least(own_drops, partner_drops), greatest(own_drops, partner_drops)) signature",
+            "xxhash64(words[first], words[least(second, size(words) - 1)]) AS signature",
             "text_id",
             "target",
-            "own_drops >= partner_drops AS is_larger",
-            "own_drops <= partner_drops AS is_smaller",
+            "size(words) AS size",
+            "size(words) - second + 1 AS left",
         )
     )
 
 
-def _band_signatures(hashed: DataFrame) -> DataFrame:
-    least_hash = "array_min(transform(hashes, word -> xxhash64(word, band, turn)))"
-    return hashed.selectExpr("*", f"explode(sequence(1, {BANDS})) AS band").selectExpr(
-        f"xxhash64(transform(sequence(1, {HASHES_PER_BAND}), turn -> {least_hash})) AS signature",
-        "text_id",
-        "target",
-        f"size(hashes) > {SHORT_WORDS} AS is_larger",
-        "true AS is_smaller",
-    )
-
-
 def _without_common_target(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Drop pairs that share a target, by looking up each target of the description that has fewer."""
     sides = pairs.selectExpr(

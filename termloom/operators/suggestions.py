@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import matching, skew_join
+from termloom.operators.joins import skew_join
 from termloom.operators.links import HAS_CODE, standard_concepts, standard_links
-from termloom.operators.text_match import description_index, name_index, similar_texts, term_vectors, with_words
+from termloom.operators.text_match import similar_texts, term_vectors, with_terms
 from termloom.session import run_together
 from termloom.sources.schemas import CODE
 from termloom.sources.scratch import materialize
 
-# Less alike than this, two texts have nothing in common but a chance term.
-MIN_SIMILARITY = 0.1
+# Less alike than this, another code's description is no precedent.
+MIN_PRECEDENT_SIMILARITY = 0.3
 # Added to the codes behind a precedent: one code alone is trusted 80% as much as a concept's name.
 PRECEDENT_DOUBT = 0.25
 
@@ -24,19 +26,32 @@ def suggest_targets(local_codes: DataFrame, concept: DataFrame, mappings: DataFr
     """The ``top`` best standard concepts for each described code, ranked and scored.
 
     A concept scores the similarity between the code's description and either the concept's name or,
-    at a discount, the description of other codes that are mapped to it. A code's own mappings have
-    no effect on its suggestions, so these are a true second opinion.
+    at a discount, the description of other codes that are mapped to it. Such precedents come from the
+    same description and the ``top`` nearest ones. A code's own mappings have no effect on its
+    suggestions, so these are a true second opinion.
     """
-    worded = with_words(local_codes.where(HAS_CODE), "source_code_description")
-    names = with_words(standard_concepts(concept, "concept_id", "concept_name"), "concept_name")
+    worded, names = run_together(
+        concept.sparkSession,
+        [
+            partial(with_terms, local_codes.where(HAS_CODE), "source_code_description"),
+            partial(with_terms, standard_concepts(concept, "concept_id", "concept_name"), "concept_name"),
+        ],
+    )
     current = standard_links(mappings, concept).withColumnRenamed("target_concept_id", "concept_id")
     described, vectors = run_together(
         concept.sparkSession,
         [lambda: materialize(_with_sole_target(worded, current)), lambda: term_vectors(worded, names)],
     )
-    asked = matching(vectors, described, "text_id")
-    neighbours = similar_texts(asked, name_index(vectors).union(description_index(asked)), MIN_SIMILARITY)
-    neighbours = materialize(neighbours.union(asked.selectExpr("text_id", "text_id", "1D")))
+    asked = vectors.where("is_description")
+
+    def nearest(others: DataFrame, at_least: float) -> DataFrame:
+        return materialize(similar_texts(asked, others, at_least, top))
+
+    by_name, by_precedent = run_together(
+        concept.sparkSession,
+        [partial(nearest, vectors.where("is_name"), 0), partial(nearest, asked, MIN_PRECEDENT_SIMILARITY)],
+    )
+    neighbours = by_name.union(by_precedent).union(asked.selectExpr("text_id", "text_id", "1D"))
     offers = skew_join(neighbours, _meanings(names, described, top), "other_id")
     own = described.where("own_target IS NOT NULL").withColumnRenamed("text_id", "other_id")
     others_for = "codes_for - if(concept_id <=> own_target, 1, 0)"

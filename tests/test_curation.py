@@ -7,17 +7,18 @@ import random
 import re
 from collections import Counter
 from datetime import datetime
-from itertools import combinations, product
+from itertools import combinations, groupby, islice, permutations, product
 from statistics import mean
 
 import pytest
 
 from termloom.operators import clusters, models, suggestions, suspects
+from termloom.operators.text_match import similar_texts, term_vectors, with_terms
 from termloom.plans.curation import jobs
 from termloom.sources.inputs import Inputs
 from termloom.sources.schemas import MAPPING
 from tests.odd_tables import odd_tables
-from tests.support import bag, concept, query, stored_frame, write_tables
+from tests.support import bag, concept, joined_rows, query, stored_frame, write_tables
 
 STANDARD_LINKS = """
     SELECT DISTINCT source_vocabulary_id, source_code, target_concept_id, domain_id
@@ -62,10 +63,70 @@ def test_similar_descriptions_against_all_pairs(spark, tmp_path):
     mappings += [("K", "CH_LAB", "\u212a level", 1), ("K", "CH_LAB", "k level", 2), ("K", "CH_LAB", "LEVEL level", 3)]
     found = jobs.similar_description_conflicts(spark, write_tables(tmp_path, source_to_concept_map=mappings)).collect()
     pairs, expected = set(map(tuple, found)), true_conflicts(mappings)
-    assert len(pairs) == len(found) and pairs <= expected
-    assert len(pairs) >= 0.98 * len(expected) > 200
-    for a, b, similarity, *_ in expected - pairs:
-        assert similarity < 1 and max(a.count("w"), b.count("w")) > 14
+    assert len(pairs) == len(found) > 200 and pairs == expected
+
+
+def test_pairs_exactly_at_the_threshold_are_found_at_every_length(spark, tmp_path):
+    rng, pool, mappings = random.Random(11), [f"w{n}" for n in range(600)], []
+    for size in [5, 10, 20, 50, 200] * 60:
+        union, cut = rng.sample(pool, size), rng.randint(0, size // 5)
+        one, other = " ".join(union[cut:]), " ".join(union[: size - size // 5 + cut])
+        mappings += [("A", "CH_LAB", one, 1), ("B", "CH_LAB", other, 2)]
+    found = jobs.similar_description_conflicts(spark, write_tables(tmp_path, source_to_concept_map=mappings))
+    assert bag(found.select("similarity")) == {(0.8,): 300}
+
+
+def all_similarities(vectors):
+    """The cosine of every two texts that share a term."""
+    holders, overlaps, norms = {}, Counter(), {}
+    for row in vectors.collect():
+        norms[row.text_id] = row.norm
+        for term in row.terms:
+            holders.setdefault(term, []).append(row.text_id)
+    for term, texts in holders.items():
+        overlaps.update(dict.fromkeys(permutations(texts, 2), (term >> 54) ** 2))
+    return [(a, b, round(overlap / (norms[a] * norms[b]), 6)) for (a, b), overlap in overlaps.items()]
+
+
+def test_similar_and_nearest_texts_equal_brute_force(spark, sample):
+    vectors = term_vectors(with_terms(Inputs(spark, sample).local_codes, "source_code_description"))
+    pairs = sorted(all_similarities(vectors), key=lambda pair: (pair[0], -pair[2], pair[1]))
+    assert bag(similar_texts(vectors, vectors, 0.6)) == bag(pair for pair in pairs if pair[2] >= 0.6)
+    nearest = (pair for _, ranked in groupby(pairs, lambda pair: pair[0]) for pair in islice(ranked, 3))
+    assert bag(similar_texts(vectors, vectors, 0.1, top=3)) == bag(pair for pair in nearest if pair[2] >= 0.1)
+
+
+def test_work_on_names_of_common_words_grows_far_slower_than_their_pairs(spark, tmp_path):
+    def work(side):
+        names = [("A", "CH_LAB", f"gene{a} exon{b} allele{c}") for a, b, c in product(range(side), repeat=3)]
+        codes = Inputs(spark, write_tables(tmp_path / str(side), local_codes=names)).local_codes
+        vectors = term_vectors(with_terms(codes, "source_code_description"))
+        return joined_rows(similar_texts(vectors, vectors, 0.1, top=5)) / len(names) ** 2
+
+    assert work(16) < 0.6 * work(8) < 0.2
+
+
+@pytest.mark.parametrize("side", [8, 16])
+def test_suggestions_find_names_that_have_only_common_words(spark, tmp_path, side):
+    rng = random.Random(12)
+    analytes, specimens, methods, wards, benches = (
+        ["".join(rng.choices("bcdfghjklmnpqrstvwz", k=9)) for _ in range(count)] for count in (60, side, side, 5, 5)
+    )
+    names = list(map(" ".join, product(analytes, specimens, methods)))
+    mappings = [
+        (str(id), "CH_LAB", f"{names[id]} {rng.choice(wards)} {rng.choice(benches)}", id)
+        for id in rng.sample(range(1, len(names)), 600)
+    ]
+    concepts, codes = [concept(*name) for name in enumerate(names)], [row[:3] for row in mappings]
+    source = write_tables(tmp_path, concept=concepts, source_to_concept_map=mappings, local_codes=codes)
+    assert jobs.target_suggestions(spark, source).where("is_current_target").count() == 600
+
+
+@pytest.mark.parametrize("names", [51, 5000])
+def test_a_word_gets_suggestions_however_many_names_hold_it(spark, tmp_path, names):
+    concepts = [concept(id, f"Glucose {id}") for id in range(1, names + 1)]
+    source = write_tables(tmp_path, concept=concepts, local_codes=[("GLU", "CH_LAB", "Glucose")])
+    assert jobs.target_suggestions(spark, source).where("concept_id IS NOT NULL").count() == 5
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
@@ -181,6 +242,26 @@ def test_values_and_other_sites_expose_what_the_text_hides(spark, tmp_path):
     assert scored["DISPUTED"].sites_concept_id == 2
 
 
+def test_a_wrong_scale_in_a_second_unit_raises_the_score(spark, tmp_path):
+    codes = {"FINE1": 90, "FINE2": 90, "FINE3": 90, "SCALE": 90_000}
+    values = [(code, *value) for code, rare in codes.items() for value in [(5, "mmol")] * 6 + [(rare, "mg")] * 4]
+    source = write_tables(
+        tmp_path,
+        concept=[concept(1, "Glucose")],
+        source_to_concept_map=[(code, "CH_LAB", "glucose", 1) for code in codes],
+        source_records=[(1, 1, None, "CH_LAB", *value, None, datetime(2024, 1, 1)) for value in values],
+    )
+    first, second, *_ = jobs.suspect_mapping_scores(spark, source).orderBy("suspect_rank").collect()
+    assert (first.source_code, first.value_deviation) == ("SCALE", 0.4) and first.suspect_score > second.suspect_score
+
+
+def test_a_code_clusters_through_any_of_its_descriptions(spark, tmp_path):
+    described = [("A", "Haemoglobin A1c"), ("A", "Glycated fraction, blood"), ("B", "HAEMOGLOBIN A1C"), ("C", "Urea")]
+    source = write_tables(tmp_path, local_codes=[(code, "CH_LAB", text) for code, text in described])
+    found = jobs.unmapped_code_clusters(spark, source).select("source_code", "cluster_size")
+    assert bag(found) == bag([("A", 2), ("B", 2), ("C", 1)])
+
+
 def test_clusters_recover_hidden_targets(spark, sample):
     inputs = Inputs(spark, sample)
     found = clusters.cluster_unmapped_codes(inputs.local_codes, inputs.mappings.limit(0), 0.6).collect()
@@ -201,7 +282,7 @@ def test_clusters_join_variants_but_not_doses_or_placeholders(spark, tmp_path):
         ["Haemoglobin concentration in blood", "HAEMOGLOBIN CONC IN BLOOD", "in blood, haemoglboin concentration"],
         ["Paracetamol 500 mg oral tablet", "PARACETAMOL 500 MG ORAL TABL"],
         ["Paracetamol 250 mg oral tablet"],
-        # Far more variants than a rare term may have.
+        # A large group of variants.
         [*map(" ".join, product(*map(misspelt, ["intraoperative", "electrocardiogram", "interpretation"])))],
         # A common phrase is no reason to join texts that each have a word of their own.
         *([f"Creatinine clearance measurement, timed collection {'x' * extra}"] for extra in range(5, 125)),
