@@ -27,7 +27,7 @@ LABELS = {"content": CONTENT, "boilerplate": BOILERPLATE}
 # Words in tag names, classes, ids and roles that hint at a part of a page other than its article.
 HINT_WORDS = {
     "comments": "comment comments commentlist reply replies respond responses discussion disqus feedback",
-    "advert": "ad ads adv advert adverts advertisement advertising adsense adslot adbox sponsor sponsored promo promotion",
+    "advert": "ad ads adv advert adverts advertisement advertising adsense adslot sponsor sponsored promo promotion",
     "notice": "notice cookie cookies consent gdpr alert popup modal dialog overlay disclaimer paywall notification",
     "form": "form button label select search login signup subscribe subscription newsletter",
     "related": "related recommended share sharing social tags teaser teasers trending popular",
@@ -72,21 +72,30 @@ class Forest:
         mark: The label that it or its nearest marked ancestor carries, if any.
         chars: The length of a leaf's text.
         link_chars: How much of that is inside links.
+        links: The number of its stretches inside links.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
         builder = _Builder()
         for html in pages:
             builder.add_page(html)
-        columns = np.array(builder.nodes, np.int64).reshape(-1, 6).T
-        self.parent, self.depth, self.tag, self.hint, self.named_content, self.mark = columns
-        self.end = np.array(builder.ends, np.int64)
+        parent, tag, hint, named_content, mark = np.array(builder.nodes, np.int64).reshape(-1, 5).T
+        end = np.array(builder.ends, np.int64)
+        # A nameless div that is all there is in another adds nothing, and a long chain of them would outvote the rest.
+        is_plain = (tag == _TAG_IDS["div"]) & (hint == 0) & (named_content == 0)
+        kept = ~(is_plain & is_plain[parent] & (parent == np.arange(len(parent)) - 1) & (end == end[parent]))
+        before = offsets_of(kept)
+        self.parent, self.end = before[parent[kept] + 1] - 1, before[end[kept]]
+        self.tag, self.hint, self.named_content = tag[kept], hint[kept], named_content[kept]
+        self.mark = np.maximum.reduceat(mark, np.flatnonzero(kept))
+        self.depth = self.above(self.parent >= 0)
         self.roots = np.flatnonzero(self.parent < 0)
         self.page = np.cumsum(self.parent < 0) - 1
-        self._pieces, self._leaves = builder.pieces, np.array(builder.leaves, np.int64)
+        self._pieces, self._leaves = builder.pieces, before[np.array(builder.leaves, np.int64)]
         lengths = np.fromiter(map(len, self._pieces), np.int64)
         self.chars = np.bincount(self._leaves, lengths, len(self)).astype(np.int64)
         self.link_chars = np.bincount(self._leaves, lengths * builder.linked, len(self)).astype(np.int64)
+        self.links = np.bincount(self._leaves, builder.linked, len(self)).astype(np.int64)
 
     def __len__(self) -> int:
         return len(self.parent)
@@ -173,7 +182,7 @@ class _Builder:
 
     def _add(self, tag: int, hint: int, named_content: bool, mark: int) -> int:
         _, parent, inherited = self._open[-1] if self._open else ("", -1, UNLABELLED)
-        self.nodes.append((parent, len(self._open), tag, hint, named_content, inherited if mark < 0 else mark))
+        self.nodes.append((parent, tag, hint, named_content, inherited if mark < 0 else mark))
         self.ends.append(len(self.nodes))
         return len(self.nodes) - 1
 
@@ -201,9 +210,9 @@ def _stands_apart(name: str, attribute_text: str) -> bool:
 def _describe(name: str, attribute_text: str) -> tuple[int, int, bool, int]:
     """An element's tag, hint, whether it is named like content, and its mark."""
     values = attributes(attribute_text)
-    words = [name]
-    # The classes of the body describe the whole page.
-    for given in () if name == "body" else " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+    names, words = " ".join([name, *(values.get(key, "") for key in ("class", "id", "role"))]), []
+    # The names of the body describe the whole page.
+    for given in () if name == "body" else names.split():
         parts = [part.lower() for part in _NAME_PART.findall(given)]
         words += parts if MODIFIER_WORDS.isdisjoint(parts[:-1]) else []
     hint = min((_HINT_IDS[word] for word in words if word in _HINT_IDS), default=0)

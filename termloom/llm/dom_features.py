@@ -12,47 +12,68 @@ MISSING, BEFORE, ANCESTOR, SAME, CHILD, DEEPER, AFTER = PLACES = range(7)
 LINK_SHARES = [0.01, 0.2, 0.5, 0.8]
 TEXT_LENGTHS = [1, 15, 50, 150, 500]
 PAGE_SHARES = [0.02, 0.2, 0.6, 0.95]
-LEAF_COUNTS = [1, 2, 3, 6]
 # In the search for a page's densest text, each hinted ancestor scales a text by the first of these,
 # being inside an element named like content by the second, and being beside the headline by the third.
 HINTED_WEIGHT, NAMED_WEIGHT, HEADLINE_WEIGHT = 1e-4, 8.0, 6.0
 
 
 def node_features(forest: Forest) -> tuple[np.ndarray, int]:
-    """A row of feature numbers for each node, and how many different features there are."""
+    """A row of feature numbers for each node, and how many different features there are.
+
+    Besides a node's own tag, names, text and links, they tell where it lies as seen from two landmarks
+    of its page: the element with the densest text, and the element that the headline heads.
+    """
     chars, leaves = forest.below(forest.chars), forest.below(forest.chars > 0)
     plain = forest.chars - forest.link_chars
     link_share = np.digitize(forest.below(forest.link_chars) / np.maximum(chars, 1), LINK_SHARES)
-    page_share = np.digitize(chars / np.maximum(chars[forest.roots], 1)[forest.page], PAGE_SHARES)
+    page_share = _share_of_page(forest, forest.chars)
     hinted = forest.hint > 0
     named = (forest.named_content > 0) & ~hinted
-    semantic = named & forest.has_tag("article", "main")
-    weight = HINTED_WEIGHT ** np.minimum(forest.above(hinted), 8)
-    weight *= NAMED_WEIGHT ** np.minimum(forest.above(named) + forest.above(semantic), 3)
-
-    is_headline = forest.has_tag("h1") & (chars > 0)
-    headline = _best_of_page(forest, is_headline * weight * np.where(forest.below(plain) > 0, 1, 0.5))
+    # A node may be named like content by a class, more surely by a main element, and most surely by an article.
+    namings = [named, named & forest.has_tag("main", "article"), named & forest.has_tag("article")]
+    own_naming = np.sum(namings, axis=0)
+    inside_named = np.sum([forest.above(naming) > 0 for naming in namings], axis=0)
+    page_named = np.maximum.reduceat(own_naming, forest.roots)[forest.page]
+    weight = HINTED_WEIGHT ** np.minimum(forest.above(hinted), 8) * NAMED_WEIGHT**inside_named
+
+    # The name of the site is often a top heading too, but in a header of the page and not of the article.
+    heads_article = (forest.hint == HINTS.index("header")) & (inside_named > 0)
+    in_the_open = forest.above(hinted & ~heads_article & (page_share < len(PAGE_SHARES))) == 0
+    is_headline = forest.has_tag("h1") & (chars > 0) & in_the_open
+    headline = _best_of_page(forest, is_headline * weight)
     headline_box = _box_of(forest, headline, leaves)
-    by_headline = _places(forest, headline_box)
-    by_text = _places(forest, _densest(forest, plain * weight, leaves, by_headline))
-    holds_text = np.isin(by_text, (ANCESTOR, SAME))
-    holds_headline = np.isin(_places(forest, headline), (ANCESTOR, SAME))
-    inside_named = (forest.above(named) > 0).astype(int) + (forest.above(semantic) > 0)
-    page_named = ((forest.below(named) > 0).astype(int) + (forest.below(semantic) > 0))[forest.roots][forest.page]
-    outside = ~np.isin(by_text, (CHILD, DEEPER))
+    of_headline, by_headline = _places(forest, headline), _places(forest, headline_box)
+    holds_headline = np.isin(of_headline, (ANCESTOR, SAME))
+
+    # The more of its parts a page names, the surer it is that the nameless rest is its article.
+    page_hints = np.minimum(forest.below(hinted & (forest.hint != HINTS.index("form")))[forest.roots], 3)[forest.page]
+    densest = _densest(forest, plain * weight, leaves, by_headline)
+    # A nameless element without the headline is a mere section, if the one around it looks like the article.
+    is_whole = named | (by_headline == SAME)
+    is_section = ~is_whole & ((is_whole | (page_hints == 3)) & ~forest.has_tag("body", "#page"))[forest.parent]
+    densest = np.where((densest >= 0) & (is_section & (forest.parent >= 0))[densest], forest.parent[densest], densest)
+    by_text = _places(forest, densest)
+    holds_text, outside = np.isin(by_text, (ANCESTOR, SAME)), ~np.isin(by_text, (SAME, CHILD, DEEPER))
+    # A hint on a wrapper around the densest text says little. One on the way to this node alone says a lot.
+    set_apart = forest.above(hinted & ~holds_text) > 0
+    has_hinted_wrapper = (forest.above(hinted)[densest] > 0)[forest.page]
+    dominance = _share_of_page(forest, plain * ~set_apart)[densest][forest.page]
+    links = np.minimum(forest.below(forest.links), 3)
 
     groups = [
-        [(forest.tag, len(TAGS))],
-        [(hinted, 2), (holds_text, 2), (holds_headline, 2)],
-        [(forest.hint, len(HINTS)), (holds_headline, 2)],
-        [(hinted, 2), (holds_text, 2), (page_share, 5)],
-        [(hinted, 2), (holds_headline, 2), (inside_named, 3)],
-        [(named, 2), (semantic, 2), (holds_text, 2)],
-        [(inside_named, 3), (page_named, 3)],
-        [(by_text, len(PLACES)), (by_headline, len(PLACES))],
-        [(link_share, 5), (np.digitize(leaves, LEAF_COUNTS), 5)],
+        [(forest.tag, len(TAGS)), (outside, 2)],
+        [(forest.hint, len(HINTS)), (holds_headline, 2), (holds_text, 2)],
+        [(hinted & holds_text, 2), (page_share * (hinted & holds_text), 5)],
+        [(hinted, 2), (holds_headline, 2), (inside_named, 4)],
+        [(own_naming, 4), (by_text, len(PLACES))],
+        [(own_naming[headline_box][forest.page] * (by_headline != MISSING), 4), (by_headline, len(PLACES))],
+        [(set_apart, 2), (has_hinted_wrapper, 2), (inside_named, 4), (page_named, 4)],
+        [(set_apart, 2), (has_hinted_wrapper, 2), (by_text, len(PLACES)), (dominance * ~set_apart, 5)],
+        [(set_apart, 2), (by_text, len(PLACES)), (by_headline, len(PLACES))],
+        [(np.isin(of_headline, (SAME, CHILD)), 2), (set_apart, 2), (inside_named > 0, 2), (page_named > 0, 2)],
+        [(set_apart | has_hinted_wrapper, 2), (page_hints, 4), (inside_named == page_named, 2)],
+        [(link_share * (outside | (links > 1)), 5), (links, 4)],
         [(np.digitize(chars, TEXT_LENGTHS) * outside, 6), (forest.chars > 0, 2)],
-        [(np.minimum(forest.below(hinted) - hinted, 3), 4), (holds_text, 2)],
     ]
     columns, count = [], 0
     for group in groups:
@@ -81,6 +102,12 @@ def semantic_labels(forest: Forest) -> np.ndarray:
     return np.where(content, CONTENT, np.where(forest.above(around) > 0, BOILERPLATE, UNLABELLED))
 
 
+def _share_of_page(forest: Forest, amounts: np.ndarray) -> np.ndarray:
+    """The class, by ``PAGE_SHARES``, of the part of a page's total that lies below each node."""
+    totals = forest.below(amounts)
+    return np.digitize(totals / np.maximum(totals[forest.roots], 1)[forest.page], PAGE_SHARES)
+
+
 def _densest(forest: Forest, amounts: np.ndarray, leaves: np.ndarray, by_headline: np.ndarray) -> np.ndarray:
     """Each page's element with the most text in its own paragraphs."""
     texts = np.flatnonzero(forest.chars)
@@ -109,5 +136,12 @@ def _best_of_page(forest: Forest, scores: np.ndarray) -> np.ndarray:
 
 def _places(forest: Forest, of_page: np.ndarray) -> np.ndarray:
     node, other = np.arange(len(forest)), of_page[forest.page]
-    cases = [other < 0, forest.end <= other, node < other, node == other, forest.parent == other, node < forest.end[other]]
-    return np.select(cases, [MISSING, BEFORE, ANCESTOR, SAME, CHILD, DEEPER], AFTER)
+    cases = {
+        MISSING: other < 0,
+        BEFORE: forest.end <= other,
+        ANCESTOR: node < other,
+        SAME: node == other,
+        CHILD: forest.parent == other,
+        DEEPER: node < forest.end[other],
+    }
+    return np.select(list(cases.values()), list(cases), AFTER)

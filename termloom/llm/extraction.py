@@ -7,7 +7,7 @@ with its article, and a long comment goes with its comment section.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -31,7 +31,7 @@ def train_content_model(
     labelled: DataFrame | None = None,
     unlabelled: DataFrame | None = None,
     sample_pages: int = 200,
-    composed: int = 1000,
+    composed: int = 1500,
 ) -> TreeModel:
     """Train a model on up to three kinds of labelled pages.
 
@@ -83,10 +83,13 @@ def _sample(pages: DataFrame, size: int) -> list[str]:
     """Pages with the lowest hashes. A first pass finds the cut-off, so that only these leave their tasks."""
     html = pages.select(whole_text("html").alias("html"))
     html = html.where(F.octet_length("html").between(1, MAX_SAMPLE_PAGE_BYTES)).withColumn("key", F.xxhash64("html"))
-    keys = [key for key, in html.select("key").distinct().orderBy("key").take(size)]
-    return sorted(page for page, in html.where(F.col("key") <= keys[-1]).select("html").distinct().collect()) if keys else []
+    lowest = html.select("key").distinct().orderBy("key").take(size)
+    if not lowest:
+        return []
+    return sorted(row.html for row in html.where(F.col("key") <= lowest[-1].key).distinct().collect())
 
 
-def _examples(pages: list[str], labels: Callable[[Forest], np.ndarray]) -> list[Examples]:
-    forests = (Forest(pages[start : start + BATCH_PAGES]) for start in range(0, len(pages), BATCH_PAGES))
-    return [Examples(Trees(forest.parent, forest.depth), node_features(forest)[0], labels(forest)) for forest in forests]
+def _examples(pages: list[str], labels: Callable[[Forest], np.ndarray]) -> Iterator[Examples]:
+    for start in range(0, len(pages), BATCH_PAGES):
+        forest = Forest(pages[start : start + BATCH_PAGES])
+        yield Examples(Trees(forest.parent, forest.depth), node_features(forest)[0], labels(forest))

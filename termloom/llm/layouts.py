@@ -6,6 +6,7 @@ Each page names its parts in one of three styles: by semantic tags, by telling c
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from random import Random
 
 from termloom.llm.dom import HINT_WORDS, LABEL_ATTRIBUTE
@@ -24,61 +25,71 @@ class _Composer:
     def __init__(self, random: Random) -> None:
         self.random = random
         self.style = random.choice(["tags", "tags", "classes", "classes", "bare"])
+        # Some pages with semantic tags give no name to the parts for which there is no tag.
+        self.names_parts = self.style == "classes" or self.style == "tags" and self.chance(0.65)
 
     def page(self) -> str:
+        body = self.article() if self.chance(0.08) else self.surrounded_article()
+        return body if self.chance(0.15) else f"<html><title>{self.words(2, 8)}</title><body>{body}</body></html>"
+
+    def surrounded_article(self) -> str:
         before = self.some(self.notice, 0.3, self.header, 0.7, self.menu, 0.7, self.advert, 0.3, self.hidden, 0.05)
         after = self.some(self.advert, 0.2, self.form, 0.2, self.footer, 0.9, self.notice, 0.15)
         column = self.some(self.menu, 0.15, self.advert, 0.1, self.notice, 0.05)
-        column += self.some(self.article, 1 if self.style == "bare" else 0.9)
+        column += self.some(self.article, 0.9 if self.names_parts else 1)
         column += self.some(self.related, 0.3, self.advert, 0.1, self.comments, 0.5, self.form, 0.1)
         middle = [self.wrapped(column, "main"), self.some(self.sidebar, 0.6)]
         self.random.shuffle(middle)
         body = self.wrapped(before + self.wrapped("".join(middle), "row") + after, "page")
-        if self.chance(0.05):
-            body = f"<form>{body}</form>"
-        return f"<html><head><title>{self.words(2, 8)}</title></head><body>{body}</body></html>"
+        return f"<form>{body}</form>" if self.chance(0.05) else body
 
     def article(self) -> str:
-        paragraph = self.random.choice(["p"] * 6 + ["div", ""])
+        paragraph = self.random.choice(["p"] * 5 + ["div", "div", ""])
         count = self.random.choice([0, 1, 1, 2, 3, 5, 8, 12]) + (self.style == "bare")
-        blocks = [self.block(paragraph) + self.some(self.insert, 0.12) for _ in range(count)]
+        clutter = self.random.choice([0, 0.1, 0.1, 0.6])
+        blocks = [self.block(paragraph) + self.some(self.insert, clutter) for _ in range(count)]
         if self.chance(0.25):
             tag, size = self.random.choice(["section", "div"]), self.random.randint(1, 4)
             blocks = [f"<{tag}>{''.join(blocks[at : at + size])}</{tag}>" for at in range(0, count, size)]
-        level = self.random.choice(["h1"] * 5 + ["h2"])
-        headline = f"<{level}>{self.words(1, 14)}</{level}>" if self.chance(0.85) or not count else ""
-        if headline.startswith("<h1") and self.style != "bare" and self.chance(0.2):
-            headline = self.random.choice(["<header>{}</header>", '<div class="entry-header">{}</div>']).format(headline)
+        level, title = self.random.choice(["h1"] * 4 + ["h2"]), self.link() if self.chance(0.12) else self.words(1, 14)
+        headline = f"<{level}>{title}</{level}>" if self.chance(0.75) or not count else ""
+        is_named, above = self.style == "tags" or self.style == "classes" and self.chance(0.8), ""
+        if headline.startswith("<h1") and is_named and self.chance(0.2):
+            headline = self.one_of(headline, "<header>{}</header>", '<div class="entry-header">{}</div>')
+        elif headline.startswith("<h1") and count and self.chance(0.15):
+            above, headline = f"<h1{AS_CONTENT}>{title}</h1>", ""
         inner = headline + self.wrapped("".join(blocks), "body", 0.3) + self.some(self.insert, 0.2)
         if self.style == "tags":
             tag = self.random.choice(["article", "article", "main"])
-            return f"<{tag}{AS_CONTENT}>{inner}</{tag}>"
-        if self.style == "bare" and self.chance(0.15):
-            return f"<table><tr><td>{self.links()}</td><td{AS_CONTENT}>{inner}</td></tr></table>"
-        name = self.random.choice(ARTICLE_CLASSES) if self.style == "classes" and self.chance(0.8) else "box"
-        return f'<div class="{name}"{AS_CONTENT}>{inner}</div>'
+            return f"{above}<{tag}{AS_CONTENT}>{inner}</{tag}>"
+        if self.style == "bare" and self.chance(0.25):
+            top, bottom = (self.some(lambda: f"<tr><td>{self.line(20)}", 0.6) for _ in range(2))
+            return f"<table>{top}<tr><td>{self.links()}</td><td{AS_CONTENT}>{inner}</td>{bottom}</table>"
+        name = self.random.choice(ARTICLE_CLASSES) if is_named else "box"
+        return f'{above}<div class="{name}"{AS_CONTENT}>{inner}</div>'
 
     def block(self, paragraph: str) -> str:
         kind = self.random.choice(["text"] * 12 + ["short", "short", "h2", "h3", "list", "quote", "table", "other"])
         if kind in ("text", "short"):
-            text = self.prose() if kind == "text" else self.words(1, 6)
+            text = self.prose() if kind == "text" else f"{self.words(1, 6)} {self.some(self.link, 0.25)}"
             return f"<{paragraph}>{text}</{paragraph}>" if paragraph else f"{text}<br><br>"
         if kind == "list":
             outer, item = self.random.choice([("ul", "li"), ("ol", "li"), ("dl", "dd"), ("dl", "dt")])
             return f"<{outer}>{self.several(2, 6, lambda: f'<{item}>{self.words(1, 25)}</{item}>')}</{outer}>"
         if kind == "quote":
-            return self.random.choice(["<blockquote>{}</blockquote>", "<blockquote><p>{}</blockquote>"]).format(self.prose())
+            return self.one_of(self.prose(), "<blockquote>{}</blockquote>", "<blockquote><p>{}</blockquote>")
         if kind == "table":
             rows = self.several(2, 4, lambda: f"<tr><th>{self.words(1, 3)}<td>{self.words(1, 12)}")
-            return self.random.choice(["<table>{}</table>", "<table><tbody>{}</tbody></table>"]).format(rows)
+            return self.one_of(rows, "<table>{}</table>", "<table><tbody>{}</tbody></table>")
         if kind == "other":
-            return self.random.choice(["<pre>{}</pre>", "<figure><figcaption>{}</figure>"]).format(self.words(3, 30))
+            return self.one_of(self.words(3, 30), "<pre>{}</pre>", "<figure><figcaption>{}</figure>")
         return f"<{kind}>{self.words(1, 9)}</{kind}>"
 
     def insert(self) -> str:
         """Boilerplate in the middle of an article. Without a name, only a list of links can be told from text."""
         parts = [self.advert, self.advert, self.related, self.sidebar, self.form, self.notice, self.comments]
-        part = self.related if self.style == "bare" else self.random.choice([*parts, self.footer, self.menu, self.hidden])
+        parts += [self.footer, self.menu, self.hidden]
+        part = self.random.choice(parts) if self.names_parts else self.related
         return part().replace(">", f"{AS_BOILERPLATE}>", 1)
 
     def header(self) -> str:
@@ -105,15 +116,17 @@ class _Composer:
         return self.part("related", self.some(self.heading, 0.5) + self.links())
 
     def sidebar(self) -> str:
-        boxes = self.several(1, 3, lambda: self.some(self.heading, 0.6) + self.random.choice([self.links(), self.line(60)]))
-        return self.part("sidebar", boxes)
+        def box() -> str:
+            return self.some(self.heading, 0.6) + self.random.choice([self.links(), self.line(60)])
+
+        return self.part("sidebar", self.several(1, 3, box))
 
     def footer(self) -> str:
         return self.part("footer", self.some(self.links, 0.4) + self.line(30))
 
     def comments(self) -> str:
         tag = self.random.choice(["div", "div", "li", "article" if self.style == "tags" else "div"])
-        name = ' class="comment"' if self.style != "bare" and self.chance(0.7) else ""
+        name = ' class="comment"' if self.names_parts and self.chance(0.7) else ""
         author = self.random.choice([self.link, lambda: f"<div>{self.words(1, 5)}</div>", str])
         remarks = self.several(1, 6, lambda: f"<{tag}{name}>{author()}<p>{self.words(3, 90)}</p></{tag}>")
         return self.part("comments", self.some(self.heading, 0.6) + (f"<ol>{remarks}</ol>" if tag == "li" else remarks))
@@ -121,7 +134,7 @@ class _Composer:
     def part(self, hint: str, inner: str) -> str:
         if self.style == "tags" and hint in SEMANTIC_TAGS:
             return f"<{SEMANTIC_TAGS[hint]}>{inner}</{SEMANTIC_TAGS[hint]}>"
-        name = "box" if self.style == "bare" else self.random.choice(HINT_WORDS[hint].split())
+        name = self.random.choice(HINT_WORDS[hint].split()) if self.names_parts else "box"
         tag = self.random.choice(["div", "div", "div", "section", "div" if "<" in inner else "p"])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -149,15 +162,18 @@ class _Composer:
         return f"<{level}>{self.words(1, 3)}</{level}>"
 
     def line(self, most: int = 10) -> str:
-        return self.random.choice(["<p>{}</p>", "{}"]).format(self.words(2, most))
+        return self.one_of(self.words(2, most), "<p>{}</p>", "{}")
 
     def words(self, least: int, most: int) -> str:
         return " ".join(["lorem"] * self.random.randint(least, most))
 
-    def several(self, least: int, most: int, make) -> str:
+    def one_of(self, inner: str, *templates: str) -> str:
+        return self.random.choice(templates).format(inner)
+
+    def several(self, least: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self.random.randint(least, most)))
 
-    def some(self, *makers_and_chances) -> str:
+    def some(self, *makers_and_chances: Callable[[], str] | float) -> str:
         """The parts that their makers give, each with the probability that follows it."""
         pairs = zip(makers_and_chances[::2], makers_and_chances[1::2])
         return "".join(make() for make, probability in pairs if self.chance(probability))

@@ -15,9 +15,11 @@ STATES = 3
 # The score of a state that a node's label rules out.
 RULED_OUT = -1e4
 # Adam's step size at the start, and its decay rates for the mean and the square of the gradient.
-STEP, MEAN_DECAY, SQUARE_DECAY = 0.2, 0.9, 0.99
+STEP, MEAN_DECAY, SQUARE_DECAY = 0.4, 0.9, 0.99
+# Slopes below this size move a weight less, so that a rare feature doesn't learn as fast as a common one.
+SMALL_SLOPE = 0.02
 # The pull of all weights towards 0, per tree.
-WEIGHT_DECAY = 2e-3
+WEIGHT_DECAY = 1e-3
 
 
 class Trees:
@@ -71,7 +73,7 @@ class Examples:
     labels: np.ndarray
 
 
-def fit(batches: Sequence[Examples], feature_count: int, epochs: int = 12) -> TreeModel:
+def fit(batches: Sequence[Examples], feature_count: int, epochs: int = 16) -> TreeModel:
     """Maximise the likelihood of the labels, summed over the states of unlabelled nodes. It draws no random numbers."""
     parameters = np.zeros((feature_count + STATES, STATES))
     model = TreeModel(parameters[:feature_count], parameters[feature_count:])
@@ -81,7 +83,7 @@ def fit(batches: Sequence[Examples], feature_count: int, epochs: int = 12) -> Tr
         slope = gradient(model, batches[step % len(batches)]) - WEIGHT_DECAY * parameters
         mean += (1 - MEAN_DECAY) * (slope - mean)
         square += (1 - SQUARE_DECAY) * (slope**2 - square)
-        scale = np.sqrt(square / (1 - SQUARE_DECAY ** (step + 1))) + 1e-3
+        scale = np.sqrt(square / (1 - SQUARE_DECAY ** (step + 1))) + SMALL_SLOPE
         parameters += STEP * (1 - step / steps) * mean / (1 - MEAN_DECAY ** (step + 1)) / scale
     return model
 
