@@ -38,7 +38,7 @@ SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice (?:\\S+ ){0,4}shall be included",
     "isc_named": _granted("isc"),
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "bsd_two_named": _granted("bsd 2 clause|2 clause bsd|simplified bsd"),
     "bsd_three_named": _granted("bsd 3 clause|3 clause bsd|new bsd"),
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from termloom.llm.columns import id_and_text
 from termloom.llm.license_rules import CATEGORIES, CUES, PREAMBLE, RULES, SENTENCES, Rule
 
-# A sentence ends at closing punctuation, except in "v. 2.0", or at a line with only comment marks.
-SENTENCE_END = r"""[.!?:](?<![ ,]v\.)["')]?\s|\n[\t\r #*/;-]*+\n"""
+# A sentence ends at closing punctuation, except in "v. 2.0" and SPDX tags, or at a line with only comment marks.
+SENTENCE_END = r"""[.!?:](?<![ ,]v\.|identifier:)["')]?\s|\n[\t\r #*/;-]*+\n"""
 # The identifiers of a sentence that sounds legal but is unknown, and of any other sentence.
 UNKNOWN, OTHER = "unknown", "other"
 # So many such sentences may stand between two sentences of a rule.
