@@ -91,7 +91,7 @@ class Shard:
         if not footer.endswith(MAGIC):
             raise ValueError("not a complete file of packed token ids")
         documents, blocks, self.width, _ = FOOTER.unpack(footer)
-        layout = [("<i8", documents), ("?", documents), ("<i8", documents + 1), ("<i8", blocks + 1), ("<i8", blocks + 1)]
+        layout = [("<i8", documents), ("?", documents), ("<i8", documents + 1)] + [("<i8", blocks + 1)] * 2
         sizes = [np.dtype(kind).itemsize * count for kind, count in layout]
         index = self._read(end - sum(sizes), sum(sizes))
         self.doc_ids, self.has_id, self.document_starts, self._block_starts, self._block_offsets = (

@@ -9,6 +9,7 @@ Only built-in functions are used, and only positions are shuffled to find the sp
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -138,7 +139,7 @@ def _parts(texts: DataFrame) -> DataFrame:
     )
 
 
-def _measure(kind: Kind):
+def _measure(kind: Kind) -> Callable[[Column, Column], Column]:
     return lambda gap, match: F.struct(
         F.length(gap).alias("gap"), F.length(match).alias("length"), match.rlike(kind.accepted).alias("accepted")
     )
@@ -210,7 +211,8 @@ def _replaced(text: Column, stretches: Column, placeholder: str, page: int = 256
     def joined(pages: Column) -> Column:
         def piece(start: Column, end: Column) -> Column:
             first, last = (start / page).cast("int"), (end / page).cast("int")
-            return F.substring(F.array_join(F.slice(pages, first + 1, last - first + 1), ""), start % page + 1, end - start)
+            around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return F.substring(around, start % page + 1, end - start)
 
         starts, ends = F.array_prepend(stretches["end"], 0), F.array_append(stretches["start"], F.length(text))
         return F.array_join(F.zip_with(starts, ends, piece), placeholder)

@@ -213,7 +213,8 @@ def _links(members: DataFrame, ordered: DataFrame, percent: int, count_links: bo
         .selectExpr("*", "explode(sequence(0, blocks_to_meet - 1)) AS other")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
     )
-    links = map_groups(cells, ["home", "low", "high"], partial(_join_cell, percent), "set_id long, label long, links long")
+    schema = "set_id long, label long, links long"
+    links = map_groups(cells, ["home", "low", "high"], partial(_join_cell, percent), schema)
     return links if settled is None else links.unionByName(settled.selectExpr("set_id", "label", "0L AS links"))
 
 

@@ -124,7 +124,7 @@ def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
 def _sparse_bitmap(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers and contents of the non-zero 64-bit words of a bitmap with these bits set."""
     words = ascending >> 6
-    firsts = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
+    firsts = np.flatnonzero(words != np.concatenate(([-1], words[:-1])))
     return words[firsts], np.bitwise_or.reduceat(np.uint64(1) << (ascending & 63).astype(np.uint64), firsts)
 
 
