@@ -36,11 +36,11 @@ def train_content_model(
     """Train a model on up to three kinds of labelled pages.
 
     Args:
-        labelled: Pages (``html``) whose article carries ``data-label="content"``, and any boilerplate
-            inside it ``data-label="boilerplate"``.
+        labelled: Pages (``page_id``, ``html``) whose article carries ``data-label="content"``, and any
+            boilerplate inside it ``data-label="boilerplate"``.
         unlabelled: Pages as they were crawled. Their semantic tags label some of their nodes.
-        sample_pages: The most pages that are taken from each of these tables, by the hash of their html.
-            Null and empty pages are never taken, and copies of a page once.
+        sample_pages: The most pages that are taken from each of these tables, by the hash of their id.
+            Null, empty and very long pages teach nothing, and copies of a page count once.
         composed: The number of pages in common layouts to add.
     """
     sources = [(composed_pages(composed), marked_labels)]
@@ -80,13 +80,11 @@ def _extract(model: TreeModel, threshold: float, chunk: pa.RecordBatch) -> Colum
 
 
 def _sample(pages: DataFrame, size: int) -> list[str]:
-    """Pages with the lowest hashes. A first pass finds the cut-off, so that only these leave their tasks."""
-    html = pages.select(whole_text("html").alias("html"))
-    html = html.where(F.octet_length("html").between(1, MAX_SAMPLE_PAGE_BYTES)).withColumn("key", F.xxhash64("html"))
-    lowest = html.select("key").distinct().orderBy("key").take(size)
-    if not lowest:
-        return []
-    return sorted(row.html for row in html.where(F.col("key") <= lowest[-1].key).distinct().collect())
+    """The pages whose ids have the lowest hashes. Choosing them reads only the ids, and the scan can skip the rest."""
+    chosen = pages.select("page_id").dropna().orderBy(F.xxhash64("page_id")).take(size)
+    html = pages.where(F.col("page_id").isin([row.page_id for row in chosen])).select(whole_text("html").alias("html"))
+    usable = html.where(F.octet_length("html").between(1, MAX_SAMPLE_PAGE_BYTES))
+    return [row.html for row in usable.distinct().orderBy("html").take(size)]
 
 
 def _examples(pages: list[str], labels: Callable[[Forest], np.ndarray]) -> Iterator[Examples]:

@@ -21,17 +21,17 @@ MANIFEST = "manifest"
 
 
 def start_output(spark: SparkSession, location: str) -> str:
-    """Prepare a folder that holds no finished output yet, and return the URI that tasks write below."""
+    """Prepare a folder that holds no output yet, and return the URI that tasks write below."""
     folder = Folder(spark, location)
-    if folder.exists(f"{MANIFEST}/_SUCCESS"):
-        raise FileExistsError(f"{location} already holds a finished output")
+    if folder.exists(MANIFEST):
+        raise FileExistsError(f"{location} already holds an output")
     folder.make(FILES)
     return folder.uri(FILES)
 
 
 def commit_output(manifest: DataFrame, location: str) -> None:
     """Run the tasks behind ``manifest`` and store its rows as one file of JSON lines."""
-    manifest.repartition(1).write.mode("append").json(Folder(manifest.sparkSession, location).path(MANIFEST))
+    manifest.repartition(1).write.json(Folder(manifest.sparkSession, location).path(MANIFEST))
 
 
 def read_manifest(spark: SparkSession, location: str, schema: str) -> tuple[DataFrame, str]:

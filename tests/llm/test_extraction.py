@@ -96,7 +96,8 @@ def test_held_out_sample_pages_give_their_article_element(spark, sample, model):
 
 def test_labelled_pages_decide_what_counts_as_content(spark):
     page = '<body><div class="post">{0} {0} {0}</div><aside{1}>{0}</aside></body>'
-    labelled = frame(spark, "html string", [(page.format("word " * n, ' data-label="content"'),) for n in range(1, 60)])
+    rows = [(n, page.format("word " * n, ' data-label="content"')) for n in range(1, 60)]
+    labelled = frame(spark, "page_id long, html string", rows)
     assert main_texts([page.format("kept", "")], train_content_model(labelled, composed=0)) == ["kept"]
 
 
