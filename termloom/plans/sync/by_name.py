@@ -39,13 +39,13 @@ def sync_schema(
     Returns each vocabulary with the number of its rows, concepts and edges.
     """
     settings = replace(settings, run_date=settings.run_date or date.today())
-    source = SCHEMA_PREFIX + schema
-    results = Warehouse(spark, journal or f"{spark.catalog.getDatabase(schema).locationUri}/{JOURNAL}")
+    source, tables = SCHEMA_PREFIX + schema, CatalogSchema(spark, schema)
+    results = Warehouse(spark, journal or tables.folder().path(JOURNAL))
     with scratch_scope():
         if not results.notes.get("replacing"):
             SyncRun.of_stored_tables(Inputs(spark, source), results, settings).finish()
         synced = {name: results.read(name) for name in CATALOG_TABLES}
-        CatalogSchema(spark, schema).replace(synced, before_writing=lambda: results.commit({}, {"replacing": True}))
+        tables.replace(synced, before_switching=lambda: results.commit({}, {"replacing": True}))
         results.commit({}, {"replacing": False})
     if export:
         catalog_export(spark, source, export)
@@ -61,8 +61,6 @@ def catalog_export(spark: SparkSession, source: Source, output: str | None = Non
     """
     inputs = Inputs(spark, source)
     tables = {name: inputs.read(name) for name in CATALOG_TABLES}
-    if output in inputs.locations and output.startswith(SCHEMA_PREFIX):
-        raise ValueError(f"{output} can't be replaced while it is read")
     if output.startswith(SCHEMA_PREFIX):
         CatalogSchema(spark, output.removeprefix(SCHEMA_PREFIX)).replace(tables)
     else:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.session import configured, run_together
-from termloom.sources.scratch import materialize
+from termloom.session import run_together
+from termloom.sources.files import Folder
+
+REPLACEABLE_FORMATS = ("parquet", "orc")
 
 
 @dataclass(frozen=True)
@@ -37,36 +42,57 @@ class CatalogSchema:
         totals = self.read(name).selectExpr("count(*)", "sum(xxhash64(to_json(struct(*)))::decimal(38))").first()
         return [f"{self._qualified(name)} {tuple(totals)}"]
 
-    def replace(self, tables: Mapping[str, DataFrame], before_writing: Callable[[], None] = lambda: None) -> None:
-        """Replace the rows of tables, which keep their column order, types, format and properties.
+    def folder(self) -> Folder:
+        """The schema's own folder."""
+        return Folder(self.spark, self.spark.catalog.getDatabase(self.location).locationUri)
 
-        Missing tables are created. The rows must not be read from the tables that they replace. Values
-        are converted beforehand, so one that doesn't fit its column raises before anything is changed.
-        """
-        fitted = {name: self._fitted(name, rows) for name, rows in tables.items()}
-        before_writing()
-        # In the dynamic mode, a partition for which no rows are left would keep its old ones.
-        with configured(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            run_together(self.spark, [partial(self._write, *table) for table in fitted.items()])
+    def replace(self, tables: Mapping[str, DataFrame], before_switching: Callable[[], None] = lambda: None) -> None:
+        """Give tables new rows. They keep their column order, types, format and partitioning; missing ones are made.
 
-    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
+        All rows are written to new folders first, so a value that doesn't fit its column raises before
+        anything has changed. Then the tables are pointed at these folders. Their old files stay.
+        """
+        switches = run_together(self.spark, [partial(self._prepare, *table) for table in tables.items()])
+        before_switching()
+        for switch in switches:
+            switch()
+
+    def _prepare(self, name: str, rows: DataFrame) -> Callable[[], None]:
+        """Write a table's new rows, and return the step that makes them its content."""
+        table = self._qualified(name)
         if not self.has(name):
-            return rows
-        stored = {column.lower(): kind for column, kind in self.read(name).dtypes}
-        if stored.keys() != set(rows.columns):
-            raise ValueError(f"{self._qualified(name)} must have exactly the columns {', '.join(rows.columns)}")
-        fitted = _conformed(rows, stored)
-        return fitted if stored == dict(rows.dtypes) else materialize(fitted)
-
-    def _write(self, name: str, rows: DataFrame) -> None:
-        if self.has(name):
-            rows.write.insertInto(self._qualified(name), overwrite=True)
-        else:
-            rows.write.saveAsTable(self._qualified(name))
+            return partial(rows.write.saveAsTable, table)
+        stored = dict(self.read(name).dtypes)
+        if self.columns(name) != set(rows.columns):
+            raise ValueError(f"{table} must have exactly the columns {', '.join(rows.columns)}")
+        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+        if described.get("provider", "").lower() not in REPLACEABLE_FORMATS or "num_buckets" in described:
+            raise ValueError(f"{table} must be a {' or '.join(REPLACEABLE_FORMATS)} table without buckets")
+        folder = Folder(self.spark, self.folder().path(f"{name}-{uuid4().hex}"))
+        partition_by = described.get("partition_columns")
+        _conformed(rows, stored).write.save(folder.location, described["provider"], partitionBy=partition_by)
+        return partial(self._point_at, table, folder, bool(partition_by))
+
+    def _point_at(self, table: str, folder: Folder, is_partitioned: bool) -> None:
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(folder.location)}")
+        if is_partitioned:
+            # The catalog keeps a location for each partition. One that has no rows left gets an empty folder.
+            for (partition,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
+                levels = (level.split("=") for level in partition.split("/"))
+                values = ", ".join(f"`{column}` = {_quoted(unquote(value))}" for column, value in levels)
+                folder.make(partition)
+                location = _quoted(folder.path(partition))
+                self.spark.sql(f"ALTER TABLE {table} PARTITION ({values}) SET LOCATION {location}")
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
 
     def _qualified(self, name: str) -> str:
         return f"{self.location}.{name}"
 
 
+def _quoted(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+
+
 def _conformed(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     return rows.select(*(F.col(column).cast(kind).alias(column) for column, kind in schema.items()))

@@ -68,14 +68,15 @@ def test_a_schema_is_synced_in_place_exported_and_ready_for_the_next_run(spark,
 
 
 def test_a_run_that_stops_among_the_tables_is_completed_and_not_repeated(spark, folder, schema, monkeypatch):
-    write = CatalogSchema._write
+    point_at = CatalogSchema._point_at
 
-    def stop_at_the_edges(self, name, rows):
-        write(self, name, rows.limit(0) if name == "concept_relationship" else rows)
-        raise ConnectionError("stopped")
+    def stop_at_the_edges(self, table, *target):
+        if table.endswith("concept_relationship"):
+            raise ConnectionError("stopped")
+        point_at(self, table, *target)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(CatalogSchema, "_write", stop_at_the_edges)
+        patch.setattr(CatalogSchema, "_point_at", stop_at_the_edges)
         sync_schema(spark, schema, DATED)
     sync_schema(spark, schema)
     assert stored(spark, schema) == synced(folder)
@@ -89,6 +90,17 @@ def test_ids_that_do_not_fit_their_column_change_nothing(spark, tmp_path):
     assert spark.table(f"{schema}.narrow").count() == 3
 
 
+def test_a_partitioned_table_keeps_its_layout_and_its_old_files(spark, tmp_path):
+    schema = new_schema(spark, tmp_path)
+    old = spark.sql("VALUES (1, 'gone'), (2, 'a/b\\'s'), (3, NULL) AS t(id, part)")
+    new = spark.sql("VALUES (4, 'added'), (5, 'a/b\\'s'), (6, NULL) AS t(id, part)")
+    old.write.saveAsTable(f"{schema}.parted", "orc", partitionBy="part")
+    files = list(tmp_path.rglob("*.orc"))
+    CatalogSchema(spark, schema).replace({"parted": new})
+    assert bag(spark.table(f"{schema}.parted")) == bag(new) and all(file.exists() for file in files)
+    assert spark.table(f"{schema}.parted").where("part = 'gone'").isEmpty()
+
+
 def test_any_job_reads_a_schema_and_its_result_can_be_exported_to_another(spark, folder, schema, tmp_path):
     output, other = str(tmp_path / "output"), new_schema(spark, tmp_path / "other")
     assert bag(sync_all(spark, f"schema:{schema}", output)) == stated_result("sync_all", folder)
