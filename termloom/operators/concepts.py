@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.catalog import generated_validity, is_owned
-from termloom.operators.joins import matching, narrowed, not_matching, skew_join, without_ids
+from termloom.operators.joins import matching, narrowed, not_matching, skew_join, stored_if_large, without_ids
 from termloom.operators.numbering import Order, number_rows
 from termloom.session import run_together
 from termloom.settings import SyncSettings
@@ -68,6 +68,12 @@ def prune_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSettin
     return foreign_concepts(concept, settings).unionByName(still_mapped)
 
 
+def surviving_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
+    """Like ``prune_concepts``, for use in several steps: the owned concepts are matched only once."""
+    still_mapped = matching(owned_concepts(concept, settings), _triples(mappings), TRIPLE)
+    return foreign_concepts(concept, settings).unionByName(stored_if_large(still_mapped))
+
+
 def flag_stale(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
     """All concepts, with ``is_stale``."""
     mapped = _triples(mappings).distinct().selectExpr("*", "false AS is_stale")
@@ -81,13 +87,16 @@ def resolve_targets(mappings: DataFrame, concept: DataFrame) -> DataFrame:
     return skew_join(mappings, targets, "target_concept_id").selectExpr(*MAPPING, "domain_id", "concept_class_id")
 
 
-def wanted_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
+def wanted_concepts(
+    concept: DataFrame, mappings: DataFrame, settings: SyncSettings, pruned: DataFrame | None = None
+) -> DataFrame:
     """The resolved mappings that call for a concept.
 
     Targets are looked up after the stale concepts are gone and before any update: a target deleted
-    in this run is missing, and one updated in this run lends its old values.
+    in this run is missing, and one updated in this run lends its old values. ``pruned`` spares
+    finding the stale concepts again.
     """
-    resolved = resolve_targets(mappings, prune_concepts(concept, mappings, settings))
+    resolved = resolve_targets(mappings, prune_concepts(concept, mappings, settings) if pruned is None else pruned)
     if not settings.one_concept_per_triple:
         return resolved
     lowest_target = F.expr("min(struct(target_concept_id, domain_id, concept_class_id)) AS lowest")
@@ -122,14 +131,19 @@ def mark_conflicts(updates: DataFrame) -> DataFrame:
     return updates.selectExpr("*", kind)
 
 
-def concept_changeset(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
+def concept_changeset(
+    concept: DataFrame, mappings: DataFrame, settings: SyncSettings, pruned: DataFrame | None = None
+) -> DataFrame:
     """The inserts and updates of a sync of these tables, each with its ``change_kind``.
 
     Targets are resolved once for both. The result is stored, so it is cheap to read several times.
     """
     first_id, resolved = run_together(
         concept.sparkSession,
-        [lambda: first_free_id(concept, settings), lambda: materialize(wanted_concepts(concept, mappings, settings))],
+        [
+            lambda: first_free_id(concept, settings),
+            lambda: materialize(wanted_concepts(concept, mappings, settings, pruned)),
+        ],
     )
     inserts, updates = run_together(
         concept.sparkSession,
@@ -149,7 +163,8 @@ def merge_concepts(concept: DataFrame, changeset: DataFrame) -> DataFrame:
 
 def sync_concepts(concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
     """The concept table after deleting, inserting and updating."""
-    return merge_concepts(prune_concepts(concept, mappings, settings), concept_changeset(concept, mappings, settings))
+    pruned = surviving_concepts(concept, mappings, settings)
+    return merge_concepts(pruned, concept_changeset(concept, mappings, settings, pruned))
 
 
 def _triples(mappings: DataFrame) -> DataFrame:

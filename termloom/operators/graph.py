@@ -26,7 +26,8 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
     """``src``, ``dst`` and ``hops`` for each node and every other node that it reaches and that is a goal.
 
     Each pass doubles the length covered: a shortest path longer than n is one of exactly n hops
-    followed by a known one. Paths to nodes that are no goal are kept only for that purpose.
+    followed by a known one. Paths to nodes that are no goal are kept only for that purpose. A pass
+    writes only the paths that it adds.
 
     Args:
         edges: ``src``, ``dst`` and ``is_goal``, which describes ``dst``.
@@ -36,20 +37,23 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
     if starts is not None:
         edges = matching(edges, starts.toDF("src").union(edges.select("dst")), "src")
     step = materialize_step(edges.selectExpr("src", "dst", "is_goal", "1 AS hops").distinct(), "is_goal")
-    span = 1
+    span, known = 1, step.rows.where("is_goal")
     while step.active:
-        jumps = step.rows.where(f"hops = {span}").selectExpr("src", "dst AS via")
-        onward = step.rows.selectExpr("src AS via", "dst", "is_goal", f"hops + {span} AS hops")
+        longest = step.rows.where(f"hops = {span}")
+        onward = known.union(longest.where("NOT is_goal"))
+        onward = onward.selectExpr("src AS via", "dst", "is_goal", f"hops + {span} AS hops")
         span *= 2
-        paths = (
-            step.rows.unionByName(many_to_many_join(jumps, onward, "via").drop("via"))
+        longer = (
+            many_to_many_join(longest.selectExpr("src", "dst AS via"), onward, "via")
             .where(f"src != dst AND (is_goal OR hops = {span})")
-            .groupBy("src", "dst", "is_goal")
-            .agg(F.expr("min(hops) AS hops"))
+            .groupBy("src", "dst")
+            .agg(F.expr("any(is_goal) AS is_goal"), F.expr("min(hops) AS hops"))
+            .join(known, ["src", "dst"], "left_anti")
         )
         # Any longer shortest path would end in one of exactly this length.
-        step = step.followed_by(paths, f"is_goal AND hops = {span}")
-    return step.rows.where("is_goal").drop("is_goal")
+        step = materialize_step(longer, f"is_goal AND hops = {span}")
+        known = known.union(step.rows.where("is_goal"))
+    return known.drop("is_goal")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -46,8 +46,9 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be salted")
     keys = _as_list(on)
-    if _reads_little(rows) or _is_broadcast(lookup) or _splits_by_itself(rows, lookup, keys):
-        return rows.join(lookup, keys, how)
+    plain = rows.join(lookup, keys, how)
+    if _reads_little(rows) or _is_broadcast(lookup) or _splits_by_itself(plain):
+        return plain
     rows, salts = _with_salts(rows, probe, keys)
     if not salts:
         return rows.join(lookup, keys, how)
@@ -121,6 +122,16 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Rows that are used several times: stored, unless computing them again costs less than a write."""
+    return rows if _reads_little(rows) else materialize(rows)
+
+
+def key_counts(rows: DataFrame, on: Keys) -> DataFrame:
+    """The distinct keys of a table from one pass over it. As a ``probe`` they give its hot keys without another."""
+    return stored_if_large(rows.groupBy(*_as_list(on)).agg(F.expr("count(*) AS _rows")))
+
+
 def forget_hot_keys() -> None:
     """Sample every table anew. Outdated hot keys can only unbalance a join, never change its result."""
     _known_salts.clear()
@@ -159,11 +170,14 @@ def _key_set(rows: DataFrame, on: Keys) -> DataFrame:
     return keys if _reads_little(rows) else keys.distinct()
 
 
-def _splits_by_itself(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> bool:
+def _splits_by_itself(joined: DataFrame) -> bool:
     """Whether adaptive execution will split a skewed partition: only if both sides are shuffled just for this join."""
-    if any(rows.sparkSession.conf.get(f"spark.sql.adaptive.{name}") != "true" for name in ADAPTIVE_SKEW_SETTINGS):
+    if any(joined.sparkSession.conf.get(f"spark.sql.adaptive.{name}") != "true" for name in ADAPTIVE_SKEW_SETTINGS):
+        return False
+    plan = joined._jdf.queryExecution().executedPlan()
+    if plan.nodeName() != "AdaptiveSparkPlan":
         return False
-    join = rows.join(lookup, keys, "left")._jdf.queryExecution().executedPlan().initialPlan()
+    join = plan.initialPlan()
     while join.children().size() == 1:
         join = join.children().head()
     if join.nodeName() != "SortMergeJoin":
@@ -177,7 +191,7 @@ def _with_salts(rows: DataFrame, probe: DataFrame | None, keys: list[str]) -> tu
     if probe is None:
         plan = rows._jdf.queryExecution().analyzed().toString()
         rows = probe = materialize(rows) if "Join " in plan else rows
-    hashes = probe.selectExpr(f"{_key_hash(keys)} AS key")
+    hashes = probe.selectExpr(f"{_key_hash(keys)} AS key", *{"_rows"} & set(probe.columns))
     identity = hashes.semanticHash(), _input_bytes(probe), _shuffle_partitions(rows)
     salts = _known_salts.get(identity)
     if salts is None:
@@ -193,8 +207,11 @@ def _salts_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
     There can't be more such keys than shuffle partitions.
     """
     partitions = _shuffle_partitions(hashes)
-    fraction = min(1.0, max(LEAST_SAMPLE_SHARE, SAMPLE_BYTES / (_input_bytes(hashes) + 1)))
-    counts = dict(hashes.sample(fraction, seed=0).rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
+    if "_rows" not in hashes.columns:
+        fraction = min(1.0, max(LEAST_SAMPLE_SHARE, SAMPLE_BYTES / (_input_bytes(hashes) + 1)))
+        hashes = hashes.sample(fraction, seed=0).withColumn("_rows", F.lit(1))
+    counted = hashes.rollup("key").agg(F.expr("sum(_rows) AS count"))
+    counts = dict(counted.orderBy(F.desc("count")).take(partitions + 1))
     average = counts.pop(None, 0) / partitions
     return {key: math.ceil(SALTS_PER_PARTITION * count / average) for key, count in counts.items() if count > average}
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termloom.functions import ndc
 from termloom.functions.text import words
 from termloom.operators.drugs import counted_codes, ten_digit_codes
-from termloom.operators.joins import skew_join
+from termloom.operators.joins import skew_join, stored_if_large
 from termloom.operators.links import HAS_CODE, standard_links
 from termloom.sources.schemas import CODE
 from termloom.sources.scratch import materialize
@@ -39,18 +39,20 @@ def predict_domains(local_codes: DataFrame, mappings: DataFrame, concept: DataFr
     )
     listed = local_codes.where(HAS_CODE)
     features = materialize(_features(skew_join(listed, labels, CODE, "left")))
-    counts = materialize(
-        features.where("known_domain IS NOT NULL").groupBy("feature", F.expr("known_domain AS domain")).count()
-    )
-    sizes = counts.where("feature = 0").selectExpr("domain", "count AS domain_size")
-    labelled = sizes.selectExpr("sum(domain_size)").scalar()
-    model = materialize(skew_join(counts, sizes, "domain").withColumn("labelled", labelled))
+    codes, uses = features.where("feature = 0").drop("feature"), features.where("feature != 0")
+    # Domains are a short list that the data model fixes, so all their sizes fit one value.
+    by_domain = codes.where("known_domain IS NOT NULL").groupBy("known_domain").count()
+    sizes = by_domain.selectExpr("map_from_entries(collect_list(struct(known_domain, count)))").scalar()
+    counts = uses.where("known_domain IS NOT NULL").groupBy("feature", F.expr("known_domain AS domain")).count()
+    priors = codes.withColumn("sizes", sizes).selectExpr(*codes.columns, "explode(map_keys(sizes)) AS domain")
     own = "if(known_domain <=> domain, 1, 0)"
-    prior = f"(domain_size - {own}) / (labelled - if(known_domain IS NULL, 0, 1))"
-    evidence = f"if(feature = 0, ln({prior}), ln(1 + (count - {own}) / ({prior})) / {FEATURES_PER_WORD})"
+    prior = f"(sizes[domain] - {own}) / (labelled - if(known_domain IS NULL, 0, 1))"
+    evidence = f"if(count IS NULL, ln({prior}), ln(1 + (count - {own}) / ({prior})) / {FEATURES_PER_WORD})"
     predictions = (
-        skew_join(features, model, "feature")
-        .where(f"count > {own}")
+        skew_join(uses, stored_if_large(counts), "feature")
+        .unionByName(priors, allowMissingColumns=True)
+        .withColumns({"sizes": sizes, "labelled": by_domain.selectExpr("sum(count)").scalar()})
+        .where(f"coalesce(count, sizes[domain]) > {own}")
         .groupBy(*CODE, "domain")
         .agg(F.expr(f"sum(({evidence} * {SCORE_UNITS})::bigint) / {SCORE_UNITS} AS score"))
         .selectExpr("*", f"exp(score - max(score) OVER (PARTITION BY {', '.join(CODE)})) AS odds")
@@ -60,11 +62,11 @@ def predict_domains(local_codes: DataFrame, mappings: DataFrame, concept: DataFr
             F.expr("round(1 / sum(odds), 6) AS confidence"),
         )
     )
-    return features.where("feature = 0").drop("feature").join(predictions, CODE, "left")
+    return codes.join(predictions, CODE, "left")
 
 
 def _features(codes: DataFrame) -> DataFrame:
-    """Each code's distinct hashed features. All codes have feature 0, which carries the domains' shares."""
+    """Each code's distinct hashed features. Feature 0 stands for the code itself and is never joined on."""
     of_word = "array(xxhash64(word), xxhash64('start', left(word, 4)), xxhash64('end', right(word, 4)))"
     of_code = "array(0L, xxhash64('vocabulary', source_vocabulary_id))"
     features = f"concat({of_code}, flatten(transform(coalesce(words, array()), word -> {of_word})))"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import many_to_many_join, matching, narrowed
+from termloom.operators.joins import key_counts, many_to_many_join, matching, narrowed
 from termloom.operators.links import code_links, concept_codes, standard_targets, usable_mappings
 from termloom.sources.schemas import CODE, LINK
 from termloom.sources.scratch import materialize
@@ -44,9 +44,10 @@ def standardize(records: DataFrame, concept: DataFrame, edges: DataFrame) -> Dat
     """The latest version of each record, once per standard target. Without a target it gets concept 0."""
     # Value and unit come last only so that ties are settled the same way on every run.
     version = ["loaded_at", *CODE, "event_at", "person_id", "value_as_number", "unit_source_value"]
+    codes = key_counts(records, CODE)
     # Once it is stored, Spark knows the lookup's size and can spare the records a second shuffle.
-    lookup = materialize(code_targets(records, concept, edges))
-    mapped = many_to_many_join(latest_versions(records, version), lookup, CODE, "left", probe=records)
+    lookup = materialize(code_targets(codes, concept, edges))
+    mapped = many_to_many_join(latest_versions(records, version), lookup, CODE, "left", probe=codes)
     return mapped.selectExpr(
         "record_id",
         "coalesce(target_concept_id, 0) AS target_concept_id",

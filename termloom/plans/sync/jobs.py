@@ -111,10 +111,11 @@ def concept_sync(
     published beside it as ``concept_conflicts``.
     """
     inputs, warehouse = Inputs(spark, source), open_output(spark, output)
-    changes = concepts.concept_changeset(inputs.concept, inputs.mappings, settings)
+    pruned = concepts.surviving_concepts(inputs.concept, inputs.mappings, settings)
+    changes = concepts.concept_changeset(inputs.concept, inputs.mappings, settings, pruned)
     seen = Observation()
     warehouse.publish(
-        concept=concepts.merge_concepts(concepts.prune_concepts(inputs.concept, inputs.mappings, settings), changes),
+        concept=concepts.merge_concepts(pruned, changes),
         concept_conflicts=changes.where("change_kind = 'conflict'").observe(seen, F.expr("count(*) AS conflicts")),
     )
     if conflicts := seen.get["conflicts"]:

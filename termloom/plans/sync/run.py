@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from termloom.operators.catalog import CATALOG_TABLES, Catalog, require_sound_keys
-from termloom.operators.concepts import concept_changeset, merge_concepts, prune_concepts
+from termloom.operators.concepts import concept_changeset, merge_concepts, surviving_concepts
 from termloom.operators.relationships import rebuild_edges
 from termloom.operators.releases import upgrade_concepts
 from termloom.operators.repairs import hand_made_edges
@@ -83,19 +83,20 @@ class SyncRun:
         """Check the keys, and stage the vocabularies, the change set and the concepts."""
         vocabulary = partial(sync_vocabularies, self.catalog.vocabulary, self.mappings, self.settings)
         with scratch_scope():
+            pruned = surviving_concepts(self.catalog.concept, self.mappings, self.settings)
             _, _, changes = run_together(
                 self.output.spark,
                 [
                     partial(require_sound_keys, self.catalog, self.mappings),
                     partial(self._stage, "vocabulary", vocabulary),
-                    self._changes,
+                    partial(self._changes, pruned),
                 ],
             )
             _, synced = run_together(
                 self.output.spark,
                 [
                     partial(self._stage, "concept_changes", lambda: changes),
-                    partial(self._stage, "concept", lambda: self._merged(changes)),
+                    partial(self._stage, "concept", lambda: merge_concepts(pruned, changes)),
                 ],
             )
         return synced
@@ -109,13 +110,10 @@ class SyncRun:
             self.output.commit(self._staged, notes)
         return Catalog.load(self.output.read)
 
-    def _changes(self) -> DataFrame:
+    def _changes(self, pruned: DataFrame) -> DataFrame:
         if earlier := self._earlier("concept_changes"):
             return self.output.load(earlier)
-        return concept_changeset(self.catalog.concept, self.mappings, self.settings)
-
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        return merge_concepts(prune_concepts(self.catalog.concept, self.mappings, self.settings), changes)
+        return concept_changeset(self.catalog.concept, self.mappings, self.settings, pruned)
 
     def _new_edges(self, synced: DataFrame) -> DataFrame:
         edges = rebuild_edges(self.catalog.edges, synced, self.mappings, self.settings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from os import PathLike
 
@@ -18,6 +18,7 @@ SCHEMA_PREFIX = "schema:"
 
 # A sync deletes what these tables don't mention, so every one of their files is checked, not just the first.
 FULL_MAPPING_TABLES = ("source_to_concept_map", "mapping_snapshots")
+OPTIONAL_COLUMNS = {"submissions": ("site_name", "usage_count", "remark", "submitted_at")}
 
 
 def _declared(name: str) -> cached_property[DataFrame]:
@@ -56,15 +57,15 @@ class Inputs:
                 return holder
         raise FileNotFoundError(f"no table {name} in {', '.join(self.locations)}")
 
-    def read(self, name: str) -> DataFrame:
-        self.require_columns(name)
-        return self.holder(name).read(name, schemas.TABLES[name])
+    def read(self, name: str, schema: Mapping[str, str] | None = None) -> DataFrame:
+        self.require_columns(name, schema)
+        return self.holder(name).read(name, schema or schemas.TABLES[name])
 
-    def require_columns(self, name: str) -> None:
+    def require_columns(self, name: str, schema: Mapping[str, str] | None = None) -> None:
         """Raise if a table lacks a declared column, which Spark would read as all null."""
-        holder = self.holder(name)
+        holder, required = self.holder(name), (schema or schemas.TABLES[name]).keys() - OPTIONAL_COLUMNS.get(name, ())
         stored = holder.columns(name, files=None if name in FULL_MAPPING_TABLES else 1)
-        if stored is not None and (missing := schemas.TABLES[name].keys() - stored):
+        if stored is not None and (missing := required - stored):
             raise ValueError(f"{name} in {holder.location} lacks {', '.join(sorted(missing))}")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -63,7 +63,8 @@ def test_all_shortest_paths_take_logarithmically_many_passes(spark, tmp_path, pa
     edges = stored_frame(spark, tmp_path / "edges", ENDS, EDGES).selectExpr("*", "true AS is_goal")
     assert bag(graph.shortest_paths(edges)) == bag((*pair, hops) for pair, hops in distances(EDGES).items())
     assert len(passes) == 9
-    assert [folder.exists("") for folder in passes] == [False] * 8 + [True]
+    written = spark.read.parquet(*(folder.location for folder in passes))
+    assert written.count() == written.select("src", "dst").distinct().count()
 
 
 def test_paths_from_starts_to_goals_pass_through_other_nodes(spark, tmp_path):
