@@ -37,7 +37,8 @@ def ndc_match_concepts(
     """
     inputs = Inputs(spark, source)
     schema = {code_column if name == "ndc" else name: kind for name, kind in DRUG_RECORD.items()}
-    matched = drugs.match_concepts(inputs.read("drug_records", schema), inputs.concept, code_column, vocabulary)
+    records = inputs.read("drug_records", schema, required=[code_column])
+    matched = drugs.match_concepts(records, inputs.concept, code_column, vocabulary)
     return publish_table(matched, output, "matched_drug_records").selectExpr(
         *ORDER_LINE, f"`{code_column}`", "ndc_format", "ndc11", "concept_id", "concept_name"
     )

@@ -57,15 +57,15 @@ class Inputs:
                 return holder
         raise FileNotFoundError(f"no table {name} in {', '.join(self.locations)}")
 
-    def read(self, name: str, schema: Mapping[str, str] | None = None) -> DataFrame:
-        self.require_columns(name, schema)
+    def read(self, name: str, schema: Mapping[str, str] | None = None, required: Sequence[str] = ()) -> DataFrame:
+        self.require_columns(name, required)
         return self.holder(name).read(name, schema or schemas.TABLES[name])
 
-    def require_columns(self, name: str, schema: Mapping[str, str] | None = None) -> None:
-        """Raise if a table lacks a declared column, which Spark would read as all null."""
-        holder, required = self.holder(name), (schema or schemas.TABLES[name]).keys() - OPTIONAL_COLUMNS.get(name, ())
+    def require_columns(self, name: str, required: Sequence[str] = ()) -> None:
+        """Raise if a table lacks one of these columns, by default a declared one. Spark would read it as all null."""
+        holder, declared = self.holder(name), schemas.TABLES[name].keys() - OPTIONAL_COLUMNS.get(name, ())
         stored = holder.columns(name, files=None if name in FULL_MAPPING_TABLES else 1)
-        if stored is not None and (missing := required - stored):
+        if stored is not None and (missing := {column.lower() for column in required or declared} - stored):
             raise ValueError(f"{name} in {holder.location} lacks {', '.join(sorted(missing))}")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
