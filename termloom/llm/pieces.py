@@ -26,6 +26,8 @@ from termloom.llm.words import Words, list_array, offsets_of
 SPACE = ord(" ")
 # Ids that are decoded at once.
 DECODE_IDS = 2**20
+# A worker holds two tokenizers already, so its cache is kept to about 35 MB.
+CACHE_SLOTS, CACHE_IDS = 2**20, 2**22
 # Whole texts on which a rebuilt model must equal the original before it is used.
 PROBES = ["", " ", "Plain words, 42.", "  two  spaces ", "tab\tand\nline", "<s> <unk>", f"a{' ' * 37}b", "naïve 東京 🙂"]
 
@@ -68,7 +70,7 @@ class Codec:
     def __init__(self, content: bytes) -> None:
         model = PieceModel.parse(content)
         original = partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1)
-        self._cache = WordCache(batch_encoder(model.rebuild()), original)
+        self._cache = WordCache(batch_encoder(model.rebuild()), original, CACHE_SLOTS, CACHE_IDS)
         self._cut = _segments if model.keeps_words_apart() else whole_texts
         # The second half of the surfaces is for the start of a text, where the dummy prefix is dropped.
         surfaces = [*model.surfaces(), "�".encode(), b""]
