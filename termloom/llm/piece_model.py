@@ -66,7 +66,10 @@ class PieceModel:
         )
 
     def rebuild(self) -> Tokenizer:
-        """A tokenizer that gives the model's ids. It can be saved as a ``tokenizer.json``."""
+        """A tokenizer that gives the model's ids. It can be saved as a ``tokenizer.json``.
+
+        It applies a character map exactly only to text without combining characters; ``CharacterMap`` does to any.
+        """
         tokenizer = Tokenizer(self._bpe() if self.algorithm == BPE else self._unigram())
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.remove_extra_spaces:

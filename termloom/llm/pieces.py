@@ -9,6 +9,7 @@ Nothing is shuffled.
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from functools import lru_cache, partial
 
 import numpy as np
@@ -17,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from termloom.llm.character_map import CharacterMap
 from termloom.llm.columns import id_and_text
 from termloom.llm.piece_model import MARKER, NORMAL, PieceModel
 from termloom.llm.runtime import Columns, cut_by_size, map_chunks
-from termloom.llm.word_cache import WordCache, batch_encoder, read_tokenizer_file, use_threads, whole_texts
+from termloom.llm.word_cache import Encoder, WordCache, batch_encoder, read_tokenizer_file, use_threads, whole_texts
 from termloom.llm.words import Words, list_array, offsets_of
 
 SPACE = ord(" ")
@@ -70,7 +72,7 @@ class Codec:
     def __init__(self, content: bytes) -> None:
         model = PieceModel.parse(content)
         original = partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1)
-        self._cache = WordCache(batch_encoder(model.rebuild()), original, CACHE_SLOTS, CACHE_IDS)
+        self._cache = WordCache(_rebuilt_encoder(model), original, CACHE_SLOTS, CACHE_IDS)
         self._cut = _segments if model.keeps_words_apart() else whole_texts
         # The second half of the surfaces is for the start of a text, where the dummy prefix is dropped.
         surfaces = [*model.surfaces(), "�".encode(), b""]
@@ -104,6 +106,14 @@ class Codec:
             return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
 
 
+def _rebuilt_encoder(model: PieceModel) -> Encoder:
+    encode = batch_encoder(replace(model, character_map=b"").rebuild())
+    if not model.character_map:
+        return encode
+    character_map = CharacterMap(model.character_map)
+    return lambda texts: encode([character_map.apply(text) for text in texts])
+
+
 @lru_cache(maxsize=1)
 def _codec(content: bytes) -> Codec:
     return Codec(content)

@@ -5,9 +5,10 @@ import struct
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from termloom.llm import piece_model
+from termloom.llm.character_map import CharacterMap
 from termloom.llm.jobs import PIECE_MODEL
 from termloom.llm.piece_model import PieceModel
 from termloom.llm.pieces import Codec, decode_pieces, encode_pieces
@@ -17,11 +18,13 @@ from tests.llm.support import documents, frame, odd_rows
 from tests.support import bag
 
 FRAGMENTS = [*"ab the ing a b c é Á 東 🙂 ▁ <s> </s> <unk> <0x41> 12 . == ﬁ".split(), *" " * 6, " " * 17, *"\n\t\x00́"]
+# Wide and narrow forms, loose accents, parts of Hangul syllables and unusual spaces, which character maps rewrite.
+REWRITTEN = [*"\uff21\uff76\uff9e\u0323\u0302\u1100\u1161\u11a8\xbd\xb4\xa0\u200b\x01e", "\r\n"]
 
 
-def tricky_texts(count):
+def tricky_texts(count, fragments=FRAGMENTS):
     rng = random.Random(5)
-    return ["".join(rng.choices(FRAGMENTS, k=rng.randrange(14))) for _ in range(count)]
+    return ["".join(rng.choices(fragments, k=rng.randrange(14))) for _ in range(count)]
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +74,7 @@ def field(number, value):
     return varint(number * 8) + varint(value)
 
 
-def hand_written_model(algorithm, byte_fallback, dummy_prefix, remove_extra_spaces, more=()):
+def hand_written_model(algorithm, byte_fallback, dummy_prefix, remove_extra_spaces, more=(), character_map=b""):
     rng = random.Random(7)
     pieces = [("<unk>", 0.0, piece_model.UNKNOWN), *((text, 0.0, piece_model.CONTROL) for text in ("<s>", "</s>"))]
     pieces += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256 * byte_fallback)]
@@ -79,7 +82,8 @@ def hand_written_model(algorithm, byte_fallback, dummy_prefix, remove_extra_spac
     pieces += [(text, -1 - 8 * rng.random(), piece_model.NORMAL) for text in spellings]
     listed = (field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
     trainer = field(2, field(3, algorithm) + field(35, byte_fallback))
-    return b"".join(listed) + trainer + field(3, field(3, dummy_prefix) + field(4, remove_extra_spaces))
+    normalizer = field(3, field(2, character_map) + field(3, dummy_prefix) + field(4, remove_extra_spaces))
+    return b"".join(listed) + trainer + normalizer
 
 
 @pytest.mark.parametrize("algorithm", [piece_model.UNIGRAM, piece_model.BPE])
@@ -90,6 +94,24 @@ def test_other_kinds_of_model_keep_parity(algorithm, options):
     assert ids.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts) and agreed.all()
 
 
+@pytest.mark.parametrize(
+    "rules, algorithm, options",
+    [
+        ("nmt_nfkc", piece_model.UNIGRAM, (1, 1, 1)),
+        ("nmt_nfkc_cf", piece_model.BPE, (1, 1, 1)),
+        ("nfkc", piece_model.UNIGRAM, (1, 1, 0)),
+    ],
+)
+def test_character_maps_keep_parity_on_decomposed_text(rules, algorithm, options):
+    normalizer = SentencePieceNormalizer(rule_name=rules)
+    compiled = dict(piece_model._fields(normalizer.serialized_normalizer_spec()))[piece_model.CHARACTER_MAP]
+    assert CharacterMap(compiled).rules == dict(normalizer.decompile())
+    content = hand_written_model(algorithm, *options, character_map=compiled)
+    texts = tricky_texts(5000, FRAGMENTS + 2 * REWRITTEN)
+    ids, agreed = Codec(content).encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts) and agreed.all()
+
+
 @pytest.mark.parametrize("content", [b"", b"\xff" * 20, b"\x0a\x10ab", hand_written_model(3, 0, 1, 1)], ids=range(4))
 def test_damaged_and_unsupported_models_are_refused(content):
     with pytest.raises(ValueError):
