@@ -40,6 +40,9 @@ HINT_WORDS = {
 CONTENT_WORDS = frozenset("article main content post entry story body text prose".split())
 # A class that starts like this describes a state or a topic, as in "has-sidebar" or "tag-social".
 MODIFIER_WORDS = frozenset("has with without no is tag category".split())
+# Words for a place and for a shape that are run together with a hint, as in "topnav" or "adbox".
+PLACE_WORDS = "top|bottom|left|right|main|site|page|post|user|inline"
+SHAPE_WORDS = "area|banner|bar|block|box|buttons|container|links|list|panel|posts|section|slot|unit|wrap|wrapper"
 
 HINTS = ["none", *HINT_WORDS]
 CONTROL_TAGS = frozenset({"button", "label", "select"})
@@ -54,6 +57,7 @@ CLOSED_BY = {
 
 _TAG_IDS = {tag: number for number, tag in enumerate(TAGS)}
 _HINT_IDS = {word: HINTS.index(hint) for hint, words in HINT_WORDS.items() for word in words.split()}
+_HINTING = re.compile(f"(?:{PLACE_WORDS})?({'|'.join(_HINT_IDS)})(?:{SHAPE_WORDS})?")
 _PAGE, _TEXT, _INLINE = range(3)
 _INLINE_HINTS = (HINTS.index("advert"), HINTS.index("hidden"))
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -215,7 +219,9 @@ def _describe(name: str, attribute_text: str) -> tuple[int, int, bool, int]:
     for given in () if name == "body" else names.split():
         parts = [part.lower() for part in _NAME_PART.findall(given)]
         words += parts if MODIFIER_WORDS.isdisjoint(parts[:-1]) else []
-    hint = min((_HINT_IDS[word] for word in words if word in _HINT_IDS), default=0)
+    # A label for screen readers is free text, often a headline. It hints only if it is nothing but the hint.
+    hinting = map(_HINTING.fullmatch, [*words, values.get("aria-label", "").lower().replace(" ", "")])
+    hint = min((_HINT_IDS[match[1]] for match in hinting if match), default=0)
     if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
         hint = HINTS.index("hidden")
     mark = LABELS.get(values.get(LABEL_ATTRIBUTE), UNLABELLED)

@@ -31,6 +31,8 @@ LAYOUTS = {
     "replies within": f'<article>{STORY}<div class="comments"><h3>2 replies</h3><div><p>{REMARK}</div></div></article>',
     "inserts": f'<article><header><h1>Harbour reopens</h1></header><p>{FIRST}<div class="ad-slot">{REMARK}</div>'
     f"<p>Finally.<form><p>Get our letter<input></form><aside>{LINKS}</aside><p>{SECOND}<footer>Filed today</footer>",
+    "run-together names": f'<div id="topnav">{LINKS}</div><div>{STORY}<div class="adbox">{FIRST}</div></div>',
+    "screen reader labels": f'<main aria-label="Cookie recipes">{STORY}<div aria-label="Advertisement">{FIRST}</div>',
     "no names": f'<div class="x1">{LINKS}</div><div class="x2">{STORY}</div><div class="x3"><h3>More</h3>{LINKS}</div>'
     '<div class="x4">Copyright 2024 Daily.</div>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}</table><div><a href=/a>About</a> | <a href=/c>Contact</a></div>",
