@@ -64,6 +64,19 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert bag(decode_pieces(docs, jobs.PIECE_MODEL)) == bag(row[:2] for row in mixed)
 
 
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_removed(spark, tmp_path):
+    docs = documents(spark, odd_rows())
+    given = [(id, text, None, source, None if text is None else len(text)) for id, text, source in odd_rows()]
+    words = {row: len((row[1] or "").split()) for row in given}
+    cleaned, distinct, redacted, mixed, encoded = (run(spark, docs, str(tmp_path)) for _, run in corpus_pipeline.STAGES)
+    assert bag(cleaned) == bag(row for row in given if words[row] >= 20)
+    assert bag(distinct) == bag(set(given))
+    assert bag(redacted) == bag(given)
+    taken = bag(mixed)
+    assert taken and taken <= bag(row for row in 3 * given if words[row])
+    assert bag(encoded.selectExpr("doc_id", "n_tokens > 0")) == bag((row[0], bool(row[1])) for row in given)
+
+
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
