@@ -4,6 +4,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the source folder. All
 but the last return the columns of ``documents``, and ignore any others that they are given.
+Every stage reads texts whole and gives no rows for no rows. Ids may be null or repeated, null
+sources count as one source, ``lang`` passes through, and ``n_chars`` is counted anew.
 """
 
 from __future__ import annotations
