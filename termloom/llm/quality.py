@@ -8,6 +8,7 @@ that is in every document ends up in one task, and no text is shuffled to reach
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.columns import group_key, id_and_text, whole_row, whole_text
-from termloom.llm.runtime import Columns, map_chunks
+from termloom.llm.runtime import Columns, from_chunks, map_chunks
 from termloom.llm.words import (
     Words,
     hash_strings,
@@ -30,13 +31,15 @@ from termloom.llm.words import (
     window_hashes,
 )
 from termloom.operators.joins import matching, skew_join
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import Step, materialize, materialize_step
 
 SYMBOLS = "[#*$%&|<>]"
 # The base rules: a document needs this many words, of which at most this many percent lie in repeated windows.
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+# Up to this many frequent lines, 8 bytes each, are sent to every task.
+BROADCAST_LINES = 2**21
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 PROFILE = (
@@ -81,16 +84,30 @@ def judge_documents(docs: DataFrame, host: str | Column = "source", limits: Line
         words in 8-word windows that occur twice or more; ``base_failed``; ``kept``;
         ``removed_lines``, numbered from 0; and ``n_removed_words``.
     """
-    return _verdicts(_profiles(docs, host), limits).drop("text_key")
+    profiles = _profiles(docs, host)
+    return _verdicts(profiles, _frequent_lines(profiles, limits).rows, limits).drop("text_key")
+
 
+def clean_documents(
+    docs: DataFrame,
+    host: str | Column = "source",
+    limits: LineLimits = LineLimits(),
+    broadcast_lines: int = BROADCAST_LINES,
+) -> DataFrame:
+    """The rows that ``judge_documents`` keeps, with all their columns and ``text`` less its removed lines.
 
-def clean_documents(docs: DataFrame, host: str | Column = "source", limits: LineLimits = LineLimits()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns and ``text`` less its removed lines."""
+    If at most ``broadcast_lines`` lines are frequent, their hashes go to the texts, and no text is
+    shuffled. Otherwise the texts are joined to their verdicts. The result is the same.
+    """
     profiles = _profiles(docs, host)
-    changes = _verdicts(profiles, limits).where("NOT kept OR n_removed_words > 0")
-    changes = materialize(changes.select("text_key", "kept", "removed_lines").distinct())
-    rows = skew_join(docs.select(whole_row(), _text_key(host)), changes, "text_key", "left", probe=profiles)
-    shortened = F.when(F.col("kept"), _without_lines(whole_text("row.text"), F.col("removed_lines")))
+    frequent = _frequent_lines(profiles, limits)
+    if frequent.active <= broadcast_lines:
+        rows = _judged_in_place(docs, host, frequent.rows, limits)
+    else:
+        changes = _verdicts(profiles, frequent.rows, limits).where("NOT kept OR n_removed_words > 0")
+        changes = materialize(changes.select("text_key", "kept", "removed_lines").distinct())
+        rows = skew_join(docs.select(whole_row(), _text_key(host)), changes, "text_key", "left", probe=profiles)
+    shortened = F.when(F.size("removed_lines") > 0, _without_lines(whole_text("row.text"), F.col("removed_lines")))
     row = F.col("row").withField("text", shortened.otherwise(F.col("row.text")))
     return rows.where("kept IS NOT FALSE").select(row.alias("row")).select("row.*")
 
@@ -104,32 +121,47 @@ def _profiles(docs: DataFrame, host: str | Column) -> DataFrame:
     return materialize(map_chunks(texts, _profile, PROFILE))
 
 
-def _verdicts(profiles: DataFrame, limits: LineLimits) -> DataFrame:
-    lines = profiles.selectExpr("host", "text_key", "inline(lines)")
+def _lines(profiles: DataFrame) -> DataFrame:
+    return profiles.selectExpr("host", "text_key", "inline(lines)")
+
+
+def _judgement(limits: LineLimits) -> list[str]:
+    """SQL for ``base_failed`` and ``kept``, from ``n_words``, ``n_repeat_words`` and the words ``lost``, if any."""
+    base_failed = f"(n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words)"
+    depleted = f"n_words - coalesce(lost, 0) < greatest({limits.min_kept_words}, {limits.min_kept_share} * n_words)"
+    return [f"{base_failed} AS base_failed", f"NOT ({base_failed} OR {depleted}) AS kept"]
+
+
+def _judged_in_place(docs: DataFrame, host: str | Column, frequent: DataFrame, limits: LineLimits) -> DataFrame:
+    keys = np.sort(frequent.selectExpr("xxhash64(host) ^ line_key").toArrow()[0].to_numpy())
+    schema = "n_words long, n_repeat_words long, removed_lines array<int>, lost long"
+    columns = F.xxhash64(group_key(host)).alias("host_key"), whole_text().alias("text")
+    losses = from_chunks(docs.sparkSession, partial(_losses, keys), schema, *columns)
+    return docs.select(whole_row(), losses.alias("loss")).select("row", "loss.*").selectExpr("*", *_judgement(limits))
+
+
+def _verdicts(profiles: DataFrame, frequent: DataFrame, limits: LineLimits) -> DataFrame:
     removals = materialize(
-        matching(lines, _frequent_lines(profiles, lines, limits), ["host", "line_key"])
+        matching(_lines(profiles), frequent, ["host", "line_key"])
         .select("text_key", "number", "words")
         .distinct()
         .groupBy("text_key")
         .agg(F.expr("sort_array(collect_list(number)) AS removed_lines"), F.expr("sum(words) AS lost"))
     )
-    base_failed = f"(n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words)"
-    depleted = f"n_words - lost < greatest({limits.min_kept_words}, {limits.min_kept_share} * n_words)"
     return skew_join(profiles.drop("host", "lines"), removals, "text_key", "left", probe=profiles).selectExpr(
         "doc_id",
         *STATISTICS,
-        f"{base_failed} AS base_failed",
-        f"NOT {base_failed} AND ({depleted}) IS NOT TRUE AS kept",
+        *_judgement(limits),
         "coalesce(removed_lines, array()) AS removed_lines",
         "coalesce(lost, 0) AS n_removed_words",
         "text_key",
     )
 
 
-def _frequent_lines(profiles: DataFrame, lines: DataFrame, limits: LineLimits) -> DataFrame:
+def _frequent_lines(profiles: DataFrame, limits: LineLimits) -> Step:
     hosts = materialize(profiles.groupBy("host").agg(F.count_distinct("text_key").alias("host_documents")))
-    shared = lines.groupBy("host", "line_key").agg(F.count_distinct("text_key").alias("documents"))
-    return materialize(
+    shared = _lines(profiles).groupBy("host", "line_key").agg(F.count_distinct("text_key").alias("documents"))
+    return materialize_step(
         skew_join(shared.where(f"documents >= {limits.min_documents}"), hosts, "host", probe=profiles)
         .where(f"documents > least({limits.max_documents}, {limits.max_share} * host_documents)")
         .select("host", "line_key")
@@ -146,7 +178,23 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 
 def _profile(chunk: pa.RecordBatch) -> Columns:
-    split = pc.split_pattern(chunk["text"], "\n")
+    return chunk["doc_id"], chunk["host"], chunk["text_key"], *_measure(chunk["text"])
+
+
+def _losses(frequent: np.ndarray, chunk: pa.RecordBatch) -> Columns:
+    """What a verdict needs of each text, given the ascending keys of the frequent lines."""
+    n_words, *_, n_repeat_words, lines = _measure(chunk["text"])
+    offsets = lines.offsets.to_numpy()
+    numbers, line_keys, words = (field.to_numpy() for field in lines.values.flatten())
+    keys = chunk["host_key"].to_numpy()[owners(offsets)] ^ line_keys
+    goes = np.searchsorted(frequent, keys) < np.searchsorted(frequent, keys, "right")
+    removed = list_array(offsets_of(goes)[offsets], numbers[goes])
+    return n_words, n_repeat_words, removed, sums_by_item(words * goes, offsets)
+
+
+def _measure(texts: pa.Array) -> Columns:
+    """The ``STATISTICS`` of each text, followed by its lines."""
+    split = pc.split_pattern(texts, "\n")
     lines, line_offsets = split.flatten(), split.offsets.to_numpy()
     words = split_words(lines)
     word_offsets = words.offsets[line_offsets]
@@ -165,13 +213,10 @@ def _profile(chunk: pa.RecordBatch) -> Columns:
         "words": line_words[worded].astype(np.int32),
     }
     return (
-        chunk["doc_id"],
-        chunk["host"],
-        chunk["text_key"],
         np.diff(word_offsets),
         total(pc.utf8_length(words.vocabulary)),
         total(pc.count_substring_regex(words.vocabulary, SYMBOLS)),
-        sums_by_item(worded, line_offsets) - np.bincount(first_uses, minlength=len(chunk)),
+        sums_by_item(worded, line_offsets) - np.bincount(first_uses, minlength=len(texts)),
         _repeat_words(hash_strings(words.vocabulary)[words.ids], word_offsets),
         list_array(offsets_of(worded)[line_offsets], pa.record_batch(line_fields).to_struct_array()),
     )

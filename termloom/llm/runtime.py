@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,20 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: map(as_batch, function(_chunks(batches))), schema)
 
 
+def from_chunks(
+    spark: SparkSession, function: Callable[[pa.RecordBatch], Columns], schema: str, *columns: Column
+) -> Column:
+    """A struct column that ``function`` computes from chunks of ``columns``. The rest of a row stays in the JVM."""
+    as_batch = prepare_tasks(spark, schema)
+
+    def apply(rows: pa.Array) -> pa.Array:
+        chunks = _chunks(iter([pa.RecordBatch.from_struct_array(rows)]))
+        return pa.concat_arrays([as_batch(function(chunk)).to_struct_array() for chunk in chunks])
+
+    # The optimizer would otherwise run the function once more for a filter on its result.
+    return F.arrow_udf(apply, StructType.fromDDL(schema)).asNondeterministic()(F.struct(*columns))
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to each group. The caller has cut the groups to a size that fits a task."""
     as_batch = prepare_tasks(rows.sparkSession, schema)

@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from termloom.llm.columns import WORD
-from termloom.llm.quality import LineLimits, clean_documents, judge_documents
+from termloom.llm.quality import BROADCAST_LINES, LineLimits, clean_documents, judge_documents
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import bag
 
@@ -63,10 +64,14 @@ def test_verdicts_equal_brute_force(shuffling_spark):
     assert {(row[6], row[7], row[9] > 0) for row in expected} >= {(False, True, True), (False, False, True)}
 
 
-def test_cleaning_removes_lines_and_documents_and_keeps_all_columns(spark):
+@pytest.mark.parametrize("broadcast_lines", [BROADCAST_LINES, 0])
+def test_cleaning_removes_lines_and_documents_and_keeps_all_columns(spark, capsys, broadcast_lines):
     rows = corpus()
     docs = documents(spark, rows)
-    cleaned = clean_documents(docs, F.upper("source"), LIMITS)
+    cleaned = clean_documents(docs, F.upper("source"), LIMITS, broadcast_lines)
+    cleaned.explain()
+    plan = capsys.readouterr().out
+    assert ("Join" in plan, plan.count("EvalPython")) == ((False, 1) if broadcast_lines else (True, 0))
     expected = [
         (id, "\n".join(line for n, line in enumerate(text.split("\n")) if n not in verdict[8]), source, "extra")
         for (id, text, source), verdict in zip(rows, brute_force(rows, LIMITS))
@@ -78,3 +83,4 @@ def test_cleaning_removes_lines_and_documents_and_keeps_all_columns(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert judge_documents(documents(spark, [])).collect() == []
+    assert clean_documents(documents(spark, [])).collect() == []
