@@ -7,14 +7,17 @@
    their *prefixes*, and common passages, which come last, don't bring sets together.
 4. Every prefix shingle gets a *home*, and each set goes to the homes of its prefix. Shingles of the
    same sets get the same home, so a set is copied to very few.
-5. A large home is cut into blocks. Each pair of blocks is one bounded cell, joined by a prefix tree.
-   A cell reports a row per set, never its pairs.
+5. In a crowded home, the sets close to its majority form a *clique*. A bound proves that all of them
+   are linked, so their links are counted without comparing them.
+6. A home is cut into blocks. Each pair of blocks that is still in doubt is one bounded cell, joined
+   by a prefix tree. A cell reports a row per set, never its pairs.
 
 Nothing is capped or sampled. Shingles and sets are identified by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -63,9 +66,9 @@ def jaccard_groups(
     gets one result. Other columns are ignored, texts are read whole, and no rows give no rows.
 
     Args:
-        count_links: Whether to return ``n_links``. That needs the similarity of every pair of near
-            copies. Without it, sets known to be connected aren't compared, and a huge group of near
-            copies takes linear time.
+        count_links: Whether to return ``n_links``. Two sets then go uncompared only if they are in one
+            clique, so a huge group of near copies takes linear time if it is tight. Without it, it is
+            enough that they are known to be connected, which also holds in looser groups.
         block_tokens: The size of a block; a task holds two at a time. It doesn't affect the result.
 
     Returns:
@@ -188,48 +191,94 @@ def _home_members(ordered: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, ordered: DataFrame, percent: int, count_links: bool, block: int) -> DataFrame:
-    """For each set and cell in which it has partners, their copies as ``links`` and a set ``label`` it is tied to.
+    """Rows that tie a set to another, its ``label``. A set's ``links`` add up to the copies of its partners."""
+    sizes = F.expr("count(*) AS sets"), F.expr(f"int(ceil(sum(load) / {block})) AS blocks")
+    crowded = materialize_step(members.groupBy("home").agg(*sizes).where("blocks > 1"))
+
+    def compared(labelled: DataFrame) -> DataFrame:
+        cells = _cells(labelled, ordered, block)
+        schema = "set_id long, label long, links long"
+        return map_groups(cells, ["home", "low", "high"], partial(_join_cell, percent), schema)
+
+    if not crowded.active:
+        return compared(members.withColumn("label", F.lit(None).cast("long")))
+    residents = skew_join(members.select("home", "set_id"), crowded.rows, "home").join(ordered, "set_id")
+    if count_links:
+        known, keys = materialize(_cliques(residents, members, percent)), ["set_id"]
+    else:
+        known, keys = materialize(_settled(residents, members, percent)), ["home", "set_id"]
+    labelled = materialize(members.join(known.drop("links"), keys, "left"))
+    return compared(labelled).unionByName(known.drop("home"))
+
 
-    A home's open sets fill its first blocks and its settled sets the rest. Two settled blocks don't meet.
+def _cells(members: DataFrame, ordered: DataFrame, block: int) -> DataFrame:
+    """Each set in each of its cells: a home, and a ``low`` and a ``high`` block of it.
+
+    Sets with the same ``label`` needn't be compared. Those with a home's most frequent label fill its
+    last, closed blocks, and two closed blocks make no cell.
     """
-    settled = None if count_links else materialize(_settled(members, ordered, percent, block))
-    if settled is None:
-        members = members.withColumn("label", F.lit(None).cast("long"))
-    else:
-        members = materialize(members.join(settled, ["home", "set_id"], "left"))
-    homes = members.groupBy("home").agg(
-        F.expr(f"int(ceil(sum(if(label IS NULL, load, 0)) / {block})) AS open"),
-        F.expr(f"int(ceil(sum(if(label IS NULL, 0, load)) / {block})) AS closed"),
+    closed_load = "coalesce(largest.load, 0)"
+    homes = (
+        members.groupBy("home", "label")
+        .agg(F.expr("sum(load) AS load"))
+        .groupBy("home")
+        .agg(F.expr("sum(load) AS total"), F.expr("max((load, label)) FILTER (WHERE label IS NOT NULL) AS largest"))
+        .selectExpr(
+            "home",
+            "largest.label AS closed_label",
+            f"int(ceil((total - {closed_load}) / {block})) AS open",
+            f"int(ceil({closed_load} / {block})) AS closed",
+        )
     )
     placed = skew_join(members, materialize(homes.where("open > 0")), "home").selectExpr(
         "home",
         "set_id",
         "own",
-        "if(label IS NULL, pmod(hash(set_id), open), open + pmod(hash(set_id), closed)) AS block",
-        "if(label IS NULL, open + closed, open) AS blocks_to_meet",
+        "coalesce(label, set_id) AS known_as",
+        "if(label = closed_label, open + pmod(hash(set_id), closed), pmod(hash(set_id), open)) AS block",
+        "if(label = closed_label, open, open + closed) AS blocks_to_meet",
     )
-    cells = (
+    return (
         placed.join(ordered, "set_id")
         .selectExpr("*", "explode(sequence(0, blocks_to_meet - 1)) AS other")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
     )
-    schema = "set_id long, label long, links long"
-    links = map_groups(cells, ["home", "low", "high"], partial(_join_cell, percent), schema)
-    return links if settled is None else links.unionByName(settled.selectExpr("set_id", "label", "0L AS links"))
 
 
-def _settled(members: DataFrame, ordered: DataFrame, percent: int, block: int) -> DataFrame:
-    """In homes of several blocks, the sets that links within their block tie to the home's most typical set."""
-    typicality = f"aggregate(tokens, 0L, (sum, token) -> sum + shiftright(token, {HASH_BITS})) / size AS typicality"
-    homes = materialize(
-        members.join(ordered.selectExpr("set_id", typicality), "set_id")
+def _cliques(residents: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The sets that are in a clique, with its least set as ``label`` and their ``links`` within it.
+
+    A crowded home's centre is the tokens that most of its sets hold. Two sets that hold a and b of
+    its c tokens share at least a + b - c. If each covers its own half of the overlap that a link
+    needs, they are therefore linked. A set that qualifies in several homes joins the most crowded.
+    """
+    centres = materialize(
+        residents.selectExpr("home", "sets", "explode(tokens) AS token")
+        .groupBy("home", "sets", "token")
+        .count()
+        .where("2 * count > sets")
         .groupBy("home")
-        .agg(F.expr(f"int(ceil(sum(load) / {block})) AS blocks"), F.expr("max((typicality, set_id)).set_id AS anchor"))
-        .where("blocks > 1")
+        .agg(F.expr("collect_list(token) AS centre"))
     )
+    close = materialize(
+        skew_join(residents, centres, "home", probe=members)
+        .where(f"{100 + percent}L * (2 * size(array_intersect(tokens, centre)) - size(centre)) >= {2 * percent} * size")
+        .groupBy("set_id", "copies")
+        .agg(F.expr("max((sets, home)).home AS home"))
+    )
+    totals = close.groupBy("home").agg(F.expr("min(set_id) AS label"), F.expr("sum(copies) AS all_copies"))
+    return skew_join(close, totals, "home").selectExpr("set_id", "label", "all_copies - copies AS links")
+
+
+def _settled(residents: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """In crowded homes, the sets that links within their block tie to the home's most typical set, their ``label``."""
+    typicality = f"aggregate(tokens, 0L, (sum, token) -> sum + shiftright(token, {HASH_BITS})) / size AS typicality"
+    anchor = F.expr("max((typicality, set_id)).set_id AS anchor")
+    anchors = materialize(residents.selectExpr("home", "set_id", typicality).groupBy("home").agg(anchor))
     blocks = "explode(if(set_id = anchor, sequence(0, blocks - 1), array(pmod(hash(set_id), blocks)))) AS block"
-    cells = skew_join(members, homes, "home").drop("own").join(ordered, "set_id").selectExpr("*", blocks)
-    return map_groups(cells, ["home", "block"], partial(_tied_to_anchor, percent), "home long, set_id long, label long")
+    cells = skew_join(residents, anchors, "home", probe=members).selectExpr("*", blocks)
+    tied = map_groups(cells, ["home", "block"], partial(_tied_to_anchor, percent), "home long, set_id long, label long")
+    return tied.selectExpr("*", "0L AS links")
 
 
 def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -279,27 +328,31 @@ def _join_cell(percent: int, rows: pa.Table) -> Columns:
     in_tree = rows["block"].to_numpy() == rows["low"].to_numpy()
     probes = None if rows["low"][0] == rows["high"][0] else np.flatnonzero(~in_tree)
     own = pc.list_flatten(rows["own"]).to_numpy()
-    labels, links = _connect(rows, own, np.flatnonzero(in_tree), probes, percent)
+    known_as = rows["known_as"].to_numpy()
+    matches = _as_cell(rows, own).join(np.flatnonzero(in_tree), probes, percent)
+    unknown = ((member, partners[known_as[partners] != known_as[member]]) for member, partners in matches)
+    labels, links = _connect(rows, unknown)
     linked = links > 0
     return rows["set_id"].to_numpy()[linked], labels[linked], links[linked]
 
 
 def _tied_to_anchor(percent: int, rows: pa.Table) -> Columns:
-    labels, _ = _connect(rows, None, np.arange(len(rows)), None, percent)
+    labels, _ = _connect(rows, _as_cell(rows, None).join(np.arange(len(rows)), None, percent))
     homes, set_ids, anchors = (rows[name].to_numpy() for name in ("home", "set_id", "anchor"))
     tied = labels == labels[set_ids == anchors]
     return homes[tied], set_ids[tied], anchors[tied]
 
 
-def _connect(
-    rows: pa.Table, own: np.ndarray | None, members: np.ndarray, probes: np.ndarray | None, percent: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each set of a cell, the least set id that the cell's links lead to, and the copies of its partners."""
+def _as_cell(rows: pa.Table, own: np.ndarray | None) -> Cell:
     offsets = offsets_of(pc.list_value_length(rows["tokens"]).to_numpy())
-    cell = Cell(pc.list_flatten(rows["tokens"]).to_numpy(), offsets, rows["size"].to_numpy(), own)
+    return Cell(pc.list_flatten(rows["tokens"]).to_numpy(), offsets, rows["size"].to_numpy(), own)
+
+
+def _connect(rows: pa.Table, matches: Iterable[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of a cell, the least set id that the matches lead to, and the copies of its partners."""
     labels, copies = rows["set_id"].to_numpy().copy(), rows["copies"].to_numpy()
     links = np.zeros(len(rows), np.int64)
-    for member, partners in cell.join(members, probes, percent):
+    for member, partners in matches:
         links[member] += copies[partners].sum()
         links[partners] += copies[member]
         met = labels[np.append(partners, member)]

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from termloom.llm import jaccard
 from termloom.llm.columns import WORD
 from termloom.llm.jaccard import drop_near_copies, jaccard_groups
 from termloom.llm.prefix_tree import Cell
@@ -84,6 +85,20 @@ def test_one_row_of_each_group_stays_when_settled_sets_are_not_compared(spark):
     assert bag(kept.select("doc_id", "text", "source")) == bag(expected)
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    rng = random.Random(3)
+    original = prose(rng, 130)
+    texts = [edited(rng, original, 1) for _ in range(600)] + [edited(rng, original, 2) for _ in range(8)]
+    rows = [(number, text, "s") for number, text in enumerate(texts)]
+    placed, cells = [], jaccard._cells
+    monkeypatch.setattr(jaccard, "_cells", lambda *arguments: placed.append(cells(*arguments)) or placed[0])
+    found = jaccard_groups(documents(spark, rows), block_tokens=4000)
+    truth = zip(rows, brute_force(rows))
+    assert bag(found) == bag((row[0], size, smallest_id(group), links) for row, (size, group, links) in truth)
+    # The group fills about 30 blocks, and a full grid would put each set into as many cells.
+    assert placed[0].count() < 3 * len(rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert jaccard_groups(documents(spark, [])).collect() == []
 
