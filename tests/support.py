@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from termloom import sql_specs
 from termloom.sources.schemas import TABLES
@@ -67,6 +69,27 @@ def bag(rows):
 
 def joined_rows(frame):
     """Compute a DataFrame, and return the most rows that any one join of its plan has made."""
+    return _largest_metric(frame, "Join", "numOutputRows")
+
+
+def with_largest_shuffle(build):
+    """The rows of the DataFrame that ``build`` returns, and the most rows of a shuffle in it or in a stored step."""
+    write, sizes = DataFrameWriter.parquet, []
+
+    def measure(frame):
+        sizes.append(_largest_metric(frame, "Exchange", "shuffleRecordsWritten"))
+
+    def measure_and_write(writer, *arguments, **options):
+        measure(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", measure_and_write)
+        measure(result := build())
+    return result.collect(), max(sizes)
+
+
+def _largest_metric(frame, kind, metric):
     execution = frame._jdf.queryExecution()
     execution.toRdd().count()
     most, pending = 0, [execution.executedPlan()]
@@ -76,8 +99,8 @@ def joined_rows(frame):
             pending.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
-        elif "Join" in node.nodeName():
-            most = max(most, node.metrics().apply("numOutputRows").value())
+        elif kind in node.nodeName() and node.metrics().contains(metric):
+            most = max(most, node.metrics().apply(metric).value())
         pending += [node.children().apply(child) for child in range(node.children().size())]
     return most
 

@@ -12,13 +12,13 @@ from statistics import mean
 
 import pytest
 
-from termloom.operators import clusters, models, suggestions, suspects
+from termloom.operators import clusters, models, suggestions, suspects, text_cells, text_match
 from termloom.operators.text_match import similar_texts, term_vectors, with_terms
 from termloom.plans.curation import jobs
 from termloom.sources.inputs import Inputs
 from termloom.sources.schemas import MAPPING
 from tests.odd_tables import odd_tables
-from tests.support import bag, concept, joined_rows, query, stored_frame, write_tables
+from tests.support import bag, concept, joined_rows, query, stored_frame, with_largest_shuffle, write_tables
 
 STANDARD_LINKS = """
     SELECT DISTINCT source_vocabulary_id, source_code, target_concept_id, domain_id
@@ -96,6 +96,40 @@ def test_similar_and_nearest_texts_equal_brute_force(spark, sample):
     assert bag(similar_texts(vectors, vectors, 0.1, top=3)) == bag(pair for pair in nearest if pair[2] >= 0.1)
 
 
+def test_search_is_exact_however_its_work_is_divided(spark, tmp_path, monkeypatch):
+    for name, value in {"RARE_WEIGHT": 50, "LONG_TERMS": 20, "BLOCK_TERMS": 400, "WIDENING": 6}.items():
+        monkeypatch.setattr(text_match, name, value)
+    for name, value in {"FEW_PAIRS": 30, "TILE": 16, "MATRIX_TERMS": 3, "MATCHES": 50}.items():
+        monkeypatch.setattr(text_cells, name, value)
+    rng, pool = random.Random(13), [f"w{n}" for n in range(300)]
+    weights, lengths = [1 / rank for rank in range(1, 301)], [1, 2, 3, 4, 5, 6, 8, 40] * 25
+    codes = [("A", "CH_LAB", " ".join(rng.choices(pool, weights, k=length))) for length in lengths]
+    inputs = Inputs(spark, write_tables(tmp_path, local_codes=codes))
+    vectors = term_vectors(with_terms(inputs.local_codes, "source_code_description"))
+    pairs = sorted(all_similarities(vectors), key=lambda pair: (pair[0], -pair[2], pair[1]))
+
+    def nearest(pairs):
+        return bag(pair for _, ranked in groupby(pairs, lambda pair: pair[0]) for pair in islice(ranked, 3))
+
+    assert bag(similar_texts(vectors, vectors, 0, top=3)) == nearest(pairs)
+    assert bag(similar_texts(vectors, vectors, 0.2)) == bag(pair for pair in pairs if pair[2] >= 0.2)
+    eligible = similar_texts(vectors, vectors, 0, top=3, eligible="pmod(other_id, 5) = 0")
+    assert bag(eligible) == nearest(pair for pair in pairs if pair[1] % 5 == 0)
+
+
+@pytest.fixture
+def equally_alike(tmp_path):
+    """500 mapped codes, each of which resembles 500 concept names equally."""
+    mappings = [(str(id), "CH_LAB", f"Glucose a{id}", id) for id in range(1, 501)]
+    concepts, codes = [concept(id, f"Glucose b{id}") for id in range(1, 501)], [row[:3] for row in mappings]
+    return write_tables(tmp_path, concept=concepts, source_to_concept_map=mappings, local_codes=codes)
+
+
+def test_suggestions_shuffle_texts_and_not_their_pairs(spark, equally_alike):
+    rows, shuffled = with_largest_shuffle(lambda: jobs.target_suggestions(spark, equally_alike))
+    assert sum(row.concept_id is not None for row in rows) == 2500 and shuffled < 10_000
+
+
 def test_work_on_names_of_common_words_grows_far_slower_than_their_pairs(spark, tmp_path):
     def work(side):
         names = [("A", "CH_LAB", f"gene{a} exon{b} allele{c}") for a, b, c in product(range(side), repeat=3)]
