@@ -130,6 +130,11 @@ def test_suggestions_shuffle_texts_and_not_their_pairs(spark, equally_alike):
     assert sum(row.concept_id is not None for row in rows) == 2500 and shuffled < 10_000
 
 
+def test_suspect_scores_shuffle_texts_and_not_their_pairs(spark, equally_alike):
+    rows, shuffled = with_largest_shuffle(lambda: jobs.suspect_mapping_scores(spark, equally_alike))
+    assert sum(row.best_name_similarity > 0 for row in rows) == 500 and shuffled < 10_000
+
+
 def test_work_on_names_of_common_words_grows_far_slower_than_their_pairs(spark, tmp_path):
     def work(side):
         names = [("A", "CH_LAB", f"gene{a} exon{b} allele{c}") for a, b, c in product(range(side), repeat=3)]
