@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import ndc
 from termloom.functions.catalog import IS_A, MAPS_TO, REPLACED_BY
 from termloom.operators import graph
 from termloom.operators.drugs import packages
-from termloom.operators.joins import many_to_many_join, skew_join
+from termloom.operators.joins import many_to_many_join, skew_join, spread_out
 from termloom.operators.links import code_links, standard_concepts
 from termloom.operators.relationships import purge_dangling, valid_edges
 from termloom.settings import SyncSettings
 from termloom.sources.schemas import CODE, LINK, MAPPING
 from termloom.sources.scratch import materialize
 
+# The ancestors of up to this many targets of one record or person are held in one row. No result depends on it.
+TARGETS_PER_ROW = 4096
+
 
 def resolve_chains(mappings: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
     """Each distinct link with every first standard concept that ``Maps to`` edges lead to from its target."""
@@ -94,32 +97,74 @@ def ancestors(concept: DataFrame, edges: DataFrame, of: DataFrame | None = None)
 def descendant_counts(records: DataFrame, mappings: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
     """The distinct records at each concept, and the distinct records and persons at or below it.
 
-    Ids travel up the hierarchy as bits, 64 neighbouring ids to a word. Combining words can't count
-    an id twice, and a root that holds most records is still spread over all tasks by word.
+    Counts travel up the hierarchy, not ids. An id at several concepts is then counted several times
+    where their paths join, and that surplus is taken off again.
     """
-    ids = (
-        many_to_many_join(records.selectExpr(*CODE, "record_id", "person_id"), code_links(mappings), CODE)
-        .selectExpr("target_concept_id", "stack(2, true, record_id, false, person_id) AS (is_record, id)")
+    placed = many_to_many_join(records.selectExpr(*CODE, "record_id", "person_id"), code_links(mappings), CODE)
+    # Ids that lie at the same concepts count alike, so the lowest stands for all of them.
+    alike = materialize(
+        placed.selectExpr("target_concept_id", "stack(2, true, record_id, false, person_id) AS (is_record, id)")
         .where("id IS NOT NULL")
+        .groupBy("id", "is_record")
+        .agg(F.expr("sort_array(collect_set(target_concept_id)) AS targets"))
+        .groupBy("targets", "is_record")
+        .agg(F.expr("min(id) AS id"), F.expr("count(*) AS ids"))
+    )
+    at_target = alike.selectExpr("* EXCEPT (targets)", "size(targets) AS span", "explode(targets) AS target_concept_id")
+    own = materialize(at_target.groupBy("target_concept_id").agg(*_records_and_persons()))
+    lineages = materialize(
+        ancestors(concept, edges, of=own.select("target_concept_id"))
+        .selectExpr("descendant_concept_id AS target_concept_id", "ancestor_concept_id")
+        .join(own, "target_concept_id")
+        .groupBy(*own.columns)
+        .agg(F.expr("sort_array(collect_list(ancestor_concept_id)) AS lineage"))
     )
-    by_word = ids.groupBy("target_concept_id", "is_record", F.expr("shiftright(id, 6) AS word"))
-    words = materialize(by_word.agg(F.expr("bit_or(shiftleft(1L, (id & 63)::int)) AS bits")))
-    above = ancestors(concept, edges, of=mappings.select("target_concept_id")).selectExpr(
-        "descendant_concept_id AS target_concept_id", "ancestor_concept_id AS concept_id"
+    summed = lineages.selectExpr("*", "explode(lineage) AS concept_id").selectExpr(
+        "concept_id", "if(concept_id = target_concept_id, records, 0) AS own", "records", "persons"
     )
+    surplus = _surplus(at_target.where("span > 1"), lineages.select("target_concept_id", "lineage"))
     return (
-        many_to_many_join(words, above, "target_concept_id")
-        .groupBy("concept_id", "is_record", "word")
-        .agg(F.expr("bit_or(bits) AS below"), F.expr("bit_or(if(concept_id = target_concept_id, bits, 0L)) AS own"))
+        summed.union(surplus.selectExpr("concept_id", "0", "-records", "-persons"))
         .groupBy("concept_id")
         .agg(
-            F.expr("sum(if(is_record, bit_count(own), 0)) AS own_record_count"),
-            F.expr("sum(if(is_record, bit_count(below), 0)) AS total_record_count"),
-            F.expr("sum(if(is_record, 0, bit_count(below))) AS total_person_count"),
+            F.expr("sum(own) AS own_record_count"),
+            F.expr("sum(records) AS total_record_count"),
+            F.expr("sum(persons) AS total_person_count"),
         )
     )
 
 
+def _surplus(at_target: DataFrame, lineages: DataFrame) -> DataFrame:
+    """How many times too often ``records`` and ``persons`` reach each concept, by way of several targets.
+
+    An id's lineages are compared in one row. Those of an id with very many targets are dealt out by concept.
+    """
+    one_id = "id", "is_record", "ids"
+    narrow, wide = (
+        skew_join(at_target.where(f"span {relation} {TARGETS_PER_ROW}"), lineages, "target_concept_id")
+        for relation in ("<=", ">")
+    )
+    repeats = "filter(reached, (above, place) -> above = get(reached, place + 1))"
+    of_narrow = (
+        spread_out(narrow, "id")
+        .groupBy(*one_id)
+        .agg(F.expr("sort_array(flatten(collect_list(lineage))) AS reached"))
+        .selectExpr(f"explode({repeats}) AS concept_id", "is_record", "ids")
+    )
+    of_wide = (
+        wide.selectExpr(*one_id, "explode(lineage) AS concept_id")
+        .groupBy(*one_id, "concept_id")
+        .count()
+        .where("count > 1")
+        .selectExpr("concept_id", "is_record", "ids * (count - 1)")
+    )
+    return of_narrow.union(of_wide).groupBy("concept_id").agg(*_records_and_persons())
+
+
+def _records_and_persons() -> list[Column]:
+    return [F.expr("sum(if(is_record, ids, 0)) AS records"), F.expr("sum(if(is_record, 0, ids)) AS persons")]
+
+
 def ingredient_rollup(drug_records: DataFrame, concept: DataFrame, edges: DataFrame) -> DataFrame:
     """Distinct order lines and persons by ingredient and month. Ingredients are found per code, not per record."""
     lines = drug_records.withColumn("ndc11", ndc.ndc11("ndc")).selectExpr(
