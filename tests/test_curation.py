@@ -125,13 +125,13 @@ def equally_alike(tmp_path):
     return write_tables(tmp_path, concept=concepts, source_to_concept_map=mappings, local_codes=codes)
 
 
-def test_suggestions_shuffle_texts_and_not_their_pairs(spark, equally_alike):
-    rows, shuffled = with_largest_shuffle(lambda: jobs.target_suggestions(spark, equally_alike))
+def test_suggestions_shuffle_texts_and_not_their_pairs(shuffling_spark, equally_alike):
+    rows, shuffled = with_largest_shuffle(lambda: jobs.target_suggestions(shuffling_spark, equally_alike))
     assert sum(row.concept_id is not None for row in rows) == 2500 and shuffled < 10_000
 
 
-def test_suspect_scores_shuffle_texts_and_not_their_pairs(spark, equally_alike):
-    rows, shuffled = with_largest_shuffle(lambda: jobs.suspect_mapping_scores(spark, equally_alike))
+def test_suspect_scores_shuffle_texts_and_not_their_pairs(shuffling_spark, equally_alike):
+    rows, shuffled = with_largest_shuffle(lambda: jobs.suspect_mapping_scores(shuffling_spark, equally_alike))
     assert sum(row.best_name_similarity > 0 for row in rows) == 500 and shuffled < 10_000
 
 
