@@ -103,22 +103,29 @@ def wanted_concepts(
     return resolved.groupBy(*CONCEPT_COLUMN_OF).agg(lowest_target).selectExpr(*CONCEPT_COLUMN_OF, "lowest.*")
 
 
-def concept_inserts(resolved: DataFrame, concept: DataFrame, first_id: int, settings: SyncSettings) -> DataFrame:
-    """A new concept for every resolved mapping row, of any vocabulary, whose triple has none."""
+def concept_inserts(
+    resolved: DataFrame, concept: DataFrame, first_id: int, settings: SyncSettings, is_narrowed: bool = False
+) -> DataFrame:
+    """A new concept for every resolved mapping row, of any vocabulary, whose triple has none.
+
+    ``is_narrowed`` says that ``concept`` comes from ``of_mapped_vocabularies``, which spares doing that again.
+    """
     wanted = resolved.withColumnsRenamed(CONCEPT_COLUMN_OF)
-    unmatched = not_matching(wanted, of_mapped_vocabularies(concept, resolved), TRIPLE)
+    unmatched = not_matching(wanted, concept if is_narrowed else of_mapped_vocabularies(concept, resolved), TRIPLE)
     return _generated(assign_concept_ids(unmatched, first_id, [*TRIPLE, "target_concept_id"]), settings)
 
 
-def concept_updates(resolved: DataFrame, concept: DataFrame, settings: SyncSettings) -> DataFrame:
+def concept_updates(
+    resolved: DataFrame, concept: DataFrame, settings: SyncSettings, is_narrowed: bool = False
+) -> DataFrame:
     """A row under a concept's own id for each distinct domain and class of its targets that differs from it.
 
-    A change from or to null doesn't count as a difference.
+    A change from or to null doesn't count as a difference. ``is_narrowed`` is as for ``concept_inserts``.
     """
     wanted = (
         resolved.withColumnsRenamed(CONCEPT_COLUMN_OF).selectExpr(*TRIPLE, "domain_id", "concept_class_id").distinct()
     )
-    stored = of_mapped_vocabularies(concept, resolved).selectExpr(
+    stored = (concept if is_narrowed else of_mapped_vocabularies(concept, resolved)).selectExpr(
         "concept_id", *TRIPLE, "domain_id AS old_domain", "concept_class_id AS old_class"
     )
     changed = skew_join(stored, wanted, TRIPLE).where("domain_id != old_domain OR concept_class_id != old_class")
@@ -132,24 +139,30 @@ def mark_conflicts(updates: DataFrame) -> DataFrame:
 
 
 def concept_changeset(
-    concept: DataFrame, mappings: DataFrame, settings: SyncSettings, pruned: DataFrame | None = None
+    concept: DataFrame,
+    mappings: DataFrame,
+    settings: SyncSettings,
+    pruned: DataFrame | None = None,
+    first_id: int | None = None,
 ) -> DataFrame:
     """The inserts and updates of a sync of these tables, each with its ``change_kind``.
 
     Targets are resolved once for both. The result is stored, so it is cheap to read several times.
+    A caller that knows the ``first_id`` already spares a pass over the concepts.
     """
     first_id, resolved = run_together(
         concept.sparkSession,
         [
-            lambda: first_free_id(concept, settings),
+            lambda: first_free_id(concept, settings) if first_id is None else first_id,
             lambda: materialize(wanted_concepts(concept, mappings, settings, pruned)),
         ],
     )
+    candidates = of_mapped_vocabularies(concept, resolved)
     inserts, updates = run_together(
         concept.sparkSession,
         [
-            lambda: concept_inserts(resolved, concept, first_id, settings),
-            lambda: materialize(mark_conflicts(concept_updates(resolved, concept, settings))),
+            lambda: concept_inserts(resolved, candidates, first_id, settings, is_narrowed=True),
+            lambda: materialize(mark_conflicts(concept_updates(resolved, candidates, settings, is_narrowed=True))),
         ],
     )
     return inserts.selectExpr("*", "'insert' AS change_kind").unionByName(updates)

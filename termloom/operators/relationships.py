@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.catalog import MAPS_TO, generated_validity
 from termloom.operators.concepts import foreign_concepts, owned_concepts
-from termloom.operators.joins import expanding_join, narrowed, skew_join
+from termloom.operators.joins import expanding_join, narrowed, sample_together, skew_join
 from termloom.settings import SyncSettings
 from termloom.sources.schemas import EDGE
 
@@ -76,7 +76,9 @@ def counted_mapping_edges(concept: DataFrame, mappings: DataFrame, settings: Syn
 def rebuild_edges(edges: DataFrame, concept: DataFrame, mappings: DataFrame, settings: SyncSettings) -> DataFrame:
     """Purge owned and dangling edges, then add the mappings. ``concept`` is the table after its sync."""
     # An end passes both purges exactly when it is a concept that isn't owned.
-    kept = purge_dangling(edges, foreign_concepts(concept, settings))
+    foreign = foreign_concepts(concept, settings)
+    sample_together(edges, ["concept_id_1", "concept_id_2"], foreign.select("concept_id"))
+    kept = purge_dangling(edges, foreign)
     return kept.unionByName(mapping_edges(concept, mappings, settings))
 
 

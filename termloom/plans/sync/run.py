@@ -39,7 +39,7 @@ class SyncRun:
 
     Each stage's files carry ``run_id``. A run that is started again under the same id takes over
     the stages that were completed and does the rest. Its inputs are untouched until it publishes,
-    so no id is issued twice and no edge is doubled.
+    so no id is issued twice and no edge is doubled. ``first_id`` is the catalog's first free id, if it is known.
     """
 
     catalog: Catalog
@@ -48,6 +48,7 @@ class SyncRun:
     settings: SyncSettings
     run_id: str
     keep_hand_made_edges: bool = False
+    first_id: int | None = None
     _staged: dict[str, Table] = field(default_factory=dict, init=False)
 
     @classmethod
@@ -113,7 +114,7 @@ class SyncRun:
     def _changes(self, pruned: DataFrame) -> DataFrame:
         if earlier := self._earlier("concept_changes"):
             return self.output.load(earlier)
-        return concept_changeset(self.catalog.concept, self.mappings, self.settings, pruned)
+        return concept_changeset(self.catalog.concept, self.mappings, self.settings, pruned, self.first_id)
 
     def _new_edges(self, synced: DataFrame) -> DataFrame:
         edges = rebuild_edges(self.catalog.edges, synced, self.mappings, self.settings)

@@ -111,6 +111,6 @@ class SnapshotFeed:
 
     def _sync(self, day: str) -> None:
         catalog, settings = self.catalog(), replace(self.settings, run_date=date.fromisoformat(day))
-        run_id = digest(settings, self.warehouse.version)
-        run = SyncRun(catalog, self.warehouse.read(RECEIVED + day), self.warehouse, settings, run_id)
-        run.finish({"snapshot_runs": {**self.runs, day: first_free_id(catalog.concept, settings)}})
+        run_id, first_id = digest(settings, self.warehouse.version), first_free_id(catalog.concept, settings)
+        run = SyncRun(catalog, self.warehouse.read(RECEIVED + day), self.warehouse, settings, run_id, first_id=first_id)
+        run.finish({"snapshot_runs": {**self.runs, day: first_id}})

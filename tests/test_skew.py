@@ -127,6 +127,17 @@ def test_a_key_is_sampled_once_and_never_through_a_join(frames, sampled):
     assert len(sampled) == 2 and "Join" not in sampled[1]
 
 
+@pytest.mark.parametrize("column", ["a", "b"])
+def test_one_sample_balances_the_joins_of_two_columns(session, tmp_path, sampled, column):
+    # Each column has a hot key of its own, with a tenth of the rows.
+    pairs = [(n if n % 10 else -1, -2 if n % 10 == 1 else n) for n in range(8000)] + [(None, None)]
+    rows = stored_frame(session, tmp_path / "rows", {"a": "bigint", "b": "bigint"}, pairs, files=8)
+    ids = stored_frame(session, tmp_path / "ids", {"id": "bigint"}, [(n,) for n in range(-2, 8000)])
+    joins.sample_together(rows, ["a", "b"], ids)
+    found, share = rows_and_largest_share(skew_join(rows, ids.toDF(column), column, "left_semi").select("a", "b"))
+    assert found == bag(pairs[:-1]) and share < 0.1 and not sampled
+
+
 def test_adaptive_execution_takes_over_only_where_it_can_split(spark, frames, sampled):
     adaptive = spark.newSession()
     adaptive.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -5,11 +5,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from termloom.operators import concepts as concept_operators
+from termloom.operators import joins
 from termloom.plans.sync import run
 from termloom.sources.schemas import TABLES
 from termloom.sources.warehouse import Warehouse
@@ -20,7 +23,7 @@ from termloom.streaming.records import stream_record_upsert, stream_unmapped_cod
 from termloom.streaming.snapshots import stream_snapshot_sync
 from termloom.streaming.submissions import stream_submission_intake
 from tests.odd_tables import odd_tables
-from tests.support import LOCAL, arrow_table, bag, concept, database, stated_result, sync_in_sql, write_tables
+from tests.support import LOCAL, arrow_table, bag, concept, database, edge, stated_result, sync_in_sql, write_tables
 
 ODD = odd_tables(seed=4)
 
@@ -175,6 +178,36 @@ def test_each_snapshot_is_synced_once_and_whole(spark, tmp_path, monkeypatch):
     assert results[0] == results[1] == bag((*row[:5], added_on.get(row[0]), row[5]) for row in final)
 
 
+def test_a_snapshot_run_looks_up_nothing_twice(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    edges = [edge(1, 1, "Is a")] * 3 + [edge(1, 99, "Is a"), edge(99, 1, "Is a")]
+    inbox = Inbox(tmp_path, "mapping_snapshots", concept=[concept(1, "target")], concept_relationship=edges)
+    day = date(2024, 10, 4)
+    mappings = [("A", "CH_LAB", "a", 1)] * 2 + [(None, "CH_LAB", None, 1), ("B", "CH_LAB", "b", None)]
+    inbox.deliver([(day, *mapping) for mapping in mappings])
+
+    def watched(module, name):
+        monkeypatch.setattr(module, name, Mock(wraps=getattr(module, name)))
+        return getattr(module, name)
+
+    next_id, narrowing = watched(concept_operators, "next_concept_id"), watched(concept_operators, "narrowed")
+    single_samples = watched(joins, "_salts_of_hot_keys")
+    assert bag(stream_snapshot_sync(session, inbox.source, inbox.output)) == bag(
+        [
+            (LOCAL, "CH_LAB", None, None, "Measurement", day, 0),
+            (LOCAL + 1, "CH_LAB", "A", "a", "Measurement", day, 2),
+            (LOCAL + 2, "CH_LAB", "A", "a", "Measurement", day, 2),
+        ]
+    )
+    published = Warehouse(session, inbox.output).read("concept_relationship")
+    assert bag(published.where("relationship_id = 'Is a'")) == bag(edges[:3])
+    assert next_id.call_count == narrowing.call_count == 1
+    sampled_files = [file for call in single_samples.call_args_list for file in call.args[0].inputFiles()]
+    assert sampled_files and not any("concept_relationship" in file for file in sampled_files)
+
+
 def test_snapshot_can_wait_for_the_next_and_stragglers_are_refused(spark, tmp_path):
     inbox = Inbox(tmp_path, "mapping_snapshots", concept=[concept(1, "target")])
 
