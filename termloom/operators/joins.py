Shuffle the deliveries of record_targets_as_of once instead of twice

Symptom: record_targets_as_of shuffled 168 MB for 58 MB of input.
Evidence: all 2.7 million deliveries crossed the network twice, 60 MB to drop the 1% of repeats and 56 MB more to meet their periods.
Fix: repeats are dropped inside the join's own shuffle and sort; hot codes are salted by row value so that copies still meet, and a very large group of copies is still reduced before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 512 -> 460 s, shuffle 1.90 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.42 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 1811 -> 1578 s, shuffle 10.95 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.55 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 671 -> 487 MB; with hot keys, at 1 GB of input CPU 491 -> 485 s, shuffle 1.82 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.45 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -94,6 +94,34 @@ def many_to_many_join(
     return joined.drop("_matched", *salt_columns)
 
 
+def distinct_join(rows: DataFrame, partners: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """The ``many_to_many_join`` of the distinct ``rows``, which drops their copies within the join's own shuffle.
+
+    A hot key is salted by the rows' values, so that copies still meet. If the copies of one row could
+    overfill a partition, they are dropped ahead of the join instead, where each task can do its part.
+    """
+    keys = _as_list(on)
+    if _reads_little(rows) or _is_broadcast(partners):
+        return many_to_many_join(rows.distinct(), partners, keys, how, probe=rows)
+    columns = ", ".join(f"`{name}`" for name in dict.fromkeys([*keys, *rows.columns]))
+    buckets = SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    # Copies share a bucket, so a hot bucket gives a large group of them away.
+    salts = _pooled_salts(rows, [_key_hash(keys), f"pmod(xxhash64({columns}), {buckets})"])
+    if any(key in range(buckets) for key in salts):
+        return many_to_many_join(rows.distinct(), partners, keys, how, probe=rows)
+    if salts:
+        width = _salt_count(keys, salts)
+        rows = rows.selectExpr("*", f"int(pmod(xxhash64({columns}), {width})) AS _piece")
+        partners = partners.selectExpr("*", f"explode(sequence(0, {width} - 1)) AS _piece")
+        keys = [*keys, "_piece"]
+    # The window's order begins with the join's, so one sort serves both. An aggregate would hold the rows twice.
+    order = ", ".join(f"`{name}`" for name in dict.fromkeys([*keys, *rows.columns]))
+    numbered = rows.repartition(*keys).selectExpr("*", f"row_number() OVER (PARTITION BY {order} ORDER BY 1) AS _copy")
+    # No key of these rows is hot any more, so there is nothing left to sample on their side.
+    joined = many_to_many_join(numbered.where("_copy = 1"), partners, keys, how, probe=rows.limit(0))
+    return joined.drop("_copy", "_piece")
+
+
 def expanding_join(rows: DataFrame, partners: DataFrame, on: Keys) -> DataFrame:
     """An inner join in which it is the output that may be huge, even if both sides are tiny.
 
@@ -252,6 +280,12 @@ def _spread(
     )
 
 
+def _salt_count(keys: list[str], salts: dict[int, int]) -> str:
+    """SQL for the number of salts of a row's key."""
+    salts_by_key = ", ".join(f"{key}L, {count}" for key, count in salts.items())
+    return f"if({_is_among(keys, salts)}, map({salts_by_key})[{_key_hash(keys)}], 1)"
+
+
 def _is_among(keys: list[str], salts: dict[int, int]) -> str:
     return "{} IN ({})".format(_key_hash(keys), ", ".join(f"{key}L" for key in salts))
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import many_to_many_join
+from termloom.operators.joins import distinct_join
 from termloom.sources.schemas import CODE, LINK
 
 
@@ -100,7 +100,7 @@ def targets_as_of(records: DataFrame, history: DataFrame, dates: Sequence[date])
         "*", f"explode(sequence({_dates_up_to(dates, 'valid_from')}, {last})) AS position"
     )
     status = "CASE WHEN valid_from IS NOT NULL THEN 'mapped' WHEN position = 0 THEN 'no_history' ELSE 'unmapped' END"
-    return many_to_many_join(deliveries.distinct(), periods, [*CODE, "position"], "left", probe=deliveries).selectExpr(
+    return distinct_join(deliveries, periods, [*CODE, "position"], "left").selectExpr(
         "record_id",
         "loaded_on",
         *CODE,

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import accumulate
 
 import pytest
@@ -16,8 +16,19 @@ from termloom.operators.joins import expanding_join, many_to_many_join, matching
 from termloom.operators.numbering import number_rows, rank_with_share, total_before
 from termloom.operators.records import latest_versions
 from termloom.operators.relationships import mapping_edges
+from termloom.operators.snapshots import extend_history, targets_as_of
 from termloom.sources.inputs import Inputs
-from tests.support import LOCAL, bag, joined_rows, local_concept, stated_result, stored_frame, write_tables
+from termloom.sources.scratch import materialize
+from tests.support import (
+    LOCAL,
+    bag,
+    joined_rows,
+    local_concept,
+    stated_result,
+    stored_frame,
+    with_largest_shuffle,
+    write_tables,
+)
 
 ROWS = [("hot", 0)] * 3000 + [(None, 1)] * 1500 + [(f"key {n % 900}", n) for n in range(4500)]
 LOOKUP = [("hot", -1), ("hot", -2), (None, -3), *((f"key {n}", n) for n in range(0, 900, 2))]
@@ -79,6 +90,44 @@ def test_many_to_many_join_is_exact_and_balanced(frames, how):
     assert share < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("lookup", [LOOKUP, HOT_LOOKUP], ids=["few partners", "hot partners"])
+def test_distinct_join_is_exact_and_balanced(session, frames, tmp_path, how, lookup):
+    rows = [(key, n) for key in ("hot", None) for n in [None, *range(1500)]] + ROWS[4500:]
+    left = stored_frame(session, tmp_path / "rows", {"key": "string", "n": "bigint"}, rows + rows[::3], files=7)
+    right = frames[1] if lookup is LOOKUP else frames[2]
+    found, share = rows_and_largest_share(joins.distinct_join(left, right, "key", how))
+    assert found == joined(rows, lookup, how)
+    assert share < 0.2
+
+
+def test_a_large_group_of_copies_is_reduced_before_any_shuffle(frames):
+    found, shuffled = with_largest_shuffle(lambda: joins.distinct_join(frames[0], frames[1], "key", "left"))
+    assert bag(found) == joined(set(ROWS), LOOKUP, "left")
+    assert shuffled < 0.6 * len(ROWS)
+
+
+def test_deliveries_are_shuffled_once_and_sorted_once(session, tmp_path, monkeypatch):
+    first, second, third = dates = [date(2024, month, 1) for month in (1, 2, 3)]
+    held = [(first, "A", 1), (first, "A", 1), (second, "A", 2), (third, "A", 1), (third, "A", 2), (third, "A", 0)]
+    held += [(first, None, 3), (first, "B", None)]
+    archive = [(day, code, "CH_LAB", None, target) for day, code, target in held]
+    records = [
+        (n, None, None, vocabulary, code, None, None, None, datetime(2023, 12, 1, hour) + timedelta(days=n))
+        for n in range(120)
+        for vocabulary, code in [("CH_LAB", "A"), ("CH_LAB", "B"), ("CH_LAB", None), (None, "A")]
+        for hour in (1, 1, 2)
+    ]
+    folder = write_tables(tmp_path, mapping_archive=archive, source_records=records)
+    inputs = Inputs(session, folder)
+    # So few periods would all count as hot.
+    monkeypatch.setattr(joins, "_salts_of_hot_keys", lambda hashes: {})
+    targets = targets_as_of(inputs.records, materialize(extend_history(None, inputs.archive, dates)), dates)
+    plan = targets._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Sort [") == 2
+    assert bag(targets) == stated_result("record_targets_as_of", folder)
+
+
 def test_expanding_join_is_exact(frames):
     assert bag(expanding_join(frames[0], frames[2], "key")) == joined(ROWS, HOT_LOOKUP, "inner")
 
